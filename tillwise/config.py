@@ -34,3 +34,17 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 def table_path(data_dir: str, table: str) -> str:
     """Path of one table inside a folder of parquet tables."""
     return f"{data_dir.rstrip('/')}/{table}.parquet"
+
+
+def materialize(df, name: str = "stage"):
+    """Write ``df`` once to a fresh folder under the shared folder and read
+    it back.
+
+    This cuts the lineage like ``checkpoint()`` but computes the plan only
+    once (a reliable checkpoint of an unpersisted frame computes it twice),
+    and a lost executor only means re-reading files.
+    """
+    spark = df.sparkSession
+    path = f"{new_run_dir(spark, 'stages')}-{name}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

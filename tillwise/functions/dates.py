@@ -15,14 +15,17 @@ def parse_sale_time(text: Column | str) -> Column:
 
     The text must match the pattern exactly, name a real calendar date and
     have hour 0-23 and minute 0-59; ``try_make_timestamp_ntz`` rejects the
-    impossible dates and times.
+    impossible dates and times. The parts are cut out with plain string
+    functions (no regex split) and the time is built without a time zone.
     """
     c = F.col(text) if isinstance(text, str) else text
-    parts = F.split(c, "[/ :]")
-
-    def part(i: int) -> Column:
-        return parts.getItem(i).cast("int")
-
+    cut = F.substring_index
+    month = cut(c, "/", 1)
+    day = cut(cut(c, "/", 2), "/", -1)
+    year = cut(cut(c, " ", 1), "/", -1)
+    hour = cut(cut(c, " ", -1), ":", 1)
+    minute = cut(c, ":", -1)
     made = F.call_function(
-        "try_make_timestamp_ntz", part(2), part(0), part(1), part(3), part(4), F.lit(0))
+        "try_make_timestamp_ntz", *[p.try_cast("int") for p in (year, month, day, hour, minute)],
+        F.lit(0))
     return F.when(c.rlike(SALE_TIME_PATTERN), made)

@@ -14,6 +14,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tillwise.config import materialize
 
 from tillwise.functions import line_value
 from tillwise.operators.stats import exact_quantiles
@@ -208,7 +209,7 @@ def describe_columns(clean: DataFrame, columns: list[str] = DESCRIBED) -> DataFr
     for c in columns:
         dtype = dict(clean.dtypes)[c]
         num[c] = (F.expr(epoch.format(c=c)) if dtype.startswith("timestamp") else F.col(c)).cast("double")
-    values = clean.select(*[num[c].alias(c) for c in columns]).checkpoint(eager=True)
+    values = clean.select(*[num[c].alias(c) for c in columns]).transform(materialize)
     moments = values.agg(*[x for c in columns for x in (
         F.count(c).alias(f"{c}__n"), F.avg(c).alias(f"{c}__mean"),
         F.stddev_samp(c).alias(f"{c}__std"), F.min(c).alias(f"{c}__min"),

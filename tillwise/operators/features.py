@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tillwise.config import materialize
 
 from tillwise.functions import line_value
 from tillwise.operators.stats import exact_median
@@ -72,7 +73,7 @@ def customer_features(lines: DataFrame, checkpoint: bool = True) -> DataFrame:
     """
     agg = customer_aggregates(lines)
     if checkpoint:
-        agg = agg.checkpoint(eager=True)
+        agg = agg.transform(materialize)
     return label_high_spender(agg).select("customer_id", *FEATURE_COLUMNS, "high_spender")
 
 

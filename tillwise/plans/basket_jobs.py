@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tillwise.config import materialize
 
 from tillwise.operators import baskets as bk
 from tillwise.operators.cleaning import CLEAN_COLUMNS, filter_country
@@ -16,7 +17,7 @@ MIN_SUPPORT = 0.05
 
 
 def _country_lines(spark, data_dir, country=COUNTRY) -> DataFrame:
-    return filter_country(clean_input(spark, data_dir), country).checkpoint(eager=True)
+    return filter_country(clean_input(spark, data_dir), country).transform(materialize)
 
 
 def _top(lines: DataFrame, n=TOP_N) -> DataFrame:
@@ -36,7 +37,7 @@ def keep_top_items(spark: SparkSession, data_dir: str, country: str = COUNTRY,
 
 def _kept(spark, data_dir, country=COUNTRY, n=TOP_N):
     lines = _country_lines(spark, data_dir, country)
-    top = _top(lines, n).checkpoint(eager=True)
+    top = _top(lines, n).transform(materialize)
     return bk.keep_items(lines, top), top
 
 
@@ -49,7 +50,7 @@ def basket_matrix(spark: SparkSession, data_dir: str, country: str = COUNTRY,
 
 def _baskets(spark, data_dir, country=COUNTRY, n=TOP_N) -> DataFrame:
     kept, _ = _kept(spark, data_dir, country, n)
-    return bk.baskets(kept).checkpoint(eager=True)
+    return bk.baskets(kept).transform(materialize)
 
 
 def invoice_baskets(spark: SparkSession, data_dir: str, country: str = COUNTRY,
@@ -60,7 +61,7 @@ def invoice_baskets(spark: SparkSession, data_dir: str, country: str = COUNTRY,
 def _itemsets(spark, data_dir, country=COUNTRY, n=TOP_N, min_support=MIN_SUPPORT):
     b = _baskets(spark, data_dir, country, n)
     n_baskets = b.count()
-    sets = bk.frequent_itemsets(b, min_support, n_baskets).checkpoint(eager=True)
+    sets = bk.frequent_itemsets(b, min_support, n_baskets).transform(materialize)
     return sets, n_baskets
 
 
@@ -104,7 +105,7 @@ def basket_rules_all_countries(spark: SparkSession, data_dir: str, n: int = TOP_
     clean = clean_input(spark, data_dir).where(F.col("country").isNotNull())
     top = bk.top_items_per_group(clean, "country", n).select("country", "description")
     kept = clean.join(top, ["country", "description"], "left_semi")
-    all_baskets = bk.baskets(kept, ["country", "invoice_no"]).checkpoint(eager=True)
+    all_baskets = bk.baskets(kept, ["country", "invoice_no"]).transform(materialize)
     sizes = all_baskets.groupBy("country").count().collect()
     parts = []
     for row in sorted(sizes, key=lambda r: r["country"]):
@@ -127,7 +128,7 @@ def basket_rules_all_countries(spark: SparkSession, data_dir: str, n: int = TOP_
 def basket_rules_all_lines(spark: SparkSession, data_dir: str,
                            min_support: float = MIN_SUPPORT) -> DataFrame:
     """Itemsets and rules over every clean invoice, all products."""
-    b = bk.baskets(clean_input(spark, data_dir)).checkpoint(eager=True)
+    b = bk.baskets(clean_input(spark, data_dir)).transform(materialize)
     n_baskets = b.count()
-    sets = bk.frequent_itemsets(b, min_support, n_baskets).checkpoint(eager=True)
+    sets = bk.frequent_itemsets(b, min_support, n_baskets).transform(materialize)
     return bk.association_rules(sets, n_baskets)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from tillwise.config import materialize
 
 from tillwise.operators import features as feat
 from tillwise.operators import sketches
@@ -23,12 +24,12 @@ def customer_avg_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def median_spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    spend = feat.customer_spend(clean_input(spark, data_dir)).checkpoint(eager=True)
+    spend = feat.customer_spend(clean_input(spark, data_dir)).transform(materialize)
     return feat.median_spend(spend)
 
 
 def label_high_spender(spark: SparkSession, data_dir: str) -> DataFrame:
-    spend = feat.customer_spend(clean_input(spark, data_dir)).checkpoint(eager=True)
+    spend = feat.customer_spend(clean_input(spark, data_dir)).transform(materialize)
     return feat.label_high_spender(spend)
 
 

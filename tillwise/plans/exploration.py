@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from tillwise.config import materialize
 
 from tillwise.operators import explore, sketches
 from tillwise.plans.common import clean_input
@@ -38,13 +39,13 @@ def rolling_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trim_upper_tail(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = clean_input(spark, data_dir).checkpoint(eager=True)
+    clean = clean_input(spark, data_dir).transform(materialize)
     return explore.trim_upper_tail(clean).drop("line_value")
 
 
 def _trimmed_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = clean_input(spark, data_dir).select("total_price").checkpoint(eager=True)
-    return explore.trim_upper_tail(clean).checkpoint(eager=True)
+    clean = clean_input(spark, data_dir).select("total_price").transform(materialize)
+    return explore.trim_upper_tail(clean).transform(materialize)
 
 
 def value_histogram(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
@@ -64,5 +65,5 @@ def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def heavy_hitter_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = clean_input(spark, data_dir).select("description").checkpoint(eager=True)
+    clean = clean_input(spark, data_dir).select("description").transform(materialize)
     return sketches.heavy_hitter_products(clean)
