@@ -155,7 +155,8 @@ def value_density(values: DataFrame, column: str = "total_price", grid: int = 20
     sums = (distinct.mapInPandas(partial_sums, "point int, k double")
             .groupBy("point").agg(F.sum("k").alias("k")))
     norm = 1.0 / (n * h * math.sqrt(2.0 * math.pi))
-    x = F.lit(lo) + (F.col("point") - 1) * F.lit((hi - lo) / (grid - 1))
+    x = F.when(F.col("point") == grid, F.lit(hi)).otherwise(
+        F.lit(lo) + (F.col("point") - 1) * F.lit((hi - lo) / (grid - 1)))
     density = F.col("k") * F.lit(norm)
     return sums.select("point", x.alias("x"), density.alias("density"),
                        (density * F.lit(n * w)).alias("scaled"))
