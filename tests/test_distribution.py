@@ -83,3 +83,17 @@ def test_heavy_hitters_find_every_frequent_product(spark):
         if c >= 0.01 * len(lines):
             assert d in got and abs(got[d] - c) <= 0.001 * len(lines)
     assert all(counts[d] >= 0.009 * len(lines) for d in got)
+
+
+def test_quantiles_of_several_columns_share_passes(spark):
+    from tillwise.operators.stats import exact_quantiles_by_column
+    rng = random.Random(12)
+    rows = [(rng.gauss(0, 1), float(rng.randint(0, 3)), None if i % 5 == 0 else rng.random())
+            for i in range(3000)]
+    df = spark.createDataFrame(rows, "a double, b double, c double").repartition(3)
+    got = exact_quantiles_by_column(df, ["a", "b", "c"], [0.25, 0.5, 0.75], accuracy=50)
+    for j, c in enumerate("abc"):
+        vals = [r[j] for r in rows if r[j] is not None]
+        assert got[c][0] == len(vals)
+        for p in (0.25, 0.5, 0.75):
+            assert math.isclose(got[c][1][p], float(np.quantile(vals, p)), rel_tol=1e-12, abs_tol=1e-12)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillwise.config import materialize
 
 from tillwise.functions import line_value
-from tillwise.operators.stats import exact_quantiles
+from tillwise.operators.stats import exact_quantiles, exact_quantiles_by_column
 
 
 def _ranked(top: DataFrame, order: list) -> DataFrame:
@@ -215,9 +215,10 @@ def describe_columns(clean: DataFrame, columns: list[str] = DESCRIBED) -> DataFr
         F.count(c).alias(f"{c}__n"), F.avg(c).alias(f"{c}__mean"),
         F.stddev_samp(c).alias(f"{c}__std"), F.min(c).alias(f"{c}__min"),
         F.max(c).alias(f"{c}__max"))]).first()
+    quartiles = exact_quantiles_by_column(values, columns, [0.25, 0.5, 0.75])
     rows = []
     for c in columns:
-        _, q = exact_quantiles(values, c, [0.25, 0.5, 0.75])
+        q = quartiles[c][1]
         rows.append((c, moments[f"{c}__n"], moments[f"{c}__mean"], moments[f"{c}__std"],
                      moments[f"{c}__min"], q[0.25], q[0.5], q[0.75], moments[f"{c}__max"]))
     return spark.createDataFrame(

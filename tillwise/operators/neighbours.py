@@ -1,18 +1,26 @@
-"""Exact k-nearest-neighbour search as a multi-level grid join.
+"""Exact k-nearest-neighbour search as a grid join.
 
 Comparing every test point with every training point is quadratic, and
 shipping the whole training set to every task grows with the data. Here
-both sides get grid-cell coordinates. Each query joins the training points
-of its own and the adjacent cells (3^d cells, an equi-join on cell keys).
-At cell size s, every training point within distance s of the query is
-among those candidates. So a query whose k-th candidate lies within s is
-answered exactly. The other queries move up a level, where the cell size
-doubles, until the cell spans the whole data.
+both sides get grid-cell coordinates at a cell size s, and each query is
+joined (an equi-join on cell keys) with the training points of its own and
+the adjacent cells, 3^d cells in all. Every training point within distance
+s of the query is among those candidates, so a query whose k-th candidate
+lies within s is answered exactly.
 
-Two reductions keep dense spots cheap and change no answer:
-training points at one location keep only their k lowest ids (ties in
-distance go to the lower id, so the others can never be chosen), and test
-points at one location are answered once.
+Cell sizes form levels s_L = s_0 * 2^L. All queries start at level 0,
+sized for a few points per cell in the dense middle of the data. A query
+that is not answered yet either has k candidates, whose k-th distance
+bounds its true k-th distance, and moves straight to the first level whose
+cells are at least that wide, or it doubles its level. Each round joins
+every pending query at its own level; the training side is repeated only
+for the few levels in use. The top level's cells span the whole data, so
+the rounds end.
+
+Two reductions keep dense spots cheap and change no answer: training
+points at one location keep only their k lowest ids (ties in distance go
+to the lower id, so the others can never be chosen), and test points at
+one location are answered once.
 """
 
 from __future__ import annotations
@@ -22,99 +30,93 @@ import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+
 from tillwise.config import materialize
 
 
-def _start_cell_size(points: DataFrame, features: list[str], n: int, per_cell: int) -> tuple[float, float]:
-    """A first cell size giving about ``per_cell`` points per cell in the
-    central box, and the largest feature range."""
-    aggs = []
-    for f in features:
-        aggs += [F.percentile_approx(f, [0.25, 0.75], 1000).alias(f"{f}__q"),
-                 F.min(f).alias(f"{f}__lo"), F.max(f).alias(f"{f}__hi")]
-    row = points.agg(*aggs).first()
-    d = len(features)
-    spans, volume = [], 1.0
-    for f in features:
-        lo, hi = row[f"{f}__lo"], row[f"{f}__hi"]
-        span = (hi - lo) if lo is not None else 0.0
-        spans.append(span)
-        q = row[f"{f}__q"]
+def _start_cell_size(points: DataFrame, cols: list[str], n: int, per_cell: int) -> float:
+    """A cell size giving about ``per_cell`` points per cell in the box
+    between the quartiles of each column."""
+    row = points.agg(*[F.percentile_approx(c, [0.25, 0.75], 1000).alias(c) for c in cols]).first()
+    volume = 1.0
+    for c in cols:
+        q = row[c]
         iqr = (q[1] - q[0]) if q else 0.0
-        volume *= iqr if iqr > 0 else max(span, 1.0)
-    central = max(1.0, n * 0.5 ** d)
-    size = (volume * per_cell / central) ** (1.0 / d)
-    widest = max(spans + [0.0])
-    if not math.isfinite(size) or size <= 0:
-        size = max(widest, 1.0)
-    return size, widest
+        volume *= iqr if iqr > 0 else 1.0
+    central = max(1.0, n * 0.5 ** len(cols))
+    return (volume * per_cell / central) ** (1.0 / len(cols))
 
 
 def knn_predict(train: DataFrame, test: DataFrame, features: list[str], label: str,
-                k: int = 5, key: str = "customer_id", per_cell: int = 8,
-                growth: int = 4, max_levels: int = 6) -> DataFrame:
+                k: int = 5, key: str = "customer_id", per_cell: int = 8) -> DataFrame:
     """Majority label of the k nearest training rows for each test row.
 
     Returns ``key, predicted``: 1 when more than half of the neighbours are
     labelled 1, else 0 (so with k = 5, when at least 3 are).
     """
     d = len(features)
-    tr_cols = [F.col(f).alias(f"t{i}") for i, f in enumerate(features)]
-    near_first = Window.partitionBy(*[f"t{i}" for i in range(d)]).orderBy(key)
-    tr = (train.select(key, F.col(label).alias("_label"), *tr_cols)
+    t_cols = [f"t{i}" for i in range(d)]
+    q_cols = [f"q{i}" for i in range(d)]
+    near_first = Window.partitionBy(*t_cols).orderBy(key)
+    tr = (train.select(key, F.col(label).alias("_label"),
+                       *[F.col(f).alias(t) for f, t in zip(features, t_cols)])
           .withColumn("_r", F.row_number().over(near_first))
           .where(F.col("_r") <= k).drop("_r")
           .transform(materialize))
     n_tr = tr.count()
-    locations = test.select(*[F.col(f).alias(f"q{i}") for i, f in enumerate(features)]).distinct()
     if n_tr == 0:
         return test.select(key, F.lit(None).cast("int").alias("predicted"))
-    size, _ = _start_cell_size(tr.select(*[F.col(f"t{i}").alias(f) for i, f in enumerate(features)]),
-                               features, n_tr, per_cell)
-    both = (tr.select(*[F.col(f"t{i}").alias(f"v{i}") for i in range(d)])
-            .unionByName(locations.select(*[F.col(f"q{i}").alias(f"v{i}") for i in range(d)])))
+    locations = (test.select(*[F.col(f).alias(q) for f, q in zip(features, q_cols)]).distinct()
+                 .transform(materialize))
+    both = (tr.select(*[F.col(t).alias(f"v{i}") for i, t in enumerate(t_cols)])
+            .unionByName(locations.select(*[F.col(q).alias(f"v{i}") for i, q in enumerate(q_cols)])))
     ranges = both.agg(*[(F.max(f"v{i}") - F.min(f"v{i}")).alias(f"r{i}") for i in range(d)]).first()
-    widest = max([ranges[f"r{i}"] or 0.0 for i in range(d)] + [0.0])
-    # Start no finer than needed to reach the widest span in max_levels steps.
-    size = max(size, widest / growth ** (max_levels - 1) if widest > 0 else size)
+    widest = max([ranges[f"r{i}"] or 0.0 for i in range(d)] + [1e-300])
+    size = _start_cell_size(tr.select(*[F.col(t).alias(f) for t, f in zip(t_cols, features)]),
+                            features, n_tr, per_cell)
+    if not math.isfinite(size) or size <= 0:
+        size = widest
+    top = max(0, math.ceil(math.log2(widest / size)) + 1) if widest > size else 0
+    widths = [size * 2 ** level for level in range(top + 1)]
     offsets = F.array(*[F.struct(*[F.lit(o[i]).alias(f"o{i}") for i in range(d)])
                         for o in itertools.product((-1, 0, 1), repeat=d)])
-    pending = locations.transform(materialize)
+    width_of = F.element_at(F.array(*[F.lit(w) for w in widths]), F.col("_level") + 1)
+    dist2 = sum(((F.col(q) - F.col(t)) ** 2 for q, t in zip(q_cols, t_cols)), F.lit(0.0))
+    by_query = Window.partitionBy(*q_cols).orderBy("_d2", key)
+
+    pending = locations.withColumn("_level", F.lit(0))
     answered = []
-    level = 0
     while True:
-        s = size * (growth ** level)
-        last = s > widest or level >= max_levels - 1
-        cells_t = tr.select("*", *[F.floor(F.col(f"t{i}") / F.lit(s)).alias(f"c{i}") for i in range(d)])
-        probes = pending.select(
-            "*", F.explode(offsets).alias("_o")).select(
-            *[f"q{i}" for i in range(d)],
-            *[(F.floor(F.col(f"q{i}") / F.lit(s)) + F.col(f"_o.o{i}")).alias(f"c{i}") for i in range(d)])
-        cand = probes.join(cells_t, [f"c{i}" for i in range(d)])
-        dist2 = sum(((F.col(f"q{i}") - F.col(f"t{i}")) ** 2 for i in range(d)), F.lit(0.0))
-        cand = cand.select(*[f"q{i}" for i in range(d)], key, "_label", dist2.alias("_d2"))
-        by_query = Window.partitionBy(*[f"q{i}" for i in range(d)]).orderBy("_d2", key)
-        nearest = (cand.withColumn("_r", F.row_number().over(by_query))
-                   .where(F.col("_r") <= k))
-        summary = (nearest.groupBy(*[f"q{i}" for i in range(d)])
-                   .agg(F.count("*").alias("_n"), F.max("_d2").alias("_far"),
-                        F.sum("_label").alias("_ones"))
-                   .persist())
-        radius2 = (s * (1.0 - 1e-9)) ** 2
-        done = (F.col("_n") >= min(k, n_tr)) & (F.col("_far") <= F.lit(radius2))
-        if last:
-            done = F.lit(True)
-        answered.append(summary.where(done).select(
-            *[f"q{i}" for i in range(d)],
-            F.when(F.col("_ones") * 2 > F.col("_n"), 1).otherwise(0).cast("int").alias("predicted")))
-        resolved_keys = summary.where(done).select(*[f"q{i}" for i in range(d)])
-        pending = pending.join(resolved_keys, [f"q{i}" for i in range(d)], "left_anti").transform(materialize)
-        if last or pending.isEmpty():
+        levels = sorted(r["_level"] for r in pending.select("_level").distinct().collect())
+        if not levels:
             break
-        level += 1
+        cells_t = tr.select("*", F.explode(F.array(*[F.lit(v) for v in levels])).alias("_level"))
+        cells_t = cells_t.select("*", *[F.floor(F.col(t) / width_of).cast("long").alias(f"c{i}")
+                                        for i, t in enumerate(t_cols)])
+        probes = pending.select(*q_cols, "_level", F.explode(offsets).alias("_o")).select(
+            *q_cols, "_level",
+            *[(F.floor(F.col(q) / width_of).cast("long") + F.col(f"_o.o{i}")).alias(f"c{i}")
+              for i, q in enumerate(q_cols)])
+        cand = (probes.join(cells_t, ["_level"] + [f"c{i}" for i in range(d)])
+                .select(*q_cols, "_level", key, "_label", dist2.alias("_d2")))
+        nearest = cand.withColumn("_r", F.row_number().over(by_query)).where(F.col("_r") <= k)
+        summary = (pending.join(
+            nearest.groupBy(*q_cols).agg(F.count("*").alias("_n"), F.max("_d2").alias("_far"),
+                                         F.sum("_label").alias("_ones")), q_cols, "left")
+                   .transform(materialize))
+        width = width_of
+        found_all = F.coalesce(F.col("_n"), F.lit(0)) >= min(k, n_tr)
+        done = (F.col("_level") >= top) | (
+            found_all & F.coalesce(F.col("_far") <= (width * F.lit(1 - 1e-9)) ** 2, F.lit(False)))
+        answered.append(summary.where(done).select(
+            *q_cols, F.when(F.col("_ones") * 2 > F.col("_n"), 1).otherwise(0).cast("int").alias("predicted")))
+        # A query with k candidates needs cells at least as wide as its k-th
+        # candidate distance; one without them doubles its cell size.
+        need = F.ceil(F.log2(F.sqrt("_far") / F.lit(size) / F.lit(1 - 1e-9))).cast("int")
+        jump = F.when(found_all, F.greatest(F.col("_level") + 1, need)).otherwise(F.col("_level") + 1)
+        pending = summary.where(~done).select(*q_cols, F.least(jump, F.lit(top)).alias("_level"))
     result = answered[0]
     for a in answered[1:]:
         result = result.unionByName(a)
-    queries = test.select(key, *[F.col(f).alias(f"q{i}") for i, f in enumerate(features)])
-    out = queries.join(result, [f"q{i}" for i in range(d)], "left").select(key, "predicted")
-    return out
+    queries = test.select(key, *[F.col(f).alias(q) for f, q in zip(features, q_cols)])
+    return queries.join(result, q_cols, "left").select(key, "predicted")

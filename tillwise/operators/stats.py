@@ -100,3 +100,95 @@ def _select_ranks_known(vals: DataFrame, ranks: list[int], n: int, accuracy: int
 def exact_median(values: DataFrame, column: str) -> tuple[int, float | None]:
     n, q = exact_quantiles(values, column, [0.5])
     return n, q[0.5]
+
+
+def exact_quantiles_by_column(values: DataFrame, columns: list[str], probs: list[float],
+                              accuracy: int = 10000) -> dict[str, tuple[int, dict[float, float | None]]]:
+    """``exact_quantiles`` for several columns, sharing the passes: one
+    pass for the counts and brackets of every column, one for the values
+    below and inside the brackets."""
+    counts = values.agg(*[F.count(c).alias(f"n{i}") for i, c in enumerate(columns)]).first()
+    out = {}
+    wanted = []
+    for i, c in enumerate(columns):
+        n = counts[f"n{i}"]
+        if n == 0:
+            out[c] = (0, {p: None for p in probs})
+            continue
+        spots = {}
+        for p in probs:
+            pos = p * (n - 1)
+            a = min(int(math.floor(pos)), n - 1)
+            spots[p] = (a, min(a + 1, n - 1), pos - a)
+        wanted.append((i, c, n, spots))
+    margin = 4.0 / accuracy
+    while wanted:
+        aggs = []
+        for i, c, n, spots in wanted:
+            ranks = sorted({r for a, b, _ in spots.values() for r in (a, b)})
+            m = margin + 2.0 / n
+            fr = [r / max(n - 1, 1) for r in ranks]
+            if m < 1.0:
+                aggs.append(F.percentile_approx(F.col(c).cast("double"),
+                                                [max(0.0, f - m) for f in fr] + [min(1.0, f + m) for f in fr],
+                                                accuracy).alias(f"a{i}"))
+        approx = values.agg(*aggs).first() if aggs else None
+        bands = []
+        for i, c, n, spots in wanted:
+            ranks = sorted({r for a, b, _ in spots.values() for r in (a, b)})
+            if approx is not None and f"a{i}" in approx.asDict():
+                a = approx[f"a{i}"]
+                bands.append((i, c, ranks, a[:len(ranks)], a[len(ranks):]))
+            else:
+                bands.append((i, c, ranks, [None] * len(ranks), [None] * len(ranks)))
+        found = _ranks_in_bands_multi(values, bands)
+        still = []
+        for (i, c, n, spots), (_, _, ranks, _, _) in zip(wanted, bands):
+            got = found.get(i, {})
+            if len(got) < len(ranks):
+                still.append((i, c, n, spots))
+                continue
+            q = {}
+            for p, (a, b, frac) in spots.items():
+                va, vb = got[a], got[b]
+                q[p] = va if frac == 0.0 or va == vb else (
+                    (va + vb) / 2.0 if frac == 0.5 else va + frac * (vb - va))
+            out[c] = (n, q)
+        wanted = still
+        margin = min(1.0, margin * 8.0) if margin < 1.0 else 1.0
+    return out
+
+
+def _ranks_in_bands_multi(values: DataFrame, bands) -> dict[int, dict[int, float]]:
+    """One pass for the values below each bracket, one for the distinct
+    values inside them, ranked by a running count per (column, rank)."""
+    below = []
+    members = []
+    meta = []
+    for i, c, ranks, lo, hi in bands:
+        v = F.col(c).cast("double")
+        for j, r in enumerate(ranks):
+            slot = len(meta)
+            meta.append((i, r))
+            below.append((F.count_if(v < F.lit(lo[j])) if lo[j] is not None else F.lit(0)).alias(f"b{slot}"))
+            cond = v.isNotNull()
+            if lo[j] is not None:
+                cond = cond & (v >= F.lit(lo[j]))
+            if hi[j] is not None:
+                cond = cond & (v <= F.lit(hi[j]))
+            members.append(F.when(cond, F.struct(F.lit(slot).alias("slot"), v.alias("v"))))
+    counts = values.agg(*below).first()
+    band = (values.select(F.explode(F.array_compact(F.array(*members))).alias("m"))
+            .groupBy("m.slot", "m.v").count())
+    w = Window.partitionBy("slot").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    start = F.element_at(F.array(*[F.lit(int(counts[f"b{s}"])) for s in range(len(meta))]), F.col("slot") + 1)
+    target = F.element_at(F.array(*[F.lit(r) for _, r in meta]), F.col("slot") + 1)
+    hits = (band.withColumn("end", start + F.sum("count").over(w))
+            .withColumn("begin", F.col("end") - F.col("count"))
+            .where((F.col("begin") <= target) & (target < F.col("end")))
+            .select("slot", "v").collect())
+    found: dict[int, dict[int, float]] = {}
+    for row in hits:
+        i, r = meta[row["slot"]]
+        found.setdefault(i, {})[r] = row["v"]
+    return found

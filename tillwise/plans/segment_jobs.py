@@ -103,7 +103,7 @@ def _segmentation(spark: SparkSession, data_dir: str, k: int = K) -> DataFrame:
     _, labelled, _ = _segments(spark, data_dir, k)
     _, vectors = cl.pca_components(labelled, Z)
     return (cl.project(labelled, Z, vectors, 2)
-            .select("customer_id", *FEATURE_COLUMNS, "cluster", "pca1", "pca2")
+            .select("customer_id", *FEATURE_COLUMNS, "cluster", "pca1", "pca2", *Z)
             .transform(materialize))
 
 
@@ -117,12 +117,11 @@ def customer_segmentation(spark: SparkSession, data_dir: str, k: int = K) -> Dat
     """
     segments = _segmentation(spark, data_dir, k)
     profile = write_table(cl.cluster_profile(segments), "customer_segmentation", "cluster_profile")
-    score = sil.mean_silhouette(sil.silhouette_sample(
-        segments.join(_scaled(spark, data_dir).select("customer_id", *Z), "customer_id"), Z))
+    score = sil.mean_silhouette(sil.silhouette_sample(segments, Z))
     report = spark.createDataFrame([(k, score, profile.count())],
                                    "k int, mean_silhouette double, n_clusters bigint")
     write_table(report, "customer_segmentation", "silhouette")
-    return segments
+    return segments.select("customer_id", *FEATURE_COLUMNS, "cluster", "pca1", "pca2")
 
 
 def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
