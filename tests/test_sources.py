@@ -162,3 +162,29 @@ def test_upsert_equals_full_recomputation(spark, data_root):
         assert g["customer_id"] == w["customer_id"] and g["frequency"] == w["frequency"]
         assert abs(g["total_spend"] - w["total_spend"]) < 1e-6 and g["high_spender"] == w["high_spender"]
         assert abs(g["avg_quantity"] - w["avg_quantity"]) < 1e-9
+
+
+def _write(folder, name, text):
+    path = os.path.join(folder, name)
+    with open(path, "wb") as f:
+        f.write(text.encode("latin-1"))
+    return path
+
+
+def test_csv_files_on_a_path(spark):
+    from tillwise.sources.csv_files import EmptyFileError, MalformedFileError, read_transactions
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    good = read_transactions(spark, _write(folder, "good.csv", DIRTY_CSV))
+    rows = good.collect()
+    assert len(rows) == 12
+    assert [r for r in rows if r["stock_code"] == "B2"][0]["description"] == '7" FRAME, OAK'
+    assert [r for r in rows if r["stock_code"] == "C3"][0]["description"] == "CAFÉ SIGN"
+    with pytest.raises(FileNotFoundError):
+        read_transactions(spark, os.path.join(folder, "absent.csv"))
+    with pytest.raises(EmptyFileError):
+        read_transactions(spark, _write(folder, "empty.csv", ""))
+    with pytest.raises(MissingColumnError, match="CustomerID"):
+        read_transactions(spark, _write(folder, "nocust.csv",
+                                        "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,Country\r\n1,A,B,1,1/1/2020 1:00,1,UK\r\n"))
+    with pytest.raises(MalformedFileError):
+        read_transactions(spark, _write(folder, "bad.csv", DIRTY_CSV.split("\r\n")[0] + "\r\n1,A,B,1,x,1,2,UK,EXTRA,MORE\r\n"))

@@ -90,3 +90,16 @@ def require_trainable(features: DataFrame, label: str = "high_spender") -> None:
         raise ValueError(
             f"cannot train: {row['n']} customer(s) in {row['k']} class(es); "
             "need at least two customers and both classes")
+
+
+def select_features(features: DataFrame, columns: list[str] = FEATURE_COLUMNS,
+                    label: str | None = "high_spender") -> DataFrame:
+    """The model inputs (and label) beside the customer key."""
+    return features.select("customer_id", *columns, *([label] if label else []))
+
+
+def load_summary(clean: DataFrame) -> DataFrame:
+    """Rows, columns and distinct customers of a clean-lines frame."""
+    shown = [c for c in clean.columns if c != "line_value"]
+    return clean.agg(F.count("*").alias("n_rows"), F.lit(len(shown)).alias("n_columns"),
+                     F.count_distinct("customer_id").alias("n_customers"))

@@ -48,8 +48,11 @@ def ingest_csv_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     seen = files_log.read(CSV_FILES).select("path")
     fresh = drops.join(seen, "path", "left_anti")
     if not fresh.isEmpty():
-        batch = fresh.agg(F.max("modification_time")).first()[0].strftime("%Y%m%dT%H%M%S")
-        batch = f"{batch}-{fresh.count():08d}"
+        # The batch is named by its newest file and a digest of its paths, so
+        # a different set of files never reuses a committed name.
+        row = fresh.agg(F.max("modification_time").alias("t"), F.count("*").alias("n"),
+                        F.sum(F.xxhash64("path").cast("decimal(38,0)")).alias("h")).first()
+        batch = f"{row['t']:%Y%m%dT%H%M%S}-{row['n']:08d}-{int(row['h']) % (1 << 64):016x}"
         typed, quarantine, report = parse_files(fresh)
         lines_log.append(typed, batch)
         quarantine_log.append(quarantine, batch)

@@ -95,9 +95,3 @@ def dashboard_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame([(n_rows, len(SOURCE_COLUMNS) + 1, n_customers)],
                                  "n_rows bigint, n_columns int, n_customers bigint")
 
-
-def load_summary(clean: DataFrame) -> DataFrame:
-    """Rows, columns and distinct customers of a clean-lines frame."""
-    return clean.agg(F.count("*").alias("n_rows"),
-                     F.lit(len([c for c in clean.columns if c != "line_value"])).alias("n_columns"),
-                     F.count_distinct("customer_id").alias("n_customers"))
