@@ -17,8 +17,17 @@ def _values(spark, values, name="total_price"):
     return spark.createDataFrame([(float(v),) for v in values], f"{name} double")
 
 
+@pytest.fixture(params=["one buffer", "brackets"])
+def buffer_limit(request, monkeypatch):
+    """Run a test with the single-pass path and with the bracketing path."""
+    from tillwise.operators import stats
+    if request.param == "brackets":
+        monkeypatch.setattr(stats, "SINGLE_BUFFER_LIMIT", 0)
+    return request.param
+
+
 @pytest.mark.parametrize("seed", [1, 2, 3])
-def test_exact_quantiles_match_numpy_with_heavy_ties(spark, seed):
+def test_exact_quantiles_match_numpy_with_heavy_ties(spark, seed, buffer_limit):
     rng = random.Random(seed)
     vals = [rng.choice([1.0, 2.0, 2.0, 7.5]) if rng.random() < 0.4 else rng.gauss(0, 100)
             for _ in range(5000)]
@@ -85,7 +94,7 @@ def test_heavy_hitters_find_every_frequent_product(spark):
     assert all(counts[d] >= 0.009 * len(lines) for d in got)
 
 
-def test_quantiles_of_several_columns_share_passes(spark):
+def test_quantiles_of_several_columns_share_passes(spark, buffer_limit):
     from tillwise.operators.stats import exact_quantiles_by_column
     rng = random.Random(12)
     rows = [(rng.gauss(0, 1), float(rng.randint(0, 3)), None if i % 5 == 0 else rng.random())

@@ -82,14 +82,16 @@ def class_counts(features: DataFrame, label: str = "high_spender") -> DataFrame:
     return features.groupBy(label).agg(F.count("*").alias("n"))
 
 
-def require_trainable(features: DataFrame, label: str = "high_spender") -> None:
-    """Refuse training with fewer than two customers or one class."""
-    row = features.agg(F.count("*").alias("n"),
-                       F.count_distinct(label).alias("k")).first()
-    if row["n"] < 2 or row["k"] < 2:
+def require_trainable(features: DataFrame, label: str = "high_spender") -> dict[int, int]:
+    """Refuse training with fewer than two customers or one class; return
+    the customers per class."""
+    counts = {r[label]: r["n"] for r in class_counts(features, label).collect()}
+    n = sum(counts.values())
+    if n < 2 or len(counts) < 2:
         raise ValueError(
-            f"cannot train: {row['n']} customer(s) in {row['k']} class(es); "
+            f"cannot train: {n} customer(s) in {len(counts)} class(es); "
             "need at least two customers and both classes")
+    return counts
 
 
 def select_features(features: DataFrame, columns: list[str] = FEATURE_COLUMNS,

@@ -34,17 +34,15 @@ from pyspark.sql import functions as F
 from tillwise.config import materialize
 
 
-def _start_cell_size(points: DataFrame, cols: list[str], n: int, per_cell: int) -> float:
+def _start_cell_size(quartiles: list, n: int, per_cell: int) -> float:
     """A cell size giving about ``per_cell`` points per cell in the box
     between the quartiles of each column."""
-    row = points.agg(*[F.percentile_approx(c, [0.25, 0.75], 1000).alias(c) for c in cols]).first()
     volume = 1.0
-    for c in cols:
-        q = row[c]
+    for q in quartiles:
         iqr = (q[1] - q[0]) if q else 0.0
         volume *= iqr if iqr > 0 else 1.0
-    central = max(1.0, n * 0.5 ** len(cols))
-    return (volume * per_cell / central) ** (1.0 / len(cols))
+    central = max(1.0, n * 0.5 ** len(quartiles))
+    return (volume * per_cell / central) ** (1.0 / len(quartiles))
 
 
 def knn_predict(train: DataFrame, test: DataFrame, features: list[str], label: str,
@@ -63,17 +61,24 @@ def knn_predict(train: DataFrame, test: DataFrame, features: list[str], label: s
           .withColumn("_r", F.row_number().over(near_first))
           .where(F.col("_r") <= k).drop("_r")
           .transform(materialize))
-    n_tr = tr.count()
+    t_stats = tr.agg(F.count("*").alias("n"),
+                     *[F.percentile_approx(t, [0.25, 0.75], 1000).alias(f"iqr{i}") for i, t in enumerate(t_cols)],
+                     *[F.min(t).alias(f"lo{i}") for i, t in enumerate(t_cols)],
+                     *[F.max(t).alias(f"hi{i}") for i, t in enumerate(t_cols)]).first()
+    n_tr = t_stats["n"]
     if n_tr == 0:
         return test.select(key, F.lit(None).cast("int").alias("predicted"))
     locations = (test.select(*[F.col(f).alias(q) for f, q in zip(features, q_cols)]).distinct()
                  .transform(materialize))
-    both = (tr.select(*[F.col(t).alias(f"v{i}") for i, t in enumerate(t_cols)])
-            .unionByName(locations.select(*[F.col(q).alias(f"v{i}") for i, q in enumerate(q_cols)])))
-    ranges = both.agg(*[(F.max(f"v{i}") - F.min(f"v{i}")).alias(f"r{i}") for i in range(d)]).first()
-    widest = max([ranges[f"r{i}"] or 0.0 for i in range(d)] + [1e-300])
-    size = _start_cell_size(tr.select(*[F.col(t).alias(f) for t, f in zip(t_cols, features)]),
-                            features, n_tr, per_cell)
+    q_stats = locations.agg(*[F.min(q).alias(f"lo{i}") for i, q in enumerate(q_cols)],
+                            *[F.max(q).alias(f"hi{i}") for i, q in enumerate(q_cols)]).first()
+    spans = []
+    for i in range(d):
+        lows = [v for v in (t_stats[f"lo{i}"], q_stats[f"lo{i}"]) if v is not None]
+        highs = [v for v in (t_stats[f"hi{i}"], q_stats[f"hi{i}"]) if v is not None]
+        spans.append(max(highs) - min(lows) if lows else 0.0)
+    widest = max(spans + [1e-300])
+    size = _start_cell_size([t_stats[f"iqr{i}"] for i in range(d)], n_tr, per_cell)
     if not math.isfinite(size) or size <= 0:
         size = widest
     top = max(0, math.ceil(math.log2(widest / size)) + 1) if widest > size else 0

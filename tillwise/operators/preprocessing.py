@@ -69,9 +69,13 @@ def stratified_quotas(counts: dict[int, int], test_size: float) -> dict[int, int
 
 
 def stratified_split(df: DataFrame, label: str = "high_spender", test_size: float = 0.3,
-                     seed: int = 1, key: str = "customer_id") -> DataFrame:
-    """Add ``split`` keeping the label's class shares in the test set."""
-    counts = {r[label]: r["n"] for r in df.groupBy(label).agg(F.count("*").alias("n")).collect()}
+                     seed: int = 1, key: str = "customer_id",
+                     counts: dict[int, int] | None = None) -> DataFrame:
+    """Add ``split`` keeping the label's class shares in the test set.
+
+    ``counts`` (rows per class) may be passed when already known."""
+    if counts is None:
+        counts = {r[label]: r["n"] for r in df.groupBy(label).agg(F.count("*").alias("n")).collect()}
     if not counts:
         return df.withColumn("split", F.lit(None).cast("string"))
     quota = stratified_quotas(counts, test_size)

@@ -16,6 +16,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# Up to this many values, Spark's exact ``percentile`` (which keeps every
+# distinct value in one buffer, a few MB here) is used directly.
+SINGLE_BUFFER_LIMIT = 200_000
+
+
 def _ranks_in_bands(values, wanted, lo, hi) -> dict[int, float]:
     def in_band(i):
         cond = F.lit(True)
@@ -55,6 +60,10 @@ def exact_quantiles(values: DataFrame, column: str, probs: list[float],
     n = vals.count()
     if n == 0:
         return 0, {p: None for p in probs}
+    if n <= SINGLE_BUFFER_LIMIT:
+        # Few enough values for one aggregation buffer: one exact pass.
+        row = vals.agg(F.percentile("v", [float(p) for p in probs]).alias("q")).first()
+        return n, dict(zip(probs, row["q"]))
     spots = {}
     ranks = []
     for p in probs:
@@ -109,6 +118,11 @@ def exact_quantiles_by_column(values: DataFrame, columns: list[str], probs: list
     below and inside the brackets."""
     counts = values.agg(*[F.count(c).alias(f"n{i}") for i, c in enumerate(columns)]).first()
     out = {}
+    if all(counts[f"n{i}"] <= SINGLE_BUFFER_LIMIT for i in range(len(columns))):
+        row = values.agg(*[F.percentile(F.col(c).cast("double"), [float(p) for p in probs]).alias(f"q{i}")
+                           for i, c in enumerate(columns)]).first()
+        return {c: (counts[f"n{i}"], dict(zip(probs, row[f"q{i}"])) if counts[f"n{i}"] else
+                    {p: None for p in probs}) for i, c in enumerate(columns)}
     wanted = []
     for i, c in enumerate(columns):
         n = counts[f"n{i}"]

@@ -24,8 +24,8 @@ TEST_SIZE = 0.3
 def _prepared(spark: SparkSession, data_dir: str, features: list[str]):
     """Features split (stratified) and scaled with training statistics."""
     cf = features_input(spark, data_dir)
-    require_trainable(cf, LABEL)
-    split = prep.stratified_split(cf, LABEL, TEST_SIZE, SEED).transform(materialize)
+    counts = require_trainable(cf, LABEL)
+    split = prep.stratified_split(cf, LABEL, TEST_SIZE, SEED, counts=counts).transform(materialize)
     stats = prep.fit_scaler(split.where(F.col("split") == "train"), features)
     scaled = prep.apply_scaler(split, stats).transform(materialize)
     z = [f"{f}_z" for f in features]
