@@ -51,6 +51,9 @@ def test_silhouette_matches_numpy_with_singletons_and_small_blocks(spark):
     want = _numpy_silhouette(xs, np.array(labels))
     got = {r["customer_id"]: r["s"] for r in sil.silhouette_exact(pts, ["a", "b"], block=64).collect()}
     assert np.allclose([got[i] for i in range(300)], want, atol=1e-9)
+    split = {r["customer_id"]: r["s"] for r in
+             sil.silhouette_exact(pts, ["a", "b"], block=32, blocks_per_task=2).collect()}
+    assert np.allclose([split[i] for i in range(300)], want, atol=1e-9)
     sampled = sil.silhouette_sample(pts, ["a", "b"], sample_size=50, seed=7).collect()
     scored = [r for r in sampled if r["s"] is not None]
     assert len(scored) == 50 and len(sampled) == 300
