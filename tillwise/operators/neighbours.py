@@ -116,9 +116,13 @@ def knn_predict(train: DataFrame, test: DataFrame, features: list[str], label: s
         answered.append(summary.where(done).select(
             *q_cols, F.when(F.col("_ones") * 2 > F.col("_n"), 1).otherwise(0).cast("int").alias("predicted")))
         # A query with k candidates needs cells at least as wide as its k-th
-        # candidate distance; one without them doubles its cell size.
+        # candidate distance. One with c < k candidates grows its cells by
+        # about (k / c)^(1/d), and by a factor 4 when it found none.
         need = F.ceil(F.log2(F.sqrt("_far") / F.lit(size) / F.lit(1 - 1e-9))).cast("int")
-        jump = F.when(found_all, F.greatest(F.col("_level") + 1, need)).otherwise(F.col("_level") + 1)
+        found = F.coalesce(F.col("_n"), F.lit(0))
+        grow = F.when(found == 0, F.lit(2)).otherwise(
+            F.greatest(F.lit(1), F.ceil(F.log2(F.lit(float(min(k, n_tr))) / found) / F.lit(d)).cast("int") + 1))
+        jump = F.when(found_all, F.greatest(F.col("_level") + 1, need)).otherwise(F.col("_level") + grow)
         pending = summary.where(~done).select(*q_cols, F.least(jump, F.lit(top)).alias("_level"))
     result = answered[0]
     for a in answered[1:]:

@@ -7,6 +7,8 @@ metrics and best model agree with the predictions.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tillwise.config import materialize
@@ -78,11 +80,18 @@ def _test_predictions(spark: SparkSession, data_dir: str, features: list[str]) -
     scaled, z = _prepared(spark, data_dir, features)
     actual = scaled.where(F.col("split") == "test").select(
         "customer_id", F.col(LABEL).cast("int").alias("actual"))
-    parts = []
-    for name, fit in (("Decision Tree", _tree), ("Naive Bayes", _bayes), ("KNN", _knn)):
-        pred = fit(scaled, z).transform(materialize)
-        parts.append(actual.join(pred, "customer_id").select(
-            F.lit(name).alias("model"), "customer_id", "actual", "predicted"))
+    models = (("Decision Tree", _tree), ("Naive Bayes", _bayes), ("KNN", _knn))
+
+    def fit_and_store(fit):
+        return fit(scaled, z).transform(materialize)
+
+    # The three fits are independent; submitting them from three threads
+    # lets Spark run their jobs side by side.
+    with ThreadPoolExecutor(max_workers=len(models)) as pool:
+        preds = list(pool.map(fit_and_store, [fit for _, fit in models]))
+    parts = [actual.join(pred, "customer_id").select(
+        F.lit(name).alias("model"), "customer_id", "actual", "predicted")
+        for (name, _), pred in zip(models, preds)]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -8,6 +8,8 @@ silhouettes agree with the segmentation.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +24,8 @@ from tillwise.plans.common import features_input, write_table
 Z = [f"{f}_z" for f in FEATURE_COLUMNS]
 K = 3
 SEED = 42
+# Independent k-means fits submitted at once by the curve jobs.
+FITS_AT_ONCE = 3
 
 
 def _scaled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,18 +50,24 @@ def elbow_curve(spark: SparkSession, data_dir: str, ks=range(1, 11)) -> DataFram
     of squares (MLlib rejects k = 1)."""
     scaled = _scaled(spark, data_dir)
     n = scaled.count()
-    rows = []
-    for k in ks:
-        if k > n:
-            continue
+
+    def inertia_at(k):
         if k == 1:
-            rows.append((1, float(cl.total_sum_of_squares(scaled, Z))))
-            continue
+            return 1, float(cl.total_sum_of_squares(scaled, Z))
         labelled, centres = cl.segment(scaled, Z, k, SEED)
-        rows.append((k, float(cl.inertia(labelled, Z, centres))))
+        return k, float(cl.inertia(labelled, Z, centres))
+
+    rows = _each_k([k for k in ks if k <= n], inertia_at)
     return spark.createDataFrame(rows, "k int, inertia double")
 
 
+def _each_k(ks, fit):
+    """Run independent per-k fits from a few threads, so Spark can run
+    their jobs side by side; results come back in k order."""
+    with ThreadPoolExecutor(max_workers=FITS_AT_ONCE) as pool:
+        return list(pool.map(fit, ks))
+
+
 def silhouette_score(spark: SparkSession, data_dir: str, k: int = K) -> DataFrame:
     _, labelled, _ = _segments(spark, data_dir, k)
     return sil.silhouette_exact(labelled, Z).select("customer_id", "cluster", "a", "b", "s")
@@ -66,12 +76,12 @@ def silhouette_score(spark: SparkSession, data_dir: str, k: int = K) -> DataFram
 def silhouette_curve(spark: SparkSession, data_dir: str, ks=range(2, 11)) -> DataFrame:
     scaled = _scaled(spark, data_dir)
     n = scaled.count()
-    rows = []
-    for k in ks:
-        if k >= n:
-            continue
+
+    def score_at(k):
         labelled, _ = cl.segment(scaled, Z, k, SEED)
-        rows.append((k, float(sil.mean_silhouette(sil.silhouette_exact(labelled, Z)))))
+        return k, float(sil.mean_silhouette(sil.silhouette_exact(labelled, Z)))
+
+    rows = _each_k([k for k in ks if k < n], score_at)
     return spark.createDataFrame(rows, "k int, silhouette double")
 
 
