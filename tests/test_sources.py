@@ -188,3 +188,76 @@ def test_csv_files_on_a_path(spark):
                                         "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,Country\r\n1,A,B,1,1/1/2020 1:00,1,UK\r\n"))
     with pytest.raises(MalformedFileError):
         read_transactions(spark, _write(folder, "bad.csv", DIRTY_CSV.split("\r\n")[0] + "\r\n1,A,B,1,x,1,2,UK,EXTRA,MORE\r\n"))
+
+
+def _python_parse(path, content):
+    """A plain-Python reading of one export file by the same rules."""
+    import re
+    field = r'"(?:[^"]|"")*"|[^",]*'
+    record = re.compile(rf"(?:{field})(?:,(?:{field}))*")
+    names = ["InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate", "UnitPrice",
+             "CustomerID", "Country"]
+
+    def fields(line):
+        out, i = [], 0
+        while True:
+            m = re.compile(field).match(line, i)
+            text = m.group(0)
+            out.append(text)
+            i = m.end()
+            if i >= len(line):
+                break
+            i += 1
+            if i == len(line):
+                out.append("")
+                break
+        vals = []
+        for t in out:
+            v = t[1:-1].replace('""', '"') if t.startswith('"') else t
+            vals.append(v if v != "" else None)
+        return vals
+
+    lines = [(n + 1, text) for n, text in enumerate(content.decode("latin-1").split("\r\n")) if text != ""]
+    if not lines:
+        return "empty", []
+    header = fields(lines[0][1])
+    if any(n not in header for n in names):
+        return "missing_column", []
+    rows = []
+    for no, text in lines[1:]:
+        if not record.fullmatch(text):
+            continue
+        vals = fields(text)
+        if len(vals) != len(header):
+            continue
+        get = dict(zip(header, vals))
+
+        def num(v, pattern):
+            return v if v is not None and re.fullmatch(pattern, v) else None
+        q = num(get["Quantity"], r"-?[0-9]+")
+        p = num(get["UnitPrice"], r"-?[0-9]+(\.[0-9]+)?")
+        c = num(get["CustomerID"], r"[0-9]+(\.0)?")
+        rows.append((get["InvoiceNo"], get["StockCode"], get["Description"],
+                     int(q) if q is not None else None, get["InvoiceDate"],
+                     round(float(p), 2) if p is not None else None,
+                     int(c.split(".")[0]) if c is not None else None, get["Country"], path, no))
+    return "accepted", rows
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_csv_ingest_matches_a_plain_python_reading(spark, data_root, folder):
+    src = os.path.join(data_root, folder, "csv_drops.parquet")
+    if not os.path.exists(src):
+        pytest.skip("no csv_drops table")
+    table = pq.read_table(src).to_pylist()
+    want, statuses = [], {}
+    for f in table:
+        status, rows = _python_parse(f["path"], f["content"])
+        statuses[f["path"]] = status
+        want += rows
+    typed, _, report = parse_files(spark.read.parquet(src))
+    got = [(r["invoice_no"], r["stock_code"], r["description"], r["quantity"], r["invoice_date"],
+            float(r["unit_price"]) if r["unit_price"] is not None else None, r["customer_id"],
+            r["country"], r["path"], r["line_no"]) for r in typed.collect()]
+    assert sorted(got, key=lambda r: (r[8], r[9])) == sorted(want, key=lambda r: (r[8], r[9]))
+    assert {r["path"]: r["status"] for r in report.collect()} == statuses

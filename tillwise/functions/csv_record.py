@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 # character on long quoted fields.
 _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 RECORD_PATTERN = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*+$"
-_FIELD_PATTERN = rf"(?:^|,)({_FIELD})"
+# Matched against the record with a comma put in front, so every match
+# starts with a comma and none is empty (an empty match would make the
+# regex engine skip the next character).
+_FIELD_PATTERN = rf",({_FIELD})"
 
 INTEGER_PATTERN = r"^-?[0-9]+$"
 DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
@@ -28,7 +31,7 @@ def split_record(record: Column) -> Column:
     """The record's fields as an array of strings; empty fields are null.
 
     Only meaningful for well-formed records."""
-    raw = F.regexp_extract_all(record, F.lit(_FIELD_PATTERN), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD_PATTERN), 1)
 
     def unquote(f: Column) -> Column:
         inner = F.regexp_replace(f.substr(F.lit(2), F.length(f) - 2), '""', '"')

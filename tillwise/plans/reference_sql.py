@@ -277,7 +277,7 @@ _FIELD = '"(?:[^"]|"")*"|[^",]*'
 _FEED = f"""
 feed_fields AS (
   SELECT *, CASE WHEN regexp_full_match(msg_value, '(?:{_FIELD})(?:,(?:{_FIELD}))*')
-                 THEN list_transform(regexp_extract_all(msg_value, '(?:^|,)({_FIELD})', 1),
+                 THEN list_transform(regexp_extract_all(',' || msg_value, ',({_FIELD})', 1),
                         lambda f: nullif(CASE WHEN starts_with(f, '"')
                                          THEN replace(f[2:length(f) - 1], '""', '"') ELSE f END, ''))
             END AS fields
