@@ -97,3 +97,16 @@ def test_elbow_and_explained_variance(spark, small):
     assert all(0 <= v <= elbow[1] + 1e-9 for v in elbow.values())
     ratios = [r["variance_ratio"] for r in segment_jobs.pca_explained_variance(spark, small).collect()]
     assert abs(sum(ratios) - 1) < 1e-12 and ratios == sorted(ratios, reverse=True)
+
+
+def test_rules_per_country_match_the_single_country_job(spark, small):
+    from tillwise.plans import basket_jobs
+    every = basket_jobs.basket_rules_all_countries(spark, small).toPandas()
+    for country in sorted(every["country"].unique())[:3]:
+        mine = every[every["country"] == country]
+        one = basket_jobs.association_rules_for(spark, small, country).toPandas()
+        assert _rule_keys(mine) == _rule_keys(one)
+
+
+def _rule_keys(df):
+    return sorted(zip(df["antecedent"].map(tuple), df["consequent"].map(tuple), df["lift"].round(12)))

@@ -3,6 +3,8 @@ rules, the same for every country, and over all lines."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tillwise.config import materialize
@@ -79,6 +81,12 @@ def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return _rules(spark, data_dir)
 
 
+def association_rules_for(spark: SparkSession, data_dir: str, country: str,
+                          n: int = TOP_N, min_support: float = MIN_SUPPORT) -> DataFrame:
+    """All rules with lift >= 1 among one country's top products."""
+    return _rules(spark, data_dir, country, n, min_support)
+
+
 def rule_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return bk.rule_labels(_rules(spark, data_dir))
 
@@ -106,15 +114,20 @@ def basket_rules_all_countries(spark: SparkSession, data_dir: str, n: int = TOP_
     top = bk.top_items_per_group(clean, "country", n).select("country", "description")
     kept = clean.join(top, ["country", "description"], "left_semi")
     all_baskets = bk.baskets(kept, ["country", "invoice_no"]).transform(materialize)
-    sizes = all_baskets.groupBy("country").count().collect()
-    parts = []
-    for row in sorted(sizes, key=lambda r: r["country"]):
+    sizes = sorted(all_baskets.groupBy("country").count().collect(), key=lambda r: r["country"])
+
+    def country_rules(row):
         country_baskets = all_baskets.where(F.col("country") == F.lit(row["country"]))
-        sets = bk.frequent_itemsets(country_baskets, min_support, row["count"])
+        sets = bk.frequent_itemsets(country_baskets, min_support, row["count"]).transform(materialize)
         rules = bk.association_rules(sets, row["count"])
-        parts.append(rules.select(F.lit(row["country"]).alias("country"), "antecedent", "consequent",
-                                  F.lit(row["count"]).cast("bigint").alias("n_baskets"),
-                                  "support", "confidence", "lift"))
+        return rules.select(F.lit(row["country"]).alias("country"), "antecedent", "consequent",
+                            F.lit(row["count"]).cast("bigint").alias("n_baskets"),
+                            "support", "confidence", "lift")
+
+    # Countries are mined independently; a few threads let Spark run their
+    # FP-growth jobs side by side.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        parts = list(pool.map(country_rules, sizes))
     if not parts:
         return spark.createDataFrame(
             [], "country string, antecedent array<string>, consequent array<string>, "
