@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.config import table_path
+from tillwise.config import materialize, table_path
 from tillwise.functions import line_value
 from tillwise.operators.cleaning import (clean_lines, drop_missing_customer, keep_positive_lines,
                                          parse_invoice_date)
@@ -81,55 +81,71 @@ def all_sources_customer_features(spark: SparkSession, data_dir: str) -> DataFra
 
 
 FEATURES = ("customer_id bigint, spend decimal(38,2), n_lines bigint, qty bigint, "
-            "frequency bigint, through string")
+            "frequency bigint")
+SEEN_LINES = ("invoice_no string, stock_code string, description string, quantity bigint, "
+              "invoice_date timestamp_ntz, unit_price decimal(10,2), customer_id bigint, "
+              "country string, day date")
+SEEN_INVOICES = "customer_id bigint, invoice_no string, day date"
 
 
 def upsert_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge newly loaded days into the customer-features table.
 
-    Batches are calendar days of ``loaded_at``. A clean line counts from
-    the first day any copy of it was loaded, and an invoice from the first
-    day any of its clean lines was; so re-sent files and repeats change
-    nothing. The days not yet merged are merged together: their per-
-    customer sums are added to the stored totals, which equals merging them
-    one after another. The stored totals are then relabelled against the
-    new median. Each run commits one batch named by its last day, so
-    running again with no new day is a no-op.
+    Batches are calendar days of ``loaded_at``. A clean line counts on the
+    first day any copy of it was loaded, and an invoice on the first day
+    any of its clean lines was. The store keeps the lines and (customer,
+    invoice) pairs already counted, so a run reads only the rows loaded
+    after the last merged day and anti-joins them with the store: re-sent
+    files and repeats change nothing. All days not yet merged are merged
+    in one pass, which gives the same table as merging them one by one.
+    The new totals, the newly counted lines and the new pairs are
+    committed together under the last day, so a rerun with no new day is
+    a no-op. Every customer is relabelled against the new median.
     """
     root = stable_root(spark, "upsert_customer_features", data_dir)
-    store = BatchLog(spark, f"{root}/features")
-    done = store.committed()
-    last_day = max(done) if done else None
+    store = BatchLog(spark, f"{root}/store")
+    done = sorted(store.committed())
+    last_day = done[-1] if done else None
     tx = landed_lines(spark, data_dir)
-    dated = tx.select(*SOURCE_COLUMNS, F.to_date("loaded_at").alias("_day"))
+    dated = tx.select(*SOURCE_COLUMNS, F.to_date("loaded_at").alias("day"))
+    if last_day is not None:
+        dated = dated.where(F.col("day") > F.lit(last_day).cast("date"))
     lines = parse_invoice_date(keep_positive_lines(drop_missing_customer(dated)))
-    lines = lines.withColumn("line_value", line_value())
-    first = lines.groupBy(*SOURCE_COLUMNS).agg(F.min("_day").alias("day"), F.first("line_value").alias("v"))
-    newest_day = first.agg(F.max("day")).first()[0]
-    if newest_day is not None and (last_day is None or newest_day.isoformat() > last_day):
-        new_lines = first if last_day is None else first.where(F.col("day") > F.lit(last_day).cast("date"))
-        invoices = first.groupBy("customer_id", "invoice_no").agg(F.min("day").alias("day"))
-        new_invoices = invoices if last_day is None else invoices.where(F.col("day") > F.lit(last_day).cast("date"))
-        delta = (new_lines.groupBy("customer_id")
-                 .agg(F.sum("v").alias("spend"), F.count("*").alias("n_lines"),
+    new_lines = lines.groupBy(*SOURCE_COLUMNS).agg(F.min("day").alias("day"))
+    seen = store.read_part("lines", SEEN_LINES)
+    same = [new_lines[c].eqNullSafe(seen[c]) for c in SOURCE_COLUMNS]
+    cond = same[0]
+    for c in same[1:]:
+        cond = cond & c
+    fresh = new_lines.join(seen, cond, "left_anti").transform(materialize)
+    newest_day = fresh.agg(F.max("day")).first()[0]
+    if newest_day is not None:
+        pairs = fresh.groupBy("customer_id", "invoice_no").agg(F.min("day").alias("day"))
+        seen_pairs = store.read_part("invoices", SEEN_INVOICES)
+        new_pairs = pairs.join(seen_pairs.select("customer_id", "invoice_no"),
+                               ["customer_id", "invoice_no"], "left_anti")
+        delta = (fresh.groupBy("customer_id")
+                 .agg(F.sum(line_value()).alias("spend"), F.count("*").alias("n_lines"),
                       F.sum("quantity").alias("qty"))
-                 .join(new_invoices.groupBy("customer_id").agg(F.count("*").alias("frequency")),
+                 .join(new_pairs.groupBy("customer_id").agg(F.count("*").alias("frequency")),
                        "customer_id", "full"))
-        old = store.read(FEATURES).where(F.col("through") == F.lit(last_day)) if last_day else \
+        old = store.read_part("features", FEATURES, [last_day]) if last_day else \
             spark.createDataFrame([], FEATURES)
-        merged = old.drop("through").alias("o").join(delta.alias("d"), "customer_id", "full").select(
+        merged = old.alias("o").join(delta.alias("d"), "customer_id", "full").select(
             "customer_id",
             *[(F.coalesce(F.col(f"o.{c}"), F.lit(0)) + F.coalesce(F.col(f"d.{c}"), F.lit(0))).alias(c)
-              for c in ("spend", "n_lines", "qty", "frequency")],
-            F.lit(newest_day.isoformat()).alias("through"))
-        store.append(merged.select("customer_id", F.col("spend").cast("decimal(38,2)"),
-                                   F.col("n_lines").cast("bigint"), F.col("qty").cast("bigint"),
-                                   F.col("frequency").cast("bigint"), "through"),
-                     newest_day.isoformat())
+              for c in ("spend", "n_lines", "qty", "frequency")])
+        merged = merged.select("customer_id", F.col("spend").cast("decimal(38,2)"),
+                               *[F.col(c).cast("bigint") for c in ("n_lines", "qty", "frequency")])
+        store.append_parts({"features": merged, "lines": fresh.select(*SOURCE_COLUMNS, "day"),
+                            "invoices": new_pairs}, newest_day.isoformat())
         last_day = newest_day.isoformat()
-    current = store.read(FEATURES).where(F.col("through") == F.lit(last_day))
+    if last_day is None:
+        return spark.createDataFrame(
+            [], "customer_id bigint, total_spend double, frequency bigint, avg_quantity double, "
+                "high_spender int")
+    current = store.read_part("features", FEATURES, [last_day])
     totals = current.select("customer_id", F.col("spend").cast("double").alias("total_spend"),
                             "frequency", (F.col("qty") / F.col("n_lines")).alias("avg_quantity"))
     return label_high_spender(totals).select(
         "customer_id", "total_spend", "frequency", "avg_quantity", "high_spender")
-

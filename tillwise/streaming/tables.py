@@ -20,7 +20,7 @@ from pyspark.sql.utils import AnalysisException
 from tillwise.config import shared_dir
 
 # Bump when the layout of stored tables changes, so old state is not reused.
-LAYOUT = "v2"
+LAYOUT = "v3"
 
 
 def stable_root(spark: SparkSession, job: str, source: str) -> str:
@@ -62,6 +62,26 @@ class BatchLog:
         marker.coalesce(1).write.json(f"{self.root}/_commits/{batch}-{tag}")
         return True
 
+    def append_parts(self, parts: dict[str, DataFrame], batch: str) -> bool:
+        """Write several tables as one batch, visible together or not at all."""
+        if self.has(batch):
+            return False
+        tag = uuid.uuid4().hex[:8]
+        folder = f"{self.root}/data/{batch}-{tag}"
+        for name, df in parts.items():
+            df.write.parquet(f"{folder}/{name}")
+        marker = self.spark.createDataFrame([(batch, folder)], "batch string, folder string")
+        marker.coalesce(1).write.json(f"{self.root}/_commits/{batch}-{tag}")
+        return True
+
+    def read_part(self, name: str, schema: str, batches: list[str] | None = None) -> DataFrame:
+        """One table of every committed multi-table batch (or of ``batches``)."""
+        commits = self.committed()
+        folders = [f for b, f in sorted(commits.items()) if batches is None or b in batches]
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*[f"{f}/{name}" for f in folders])
+
     def read(self, schema: str, with_batch: bool = False) -> DataFrame:
         commits = self.committed()
         if not commits:
