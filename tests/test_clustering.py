@@ -4,7 +4,6 @@ import math
 import random
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from tillwise.operators import clustering as cl
 from tillwise.operators import silhouette as sil

@@ -6,7 +6,6 @@ import os
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tillwise.operators import preprocessing as prep
 from tillwise.operators.features import FEATURE_COLUMNS

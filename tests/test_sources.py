@@ -10,7 +10,6 @@ import tempfile
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from tillwise.functions import parse_sale_time
 from tillwise.operators import cleaning

@@ -4,7 +4,6 @@ full clean, and the load report."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillwise.operators import cleaning, explore, quality
 from tillwise.operators.cleaning import CLEAN_COLUMNS
