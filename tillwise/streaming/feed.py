@@ -21,8 +21,22 @@ TYPED_SCHEMA = ("invoice_no string, stock_code string, description string, quant
                 "country string, msg_offset bigint, msg_time timestamp_ntz")
 
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB on local disk instead of the default
+    in-memory store (a session naming another provider keeps it): the
+    seen-line sets grow with the feed, too big for the JVM heap."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    current = spark.conf.get(key, None)
+    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(key, ROCKSDB)
+
+
 def feed_stream(spark: SparkSession, folder: str, pattern: str = "line_feed*.parquet",
                 files_per_trigger: int | None = None) -> DataFrame:
+    use_rocksdb_state(spark)
     reader = spark.readStream.schema(FEED_SCHEMA).option("pathGlobFilter", pattern)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
