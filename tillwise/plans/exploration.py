@@ -44,8 +44,10 @@ def trim_upper_tail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _trimmed_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Line values below the 99th percentile. The values are stored once;
+    the trim is a filter on them, cheap to repeat for each pass."""
     clean = clean_input(spark, data_dir).select("total_price").transform(materialize)
-    return explore.trim_upper_tail(clean).transform(materialize)
+    return explore.trim_upper_tail(clean)
 
 
 def value_histogram(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
