@@ -260,3 +260,19 @@ def test_csv_ingest_matches_a_plain_python_reading(spark, data_root, folder):
             r["country"], r["path"], r["line_no"]) for r in typed.collect()]
     assert sorted(got, key=lambda r: (r[8], r[9])) == sorted(want, key=lambda r: (r[8], r[9]))
     assert {r["path"]: r["status"] for r in report.collect()} == statuses
+
+
+def test_upsert_steps_through_days(spark, data_root):
+    from tillwise.plans import customers, ingest_jobs
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    table = pq.read_table(os.path.join(data_root, "sf0.001", "invoice_lines.parquet"))
+    pq.write_table(table, os.path.join(folder, "invoice_lines.parquet"))
+    cut = pa.compute.less(table["loaded_at"], pa.scalar(dt.datetime(2023, 7, 1), pa.timestamp("us")))
+    early = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    pq.write_table(table.filter(cut), os.path.join(early, "invoice_lines.parquet"))
+    mid = sorted(ingest_jobs.upsert_customer_features(spark, folder, through_day="2023-06-30").collect())
+    assert mid == sorted(customers.customer_features(spark, early).collect())
+    final = sorted(ingest_jobs.upsert_customer_features(spark, folder).collect())
+    want = sorted(customers.customer_features(spark, folder).collect())
+    assert [(r["customer_id"], r["frequency"], r["high_spender"]) for r in final] == \
+        [(r["customer_id"], r["frequency"], r["high_spender"]) for r in want]

@@ -88,7 +88,8 @@ SEEN_LINES = ("invoice_no string, stock_code string, description string, quantit
 SEEN_INVOICES = "customer_id bigint, invoice_no string, day date"
 
 
-def upsert_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_customer_features(spark: SparkSession, data_dir: str,
+                             through_day: str | None = None) -> DataFrame:
     """Merge newly loaded days into the customer-features table.
 
     Batches are calendar days of ``loaded_at``. A clean line counts on the
@@ -101,6 +102,9 @@ def upsert_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     The new totals, the newly counted lines and the new pairs are
     committed together under the last day, so a rerun with no new day is
     a no-op. Every customer is relabelled against the new median.
+
+    ``through_day`` (ISO date) merges only the days up to it, so a caller
+    who needs the table after each day can step through the days.
     """
     root = stable_root(spark, "upsert_customer_features", data_dir)
     store = BatchLog(spark, f"{root}/store")
@@ -110,6 +114,8 @@ def upsert_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     dated = tx.select(*SOURCE_COLUMNS, F.to_date("loaded_at").alias("day"))
     if last_day is not None:
         dated = dated.where(F.col("day") > F.lit(last_day).cast("date"))
+    if through_day is not None:
+        dated = dated.where(F.col("day") <= F.lit(through_day).cast("date"))
     lines = parse_invoice_date(keep_positive_lines(drop_missing_customer(dated)))
     new_lines = lines.groupBy(*SOURCE_COLUMNS).agg(F.min("day").alias("day"))
     seen = store.read_part("lines", SEEN_LINES)
