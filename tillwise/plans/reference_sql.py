@@ -294,8 +294,8 @@ feed_typed AS (
          fields[5] AS invoice_date,
          CASE WHEN regexp_full_match(fields[6], '-?[0-9]+(\\.[0-9]+)?')
               THEN TRY_CAST(fields[6] AS DECIMAL(10,2)) END AS unit_price,
-         CASE WHEN regexp_full_match(fields[7], '[0-9]+(\\.0)?')
-              THEN TRY_CAST(split_part(fields[7], '.', 1) AS BIGINT) END AS customer_id,
+         CASE WHEN regexp_full_match(fields[7], '-?[0-9]+')
+              THEN TRY_CAST(fields[7] AS BIGINT) END AS customer_id,
          fields[8] AS country, msg_offset, msg_time, msg_key, msg_value
   FROM feed_kind WHERE kind = 'good'
 ),

@@ -15,7 +15,7 @@ from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, S
 
 from tillwise.functions.csv_record import record_is_well_formed, split_record
 from tillwise.sources.landed import CSV_HEADER_NAMES
-from tillwise.sources.records import typed_line
+from tillwise.sources.records import PLAIN_INTEGER, typed_line
 
 FEED_SCHEMA = StructType([
     StructField("msg_offset", LongType()),
@@ -45,7 +45,8 @@ def typed_messages(classified: DataFrame) -> DataFrame:
         return F.element_at(F.col("fields"), position[name])
 
     return classified.where(F.col("kind") == "good").select(
-        *typed_line(field), "msg_offset", "msg_time", "msg_key", "msg_value", "feed_partition")
+        *typed_line(field, PLAIN_INTEGER), "msg_offset", "msg_time", "msg_key", "msg_value",
+        "feed_partition")
 
 
 def first_copies(typed: DataFrame) -> DataFrame:

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from tillwise.functions.csv_record import plain_decimal, plain_integer
 
 
-def typed_line(field) -> list[Column]:
+# Customer ids in export files may carry a trailing ".0"; the feed writes
+# plain integers.
+EXPORT_CUSTOMER = r"^[0-9]+(\.0)?$"
+PLAIN_INTEGER = r"^-?[0-9]+$"
+
+
+def typed_line(field, customer_pattern: str = EXPORT_CUSTOMER) -> list[Column]:
     """The eight business columns from ``field(name)``, which returns the
     text of one export column (null when empty)."""
     customer = field("CustomerID")
@@ -19,7 +25,7 @@ def typed_line(field) -> list[Column]:
         plain_integer(field("Quantity")).alias("quantity"),
         field("InvoiceDate").alias("invoice_date"),
         plain_decimal(field("UnitPrice")).alias("unit_price"),
-        F.when(customer.rlike(r"^[0-9]+(\.0)?$"),
+        F.when(customer.rlike(customer_pattern),
                F.substring_index(customer, ".", 1).try_cast("bigint")).alias("customer_id"),
         field("Country").alias("country"),
     ]
