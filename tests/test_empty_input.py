@@ -45,3 +45,12 @@ def test_median_of_nobody_is_null(spark, folder):
 def test_summary_of_nothing(spark, folder):
     rows = {r["column_name"]: r for r in exploration.describe_columns(spark, folder).collect()}
     assert rows["quantity"]["count"] == 0 and rows["quantity"]["q50"] is None
+
+
+def test_load_names_a_missing_column(spark, folder):
+    from tillwise.sources.landed import MissingColumnError
+    lacking = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.read.parquet(f"{folder}/invoice_lines.parquet").drop("stock_code") \
+        .write.parquet(f"{lacking}/invoice_lines.parquet")
+    with pytest.raises(MissingColumnError, match="stock_code"):
+        landing.dashboard_load(spark, lacking)
