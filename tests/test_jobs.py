@@ -109,3 +109,14 @@ def test_rules_per_country_match_the_single_country_job(spark, small):
 
 def _rule_keys(df):
     return sorted(zip(df["antecedent"].map(tuple), df["consequent"].map(tuple), df["lift"].round(12)))
+
+
+def test_notebook_variants(spark, small):
+    from tillwise.plans import exploration
+    from tillwise.plans.common import clean_input
+    full = exploration.value_histogram(spark, small, bins=100, trim=False).collect()
+    assert len(full) == 100
+    assert sum(r["line_count"] for r in full) == clean_input(spark, small).count()
+    plain = model_jobs.classifier_comparison(spark, small, stratify=False).collect()
+    n = features_input(spark, small).count()
+    assert all(r["n_test"] == math.ceil(0.3 * n) for r in plain)

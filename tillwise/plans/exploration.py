@@ -50,8 +50,12 @@ def _trimmed_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return explore.trim_upper_tail(clean)
 
 
-def value_histogram(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
-    return explore.value_histogram(_trimmed_values(spark, data_dir), bins=bins)
+def value_histogram(spark: SparkSession, data_dir: str, bins: int = 50, trim: bool = True) -> DataFrame:
+    """Equal-width bins of line value; ``trim=False, bins=100`` gives the
+    notebook's form over the full range."""
+    values = _trimmed_values(spark, data_dir) if trim else \
+        clean_input(spark, data_dir).select("total_price").transform(materialize)
+    return explore.value_histogram(values, bins=bins)
 
 
 def value_density(spark: SparkSession, data_dir: str, grid: int = 200) -> DataFrame:

@@ -23,11 +23,16 @@ SEED = 1
 TEST_SIZE = 0.3
 
 
-def _prepared(spark: SparkSession, data_dir: str, features: list[str]):
-    """Features split (stratified) and scaled with training statistics."""
+def _prepared(spark: SparkSession, data_dir: str, features: list[str], stratify: bool = True):
+    """Features split (stratified unless ``stratify`` is off) and scaled with
+    training statistics."""
     cf = features_input(spark, data_dir)
     counts = require_trainable(cf, LABEL)
-    split = prep.stratified_split(cf, LABEL, TEST_SIZE, SEED, counts=counts).transform(materialize)
+    if stratify:
+        split = prep.stratified_split(cf, LABEL, TEST_SIZE, SEED, counts=counts)
+    else:
+        split = prep.random_split(cf, TEST_SIZE, SEED)
+    split = split.transform(materialize)
     stats = prep.fit_scaler(split.where(F.col("split") == "train"), features)
     scaled = prep.apply_scaler(split, stats).transform(materialize)
     z = [f"{f}_z" for f in features]
@@ -75,9 +80,10 @@ def knn_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_split(scaled, _knn(scaled, z))
 
 
-def _test_predictions(spark: SparkSession, data_dir: str, features: list[str]) -> DataFrame:
+def _test_predictions(spark: SparkSession, data_dir: str, features: list[str],
+                      stratify: bool = True) -> DataFrame:
     """Test rows of all three models: model, customer_id, actual, predicted."""
-    scaled, z = _prepared(spark, data_dir, features)
+    scaled, z = _prepared(spark, data_dir, features, stratify)
     actual = scaled.where(F.col("split") == "test").select(
         "customer_id", F.col(LABEL).cast("int").alias("actual"))
     models = (("Decision Tree", _tree), ("Naive Bayes", _bayes), ("KNN", _knn))
@@ -102,8 +108,8 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return clf.confusion_matrix(_test_predictions(spark, data_dir, FEATURE_COLUMNS))
 
 
-def _scores(spark, data_dir, features):
-    pred = _test_predictions(spark, data_dir, features)
+def _scores(spark, data_dir, features, stratify=True):
+    pred = _test_predictions(spark, data_dir, features, stratify)
     return clf.classification_metrics(clf.confusion_matrix(pred))
 
 
@@ -111,9 +117,11 @@ def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scores(spark, data_dir, FEATURE_COLUMNS).drop("n_test")
 
 
-def classifier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split, scale, fit the three models and score each on the test set."""
-    return _scores(spark, data_dir, FEATURE_COLUMNS).select(
+def classifier_comparison(spark: SparkSession, data_dir: str, stratify: bool = True) -> DataFrame:
+    """Split, scale, fit the three models and score each on the test set.
+
+    ``stratify=False`` uses the plain seeded split, as the notebook does."""
+    return _scores(spark, data_dir, FEATURE_COLUMNS, stratify).select(
         "model", F.col("n_test").cast("bigint"), "accuracy", "precision", "recall", "f1")
 
 
