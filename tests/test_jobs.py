@@ -111,7 +111,7 @@ def _rule_keys(df):
     return sorted(zip(df["antecedent"].map(tuple), df["consequent"].map(tuple), df["lift"].round(12)))
 
 
-def test_notebook_variants(spark, small):
+def test_full_range_histogram_and_plain_split(spark, small):
     from tillwise.plans import exploration
     from tillwise.plans.common import clean_input
     full = exploration.value_histogram(spark, small, bins=100, trim=False).collect()

@@ -17,7 +17,7 @@ from tillwise.operators.features import customer_features
 from tillwise.sources.csv_drops import parse_files
 from tillwise.sources.landed import MissingColumnError, require_columns
 
-# The small dirty export of the dashboard's load step.
+# A small dirty export with one line for each cleaning rule.
 DIRTY_CSV = "\r\n".join([
     "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country",
     "1001,A1,MUG,2,12/1/2010 8:26,2.50,1,United Kingdom",
@@ -53,7 +53,7 @@ def test_sale_time_parsing(spark):
     assert all(v is None for v in got[3:])
 
 
-def test_dirty_export_cleans_like_the_dashboard(spark):
+def test_dirty_export_cleans_to_seven_lines(spark):
     typed, quarantine, report = parse_files(_drops(spark, [("a.csv", DIRTY_CSV.encode("latin-1"))]))
     assert typed.count() == 12 and quarantine.count() == 0
     tx = typed.drop("path", "line_no")

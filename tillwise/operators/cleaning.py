@@ -1,10 +1,10 @@
 """Cleaning of invoice lines.
 
-The steps follow the load of the dashboard: drop guest lines, drop
-returns and free lines, merge repeated lines, parse the sale time, and add
-line value and month. Each step is a plain filter or projection except the
-merge, which is one shuffle on the eight business columns with map-side
-combining, so a line copied many times costs one row per map task.
+The load drops guest lines, drops returns and free lines, merges repeated
+lines, parses the sale time, and adds line value and month. Each step is a
+plain filter or projection except the merge, which is one shuffle on the
+eight business columns with map-side combining, so a line copied many times
+costs one row per map task.
 """
 
 from __future__ import annotations
@@ -118,7 +118,7 @@ def clean_lines(tx: DataFrame, dedupe: bool = True) -> DataFrame:
 def clean_invoice_lines(tx: DataFrame, dedupe: bool = True, on_bad_date: str = "drop") -> DataFrame:
     """The clean lines other jobs use: ``CLEAN_COLUMNS``.
 
-    ``dedupe=False`` keeps repeated lines, as the notebook does;
+    ``dedupe=False`` keeps repeated lines;
     ``on_bad_date="raise"`` is the strict load.
     """
     if on_bad_date == "raise":

@@ -1,5 +1,5 @@
 """Exploration: profiles, top lists, monthly sales and the value
-distribution behind the dashboard's charts, each as the table a chart
+distribution behind the report's charts, each as the table a chart
 would draw.
 
 Top lists use ``orderBy(...).limit(n)``, which Spark runs as a partial

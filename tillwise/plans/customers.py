@@ -40,7 +40,7 @@ def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_features_no_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Features as the notebook computes them, repeated lines counted."""
+    """Features with repeated lines counted as often as they occur."""
     return feat.customer_features(clean_lines(landed_lines(spark, data_dir), dedupe=False))
 
 

@@ -51,8 +51,8 @@ def _trimmed_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def value_histogram(spark: SparkSession, data_dir: str, bins: int = 50, trim: bool = True) -> DataFrame:
-    """Equal-width bins of line value; ``trim=False, bins=100`` gives the
-    notebook's form over the full range."""
+    """Equal-width bins of line value; ``trim=False, bins=100`` bins the
+    full range instead of the lines below the 99th percentile."""
     values = _trimmed_values(spark, data_dir) if trim else \
         clean_input(spark, data_dir).select("total_price").transform(materialize)
     return explore.value_histogram(values, bins=bins)

@@ -120,7 +120,7 @@ def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def classifier_comparison(spark: SparkSession, data_dir: str, stratify: bool = True) -> DataFrame:
     """Split, scale, fit the three models and score each on the test set.
 
-    ``stratify=False`` uses the plain seeded split, as the notebook does."""
+    ``stratify=False`` uses the plain seeded split instead."""
     return _scores(spark, data_dir, FEATURE_COLUMNS, stratify).select(
         "model", F.col("n_test").cast("bigint"), "accuracy", "precision", "recall", "f1")
 
