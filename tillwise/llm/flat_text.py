@@ -7,10 +7,11 @@ without building Python strings.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame, functions as F
 
 #: Bytes that separate words: space and the ASCII controls tab to carriage return.
 SPACE_BYTES = (0x20, *range(0x09, 0x0E))
@@ -65,13 +66,12 @@ def range_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return mix((sums[ends] - sums[starts]) * shift[starts] + (ends - starts).astype(np.uint64))
 
 
-def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES
+def slices(texts: pa.Array, most: int = SLICE_BYTES
            ) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """(first row, end row, bytes, offsets) of runs of whole texts.
 
     A run holds about ``most`` bytes, or one text that is longer.
     """
-    texts = batch.column(batch.schema.get_field_index(column))
     wide = pa.types.is_large_string(texts.type) or pa.types.is_large_binary(texts.type)
     _, offset_buffer, data_buffer = texts.buffers()
     if len(texts) == 0:
@@ -132,3 +132,21 @@ def shingle_hashes(words: np.ndarray, bounds: np.ndarray, size: int
         whole = words[bounds[i]:bounds[i + 1]]
         out[run_bounds[i]] = (whole * factors[:len(whole)]).sum(dtype=np.uint64) ^ factors[len(whole)]
     return mix(out), run_bounds
+
+
+def map_texts(docs: DataFrame, text_col: str, compute: Callable[[pa.Array], list], fields: str) -> DataFrame:
+    """Add columns that ``compute`` derives from the texts of a batch.
+
+    The result has the input row as the struct ``row``, so no column of the
+    input can clash with the new ones, and the columns named in ``fields``.
+    ``compute`` takes an Arrow array of texts (null texts are empty) and returns
+    one array for each field.
+    """
+    names = [x.split()[0] for x in fields.split(", ")]
+
+    def run(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch.column(0), *compute(batch.column(1))], ["row", *names])
+
+    packed = docs.select(F.struct("*").alias("row"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
+    return packed.mapInArrow(run, f"row {packed.schema['row'].dataType.simpleString()}, {fields}")

@@ -21,15 +21,16 @@ from tillwise.config import materialize
 from tillwise.llm import flat_text as ft
 from tillwise.llm.components import smallest_linked
 
-#: Bits of a document's bitmap, in words of 64.
-BITMAP_WORDS = 8
+#: Words of 64 bits in a document's two bitmaps: a narrow one for the many
+#: comparisons inside tiles, and a wide one for the pairs that it leaves open.
+NARROW, WIDE = 8, 64
 
 
 def shingle_sets(batches, words: int, frequent: np.ndarray):
     """Per text of a batch stream: (batch, row, shingle set in the common order)."""
     codes, is_word = ft.byte_codes(ft.lower_ascii()), ft.word_table()
     for batch in batches:
-        for lo, _, data, offsets in ft.slices(batch, "text"):
+        for lo, _, data, offsets in ft.slices(batch.column(1)):
             starts, ends, bounds = ft.word_ranges(data, offsets, is_word)
             hashes = ft.range_hashes(ft.prefix_sums(data, codes), starts, ends)
             shingles, runs = ft.shingle_hashes(hashes, bounds, words)
@@ -81,15 +82,16 @@ def frequent_shingles(texts: DataFrame, words: int, share: float) -> np.ndarray:
 
 
 def _summaries(texts: DataFrame, words: int, percent: int, frequent: np.ndarray) -> DataFrame:
-    """Per document: set size, two set hashes, bitmap, and the shingles that make its tiles."""
+    """Per document: set size, two set hashes, two bitmaps, and the shingles that make its tiles."""
     def summarise(batches):
-        rows = {k: [] for k in ("id", "n", "hash_a", "hash_b", "bitmap", "tiles")}
+        rows = {k: [] for k in ("id", "n", "hash_a", "hash_b", "narrow", "wide", "tiles")}
 
         def flush():
             out = pa.RecordBatch.from_arrays(
                 [pa.array(rows["id"], pa.int64()), pa.array(rows["n"], pa.int64()),
                  pa.array(rows["hash_a"], pa.int64()), pa.array(rows["hash_b"], pa.int64()),
-                 pa.array(rows["bitmap"], pa.list_(pa.int64())),
+                 pa.array([x.view(np.int64) for x in rows["narrow"]], pa.list_(pa.int64())),
+                 pa.array([x.tobytes() for x in rows["wide"]], pa.binary()),
                  pa.array(rows["tiles"], pa.list_(pa.int64()))], list(rows))
             for values in rows.values():
                 values.clear()
@@ -98,20 +100,21 @@ def _summaries(texts: DataFrame, words: int, percent: int, frequent: np.ndarray)
         for batch, i, shingles in shingle_sets(batches, words, frequent):
             n = len(shingles)
             spread = ft.mix(shingles)
-            bits = np.zeros(BITMAP_WORDS * 64, dtype=np.uint8)
-            bits[(spread % np.uint64(len(bits))).astype(np.int64)] = 1
+            for name, size in (("narrow", NARROW * 64), ("wide", WIDE * 64)):
+                bits = np.zeros(size, dtype=np.uint8)
+                bits[(spread % np.uint64(size)).astype(np.int64)] = 1
+                rows[name].append(np.packbits(bits))
             rows["id"].append(batch.column(0)[i].as_py())
             rows["n"].append(n)
             rows["hash_a"].append(int(spread.sum(dtype=np.uint64).view(np.int64)))
             rows["hash_b"].append(int(ft.mix(spread + np.uint64(7)).sum(dtype=np.uint64).view(np.int64)))
-            rows["bitmap"].append(np.packbits(bits).view(np.int64))
             rows["tiles"].append(shingles[:n - -(-percent * n // 100) + 1 if n else 0].view(np.int64))
             if len(rows["id"]) == 1000:
                 yield flush()
         yield flush()
 
     return texts.mapInArrow(summarise, "id long, n long, hash_a long, hash_b long, "
-                                       "bitmap array<long>, tiles array<long>")
+                                       "narrow array<long>, wide binary, tiles array<long>")
 
 
 def _sorted_sets(texts: DataFrame, words: int) -> DataFrame:
@@ -130,29 +133,45 @@ def _sorted_sets(texts: DataFrame, words: int) -> DataFrame:
     return texts.mapInArrow(sets, "id long, shingles array<long>")
 
 
-def _may_link(percent: int, a: str = "a", b: str = "b"):
-    """Whether sizes and bitmaps allow a link.
+def _sizes_allow(n_a, n_b, percent: int):
+    """Sets can be similar only when the smaller has enough shingles."""
+    return 100 * F.least(n_a, n_b) >= percent * F.greatest(n_a, n_b)
+
+
+def _bitmaps_allow(n_a, bits_a, n_b, bits_b, percent: int):
+    """Whether two narrow bitmaps leave room for a link.
 
     A bit set in one bitmap only stands for a shingle that the other set lacks,
     so set size less such bits bounds the overlap from above.
     """
-    lacks = [sum((F.bit_count(F.get(F.col(f"{x}.bitmap"), F.lit(k))
-                              .bitwiseAND(F.bitwise_not(F.get(F.col(f"{y}.bitmap"), F.lit(k)))))
-                  for k in range(BITMAP_WORDS)), F.lit(0)) for x, y in ((a, b), (b, a))]
-    n_a, n_b = F.col(f"{a}.n"), F.col(f"{b}.n")
-    most = F.least(n_a - lacks[0], n_b - lacks[1])
-    return ((100 * F.least(n_a, n_b) >= percent * F.greatest(n_a, n_b))
-            & (100 * most >= percent * (n_a + n_b - most)))
+    def room(n, mine, other):
+        lacks = F.lit(0)
+        for k in range(NARROW):
+            lacks += F.bit_count(F.get(mine, F.lit(k)).bitwiseAND(F.bitwise_not(F.get(other, F.lit(k)))))
+        return (100 + percent) * (n - lacks) >= percent * (n_a + n_b)
+
+    return room(n_a, bits_a, bits_b) & room(n_b, bits_b, bits_a)
+
+
+def _open_by_wide_bitmaps(batches, percent: int):
+    """The same bound on the wide bitmaps, for a stream of pair batches."""
+    for batch in batches:
+        n_a, n_b = (batch.column(k).to_numpy() for k in (2, 3))
+        a, b = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint64).reshape(-1, WIDE) for k in (4, 5))
+        most = np.minimum(n_a - np.bitwise_count(a & ~b).sum(axis=1, dtype=np.int64),
+                          n_b - np.bitwise_count(b & ~a).sum(axis=1, dtype=np.int64))
+        yield batch.select([0, 1]).filter(pa.array((100 + percent) * most >= percent * (n_a + n_b)))
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose sorted shingle arrays overlap enough."""
+def _linked(pairs: DataFrame, summaries: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose shingle sets overlap enough."""
     def overlap(batches):
         for batch in batches:
             sides = []
             for name in ("left", "right"):
                 lists = batch.column(batch.schema.get_field_index(name))
-                sides.append((lists.flatten().to_numpy(), np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])))
+                ends = np.cumsum(lists.value_lengths().to_numpy())
+                sides.append((lists.flatten().to_numpy(), np.concatenate([[0], ends])))
             (x, at_x), (y, at_y) = sides
             keep = np.zeros(batch.num_rows, dtype=bool)
             for i in range(batch.num_rows):
@@ -161,8 +180,17 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 keep[i] = 100 * both >= percent * (len(a) + len(b) - both)
             yield batch.select(["a", "b"]).filter(pa.array(keep))
 
-    return (pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
-            .select("a", "b", "left", "right").mapInArrow(overlap, "a long, b long"))
+    wide = summaries.select("id", "n", "wide")
+    open_pairs = materialize(
+        pairs.join(wide.toDF("a", "n_a", "bits_a"), "a").join(wide.toDF("b", "n_b", "bits_b"), "b")
+        .where(_sizes_allow(F.col("n_a"), F.col("n_b"), percent))
+        .select("a", "b", "n_a", "n_b", "bits_a", "bits_b")
+        .mapInArrow(lambda batches: _open_by_wide_bitmaps(batches, percent), "a long, b long"), "pairs")
+    ids = open_pairs.select(F.col("a").alias("id")).union(open_pairs.select("b")).distinct()
+    sets = materialize(_sorted_sets(texts.join(ids, "id", "left_semi"), words), "sets")
+    return materialize(
+        open_pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
+        .select("a", "b", "left", "right").mapInArrow(overlap, "a long, b long"), "links")
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -185,39 +213,36 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
                          .agg(F.min("id").alias("chosen")), "copies")
     firsts = summaries.join(copies.select(F.col("chosen").alias("id")), "id", "left_semi")
 
-    # One shuffle finds the tiles with company and the smallest document of each.
-    tile = "partition by tile"
+    # One shuffle by tile finds, for each document, whether the tile holds another
+    # of similar size, and the smallest document of its own size band.
+    sized = "partition by tile order by n"
+    near = (f"{percent} * n <= 100 * lag(n) over ({sized}) or "
+            f"{percent} * lead(n) over ({sized}) <= 100 * n")
+    band = f"floor(ln(n) / ln(100.0 / {percent}))"
     tiles = materialize(
-        firsts.select("id", F.explode("tiles").alias("tile"))
-        .selectExpr("id", "tile", f"min(id) over ({tile}) as low", f"max(id) over ({tile}) as high")
-        .where("low < high").select("id", "tile", "low"), "tiles")
-    bitmaps = summaries.select("id", F.struct("n", "bitmap").alias("of"))
-
-    def candidates(pairs: DataFrame) -> DataFrame:
-        """Pairs (a, b) that sizes and bitmaps leave open."""
-        return (pairs.join(bitmaps.toDF("a", "of_a"), "a").join(bitmaps.toDF("b", "of_b"), "b")
-                .where(_may_link(percent, "of_a", "of_b")).select("a", "b"))
-
-    sets = materialize(_sorted_sets(texts.join(tiles.select("id").distinct(), "id", "left_semi"), words), "sets")
+        firsts.select("id", "n", F.explode("tiles").alias("tile"))
+        .selectExpr("*", f"{near} as near").where("near")
+        .selectExpr("id", "n", "tile", f"min(id) over (partition by tile, {band}) as low"), "tiles")
 
-    # First each document against the smallest one of its tiles: that joins the
+    # First each document against the smallest one of its band: that joins the
     # bulk of a large group without looking at all its pairs.
-    stars = materialize(_linked(candidates(
-        tiles.where("id > low").select(F.col("low").alias("a"), F.col("id").alias("b")).distinct()),
-        sets, percent), "stars")
+    stars = _linked(tiles.where("id > low").select(F.col("low").alias("a"), F.col("id").alias("b")).distinct(),
+                    summaries, texts, words, percent)
     joined = smallest_linked(stars)
 
     # Then, in tiles that still hold several groups, the pairs across groups.
-    grouped = (tiles.select("id", "tile").join(joined, "id", "left")
-               .select("id", "tile", F.coalesce("component", "id").alias("part")))
-    mixed = (grouped.selectExpr("*", f"min(part) over ({tile}) as low", f"max(part) over ({tile}) as high")
-             .where("low < high").select("id", "tile", "part").join(bitmaps, "id"))
+    mixed = (tiles.join(joined, "id", "left").withColumn("part", F.coalesce("component", "id"))
+             .selectExpr("id", "n", "tile", "part", "min(part) over (partition by tile) as least",
+                         "max(part) over (partition by tile) as most")
+             .where("least < most").select("id", "n", "tile", "part")
+             .join(summaries.select("id", "narrow"), "id"))
     one, two = mixed.alias("one"), mixed.alias("two")
     across = (one.join(two, (F.col("one.tile") == F.col("two.tile")) & (F.col("one.part") < F.col("two.part"))
-                       & _may_link(percent, "one.of", "two.of"))
+                       & _sizes_allow(F.col("one.n"), F.col("two.n"), percent)
+                       & _bitmaps_allow(F.col("one.n"), F.col("one.narrow"), F.col("two.n"),
+                                        F.col("two.narrow"), percent))
               .select(F.col("one.id").alias("a"), F.col("two.id").alias("b")).distinct())
-    links = stars.union(_linked(across, sets, percent))
-    groups = smallest_linked(links)
+    groups = smallest_linked(stars.union(_linked(across, summaries, texts, words, percent)))
 
     of_copies = (copies.join(groups, F.col("chosen") == groups["id"], "left")
                  .select("n", "hash_a", "hash_b", F.coalesce("component", "chosen").alias("component")))
