@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from tillwise.config import materialize
+from tillwise.llm.columns import let
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -39,11 +40,6 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], share: float, mos
             .select("source", "source_size", F.least("cap", F.coalesce("chosen", "full") * F.col("weight")).alias("target")))
 
 
-def _let(value: Column, use) -> Column:
-    """``use(value)`` with the value computed once."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
-
-
 def _hypergeometric(total: Column, marked: Column, taken: Column, chance: Column) -> Column:
     """How many of ``taken`` draws from ``total`` are among ``marked``, by inverse CDF."""
     low = F.greatest(F.lit(0).cast("long"), taken - (total - marked))
@@ -63,9 +59,9 @@ def _hypergeometric(total: Column, marked: Column, taken: Column, chance: Column
                 (s["at"] + x).alias("at"), (s["sum"] + F.exp(s["at"] + x - top)).alias("sum"),
                 F.when(s["sum"] <= goal, s["k"] + 1).otherwise(s["k"]).alias("k")))
 
-        return _let(top, lambda top: _let(mass(top, zero)["sum"] * chance, lambda goal: mass(top, goal)["k"]))
+        return let(top, lambda top: let(mass(top, zero)["sum"] * chance, lambda goal: mass(top, goal)["k"]))
 
-    return _let(F.transform(F.sequence(low, F.least(marked, taken)), log_ratio), choose)
+    return let(F.transform(F.sequence(low, F.least(marked, taken)), log_ratio), choose)
 
 
 def split_quotas(quotas: DataFrame, shards: int, seed: int = 0) -> DataFrame:
@@ -83,13 +79,13 @@ def split_quotas(quotas: DataFrame, shards: int, seed: int = 0) -> DataFrame:
 
         def draw(state, count):
             chance = (F.pmod(F.xxhash64(F.lit(seed), F.lit(level), "first", F.size(state["out"])), F.lit(1 << 52)) / float(1 << 52))
-            return _let(_hypergeometric(state["pool"], count, state["left"], chance), lambda some: F.struct(
+            return let(_hypergeometric(state["pool"], count, state["left"], chance), lambda some: F.struct(
                 (state["pool"] - count).alias("pool"), (state["left"] - some).alias("left"),
                 F.concat(state["out"], F.array(some)).alias("out")))
 
         taken = F.floor(total * half / F.col("width")).cast("long")
         left = F.aggregate("counts", F.struct(total.alias("pool"), taken.alias("left"), empty.alias("out")), draw, lambda s: s["out"])
-        children = _let(left, lambda left: F.array(
+        children = let(left, lambda left: F.array(
             F.struct(F.col("first"), half.alias("width"), left.alias("counts")),
             F.struct((F.col("first") + half).alias("first"), (F.col("width") - half).alias("width"),
                      F.zip_with("counts", left, lambda a, b: a - b).alias("counts"))))

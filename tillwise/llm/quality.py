@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from tillwise.llm.columns import let
+
 #: A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
@@ -20,12 +22,18 @@ BOILERPLATE = (r"all rights reserved|licensed under|terms of (use|service)|priva
                r"use cookies|enable javascript|subscribe to our newsletter|click here to")
 
 
-def _pairs_of_equal_neighbours(hashes: Column) -> Column:
-    """Sorted start positions of the windows that stand twice or more."""
-    ordered = F.array_sort(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-    marked = F.transform(ordered, lambda x, k: F.when(
-        (F.get(ordered, k - 1)["h"] == x["h"]) | (F.get(ordered, k + 1)["h"] == x["h"]), x["i"]))
-    return F.array_sort(F.filter(marked, lambda i: i.isNotNull()))
+def _words_in_repeats(runs: Column, window: int) -> Column:
+    """Words that the runs of ``window`` words cover which stand twice or more."""
+    def starts(ordered):  # equal hashes are neighbours
+        return F.array_sort(F.filter(F.transform(ordered, lambda x, k: F.when(
+            (F.get(ordered, k - 1)["h"] == x["h"]) | (F.get(ordered, k + 1)["h"] == x["h"]), x["i"])), lambda i: i.isNotNull()))
+
+    def covered(at):  # each start adds the words up to the next one
+        return F.aggregate(F.transform(at, lambda i, k: F.least(F.lit(window), F.coalesce(F.get(at, k + 1) - i, F.lit(window)))),
+                           F.lit(0).cast("long"), lambda total, x: total + x)
+
+    ordered = F.sort_array(F.transform(runs, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+    return let(let(ordered, starts), covered)
 
 
 def measure(docs: DataFrame, text_col: str = "text", window: int = 5) -> DataFrame:
@@ -45,15 +53,12 @@ def measure(docs: DataFrame, text_col: str = "text", window: int = 5) -> DataFra
                          F.length(F.regexp_replace("text", r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
                          (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
                          F.transform("words", lambda w: F.xxhash64(w)).alias("codes"))
-    runs = F.when(F.size("codes") >= window, F.transform(
-        F.sequence(F.lit(0), F.size("codes") - window),
-        lambda i: F.xxhash64(*[F.get("codes", i + k) for k in range(window)])))
-    repeated = hashed.withColumn("runs", runs).withColumn(
-        "at", F.when(F.size(F.array_distinct("runs")) < F.size("runs"), _pairs_of_equal_neighbours(F.col("runs"))))
-    covered = F.aggregate(F.transform("at", lambda i, k: F.least(F.lit(window), F.coalesce(F.get("at", k + 1) - i, F.lit(window)))),
-                          F.lit(0).cast("long"), lambda total, x: total + x)
-    return repeated.select("row", "text", "n_words", "word_chars", "n_symbols", "n_dup_lines",
-                           F.coalesce(covered, F.lit(0).cast("long")).alias("n_repeat_words"))
+    runs = let(F.col("codes"), lambda codes: F.transform(
+        F.sequence(F.lit(0), F.size(codes) - window), lambda i: F.xxhash64(*[F.get(codes, i + k) for k in range(window)])))
+    repeats = let(runs, lambda runs: F.when(
+        F.size(F.array_distinct(runs)) < F.size(runs), _words_in_repeats(runs, window)).otherwise(F.lit(0).cast("long")))
+    return hashed.select("row", "text", "n_words", "word_chars", "n_symbols", "n_dup_lines",
+                         F.when(F.size("codes") > window, repeats).otherwise(F.lit(0).cast("long")).alias("n_repeat_words"))
 
 
 def line_passes(line: Column) -> Column:
