@@ -68,33 +68,43 @@ def _anchor_rows(batches, length: int):
         for lo, _, data, offsets in ft.slices(batch.column(1)):
             at, keys = _anchors(data, offsets, length)
             text = np.searchsorted(offsets, at, side="right") - 1
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys.view(np.int64)), pa.array(ids[lo + text]), pa.array(at - offsets[text])],
-                ["anchor", "id", "at"])
+            # one row for each anchor of a text, with all its places
+            order = np.lexsort((at, keys, text))
+            at, keys, text = at[order], keys[order], text[order]
+            new = np.flatnonzero(np.concatenate([[True], (keys[1:] != keys[:-1]) | (text[1:] != text[:-1])])) if len(at) else at
+            places = pa.ListArray.from_arrays(pa.array(np.append(new, len(at)), pa.int32()), pa.array(at - offsets[text]))
+            yield pa.RecordBatch.from_arrays([pa.array(keys[new].view(np.int64)), pa.array(ids[lo + text[new]]), places],
+                                             ["anchor", "id", "at"])
 
 
 def _pieces(batches, length: int):
-    """The text around each wanted anchor, as far as a window with it can reach."""
+    """The text around each wanted anchor, as far as a window with it can reach.
+
+    Equal pieces of a document, as in text that repeats a phrase, are one row.
+    """
     reach = length - min(ANCHOR, length)
     for batch in batches:
-        rows = {k: [] for k in ("anchor", "piece", "id", "start", "before", "bytes")}
-        for i, (key, data, anchors) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist(),
-                                                     batch.column(2).to_pylist())):
-            for found in anchors:
-                start = max(found["at"] - reach, 0)
-                piece = data[start:found["at"] + length]
-                digest = hashlib.blake2b(piece, digest_size=8, key=(found["at"] - start).to_bytes(8, "little"))
-                for name, value in zip(rows, (found["anchor"], int.from_bytes(digest.digest(), "little", signed=True),
-                                              key, start, found["at"] - start, piece)):
-                    rows[name].append(value)
-                if len(rows["id"]) == 5000:
-                    yield pa.RecordBatch.from_pydict(rows, schema=_PIECES)
-                    rows = {k: [] for k in rows}
+        rows, size = {name: [] for name in _PIECES.names}, 0
+        for i in range(batch.num_rows):
+            key, data = batch.column(0)[i].as_py(), batch.column(1)[i].as_py().encode()
+            for found in batch.column(2)[i].as_py():
+                starts: dict[tuple[int, bytes], list[int]] = {}
+                for at in found["at"]:
+                    start = max(at - reach, 0)
+                    starts.setdefault((at - start, data[start:at + length]), []).append(start)
+                for (before, piece), own in starts.items():
+                    digest = hashlib.blake2b(piece, digest_size=8, key=before.to_bytes(8, "little")).digest()
+                    for name, value in zip(rows, (found["anchor"], int.from_bytes(digest, "little", signed=True), key, own, piece)):
+                        rows[name].append(value)
+                    size += len(piece)
+            if size > SHARD_BYTES:
+                yield pa.RecordBatch.from_pydict(rows, schema=_PIECES)
+                rows, size = {name: [] for name in rows}, 0
         yield pa.RecordBatch.from_pydict(rows, schema=_PIECES)
 
 
-_PIECES = pa.schema([("anchor", pa.int64()), ("piece", pa.int64()), ("id", pa.int64()), ("start", pa.int64()),
-                     ("before", pa.int64()), ("bytes", pa.binary())])
+_PIECES = pa.schema([("anchor", pa.int64()), ("piece", pa.int64()), ("id", pa.int64()), ("starts", pa.list_(pa.int64())),
+                     ("bytes", pa.binary())])
 
 
 def _repeats_in_shard(shard: pa.Table, length: int) -> pa.RecordBatch:
@@ -172,20 +182,20 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")).where(
         F.octet_length("text") >= length)
-    shared = (texts.mapInArrow(lambda batches: _anchor_rows(batches, length), "anchor long, id long, at long")
-              .selectExpr("*", "count(*) over (partition by anchor) as n").where("n > 1"))
+    shared = (texts.mapInArrow(lambda batches: _anchor_rows(batches, length), "anchor long, id long, at array<long>")
+              .selectExpr("*", "sum(size(at)) over (partition by anchor) as n").where("n > 1"))
     wanted = shared.groupBy("id").agg(F.collect_list(F.struct("anchor", "at")).alias("anchors"))
     pieces = materialize(texts.join(wanted, "id").select("id", "text", "anchors")
                          .mapInArrow(lambda batches: _pieces(batches, length),
-                                     "anchor long, piece long, id long, start long, before long, bytes binary"), "pieces")
-    place = F.struct("id", "start")
-    distinct = pieces.groupBy("anchor", "piece").agg(F.min(place).alias("first"), F.max(place).alias("last"),
+                                     "anchor long, piece long, id long, starts array<long>, bytes binary"), "pieces")
+    first, last = (F.struct("id", pick("starts").alias("start")) for pick in (F.array_min, F.array_max))
+    distinct = pieces.groupBy("anchor", "piece").agg(F.min(first).alias("first"), F.max(last).alias("last"),
                                                      F.first("bytes").alias("bytes"))
     found = (distinct.repartition("anchor").sortWithinPartitions("anchor")
              .mapInArrow(lambda batches: _shards(batches, length, shard_bytes), "anchor long, piece long, spans array<long>")
              .where(F.size("spans") > 0))
-    return (pieces.select("anchor", "piece", "id", "start").join(found, ["anchor", "piece"])
-            .select("id", F.transform("spans", lambda x: x + F.col("start")).alias("spans"))
+    return (pieces.select("anchor", "piece", "id", "starts").join(found, ["anchor", "piece"])
+            .select("id", F.flatten(F.transform("starts", lambda start: F.transform("spans", lambda x: x + start))).alias("spans"))
             .groupBy("id").agg(F.flatten(F.collect_list("spans")).alias("spans")))
 
 
