@@ -10,10 +10,13 @@ import tempfile
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tillwise.functions import parse_sale_time
+from tillwise.functions.csv_record import plain_integer, record_is_well_formed
 from tillwise.operators import cleaning
 from tillwise.operators.features import customer_features
+from tillwise.plans.stream_jobs import stream_monthly_sales
 from tillwise.sources.csv_drops import parse_files
 from tillwise.sources.landed import MissingColumnError, require_columns
 
@@ -276,3 +279,26 @@ def test_upsert_steps_through_days(spark, data_root):
     want = sorted(customers.customer_features(spark, folder).collect())
     assert [(r["customer_id"], r["frequency"], r["high_spender"]) for r in final] == \
         [(r["customer_id"], r["frequency"], r["high_spender"]) for r in want]
+
+
+def test_text_before_a_line_break_is_not_valid(spark):
+    row = spark.createDataFrame([("12/1/2010 8:26\n", "5\n", 'a,"b"\n')], "day string, number string, record string").select(
+        parse_sale_time("day").alias("day"), plain_integer(F.col("number")).alias("number"),
+        record_is_well_formed(F.col("record")).alias("good")).first()
+    assert row.day is None and row.number is None and not row.good
+
+
+def test_feed_stored_as_a_folder_of_part_files_gives_the_same_rows(spark, data_root, tmp_path):
+    folder = os.path.join(data_root, "sf0.001")
+    feed = spark.read.parquet(os.path.join(folder, "line_feed.parquet"))
+    feed.repartition(3).write.parquet(str(tmp_path / "line_feed.parquet"))
+    one, parts = (sorted(stream_monthly_sales(spark, f).collect()) for f in (folder, str(tmp_path)))
+    assert one and one == parts
+
+
+def test_header_with_an_empty_name_and_a_missing_column_is_rejected(spark):
+    content = b"InvoiceNo,,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country\r\n1,2,3,4,5,6,7,8\r\n"
+    drops = spark.createDataFrame([("a.csv", bytearray(content))], "path string, content binary")
+    typed, _, report = parse_files(drops)
+    assert typed.count() == 0
+    assert report.select("status", "missing").first() == ("missing_column", "StockCode")

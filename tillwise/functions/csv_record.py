@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 # Possessive quantifiers keep the Java regex engine from recursing per
 # character on long quoted fields.
 _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
-RECORD_PATTERN = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*+$"
+RECORD_PATTERN = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 # Matched against the record with a comma put in front, so every match
 # starts with a comma and none is empty (an empty match would make the
 # regex engine skip the next character).
 _FIELD_PATTERN = rf",({_FIELD})"
 
-INTEGER_PATTERN = r"^-?[0-9]+$"
-DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
+DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 def record_is_well_formed(record: Column) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Month, day and hour of one or two digits, a four-digit year and two-digit
 # minutes, separated by '/', one space and ':', with nothing around them.
-SALE_TIME_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}$"
+SALE_TIME_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}\z"
 
 
 def parse_sale_time(text: Column | str) -> Column:

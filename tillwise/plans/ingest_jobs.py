@@ -41,11 +41,9 @@ def ingest_csv_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     quarantined lines and its file verdicts together as one batch.
     """
     root = stable_root(spark, "ingest_csv_drops", data_dir)
-    lines_log = BatchLog(spark, f"{root}/lines")
-    files_log = BatchLog(spark, f"{root}/files")
-    quarantine_log = BatchLog(spark, f"{root}/quarantine")
+    log = BatchLog(spark, f"{root}/drops")
     drops = _drops(spark, data_dir)
-    seen = files_log.read(CSV_FILES).select("path")
+    seen = log.read_part("files", CSV_FILES).select("path")
     fresh = drops.join(seen, "path", "left_anti")
     if not fresh.isEmpty():
         # The batch is named by its newest file and a digest of its paths, so
@@ -54,10 +52,8 @@ def ingest_csv_drops(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.sum(F.xxhash64("path").cast("decimal(38,0)")).alias("h")).first()
         batch = f"{row['t']:%Y%m%dT%H%M%S}-{row['n']:08d}-{int(row['h']) % (1 << 64):016x}"
         typed, quarantine, report = parse_files(fresh)
-        lines_log.append(typed, batch)
-        quarantine_log.append(quarantine, batch)
-        files_log.append(report, batch)
-    return lines_log.read(CSV_LINES).select(*LINE_COLUMNS)
+        log.append_parts({"lines": typed, "quarantine": quarantine, "files": report}, batch)
+    return log.read_part("lines", CSV_LINES).select(*LINE_COLUMNS)
 
 
 def feed_quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +92,7 @@ def upsert_customer_features(spark: SparkSession, data_dir: str,
     first day any copy of it was loaded, and an invoice on the first day
     any of its clean lines was. The store keeps the lines and (customer,
     invoice) pairs already counted, so a run reads only the rows loaded
-    after the last merged day and anti-joins them with the store: re-sent
+    since the last merged day and anti-joins them with the store: re-sent
     files and repeats change nothing. All days not yet merged are merged
     in one pass, which gives the same table as merging them one by one.
     The new totals, the newly counted lines and the new pairs are
@@ -109,11 +105,12 @@ def upsert_customer_features(spark: SparkSession, data_dir: str,
     root = stable_root(spark, "upsert_customer_features", data_dir)
     store = BatchLog(spark, f"{root}/store")
     done = sorted(store.committed())
-    last_day = done[-1] if done else None
+    last = done[-1] if done else None
     tx = landed_lines(spark, data_dir)
     dated = tx.select(*SOURCE_COLUMNS, F.to_date("loaded_at").alias("day"))
-    if last_day is not None:
-        dated = dated.where(F.col("day") > F.lit(last_day).cast("date"))
+    if last is not None:
+        # The last merged day is read again: files may have been loaded later that day.
+        dated = dated.where(F.col("day") >= F.lit(last[:10]).cast("date"))
     if through_day is not None:
         dated = dated.where(F.col("day") <= F.lit(through_day).cast("date"))
     lines = parse_invoice_date(keep_positive_lines(drop_missing_customer(dated)))
@@ -135,7 +132,7 @@ def upsert_customer_features(spark: SparkSession, data_dir: str,
                       F.sum("quantity").alias("qty"))
                  .join(new_pairs.groupBy("customer_id").agg(F.count("*").alias("frequency")),
                        "customer_id", "full"))
-        old = store.read_part("features", FEATURES, [last_day]) if last_day else \
+        old = store.read_part("features", FEATURES, [last]) if last else \
             spark.createDataFrame([], FEATURES)
         merged = old.alias("o").join(delta.alias("d"), "customer_id", "full").select(
             "customer_id",
@@ -143,14 +140,15 @@ def upsert_customer_features(spark: SparkSession, data_dir: str,
               for c in ("spend", "n_lines", "qty", "frequency")])
         merged = merged.select("customer_id", F.col("spend").cast("decimal(38,2)"),
                                *[F.col(c).cast("bigint") for c in ("n_lines", "qty", "frequency")])
+        batch = f"{newest_day.isoformat()}-{len(done):06d}"
         store.append_parts({"features": merged, "lines": fresh.select(*SOURCE_COLUMNS, "day"),
-                            "invoices": new_pairs}, newest_day.isoformat())
-        last_day = newest_day.isoformat()
-    if last_day is None:
+                            "invoices": new_pairs}, batch)
+        last = batch
+    if last is None:
         return spark.createDataFrame(
             [], "customer_id bigint, total_spend double, frequency bigint, avg_quantity double, "
                 "high_spender int")
-    current = store.read_part("features", FEATURES, [last_day])
+    current = store.read_part("features", FEATURES, [last])
     totals = current.select("customer_id", F.col("spend").cast("double").alias("total_spend"),
                             "frequency", (F.col("qty") / F.col("n_lines")).alias("avg_quantity"))
     return label_high_spender(totals).select(

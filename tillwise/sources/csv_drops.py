@@ -35,7 +35,7 @@ def file_headers(drops: DataFrame, lines: DataFrame) -> DataFrame:
     files = drops.select("path").join(first, "path", "left")
     names = split_record(F.col("h.line"))
     required = F.array(*[F.lit(n) for n in CSV_HEADER_NAMES])
-    missing = F.filter(required, lambda x: ~F.array_contains(F.col("names"), x))
+    missing = F.array_except(required, F.col("names"))
     files = files.select("path", F.col("h.line_no").alias("header_no"),
                          F.when(F.col("h.line").isNotNull(), names).alias("names"))
     files = files.withColumn("missing_names", F.when(F.col("names").isNotNull(), missing))

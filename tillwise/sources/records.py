@@ -10,8 +10,8 @@ from tillwise.functions.csv_record import plain_decimal, plain_integer
 
 # Customer ids in export files may carry a trailing ".0"; the feed writes
 # plain integers.
-EXPORT_CUSTOMER = r"^[0-9]+(\.0)?$"
-PLAIN_INTEGER = r"^-?[0-9]+$"
+EXPORT_CUSTOMER = r"^[0-9]+(\.0)?\z"
+PLAIN_INTEGER = r"^-?[0-9]+\z"
 
 
 def typed_line(field, customer_pattern: str = EXPORT_CUSTOMER) -> list[Column]:

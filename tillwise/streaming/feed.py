@@ -37,10 +37,11 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 def feed_stream(spark: SparkSession, folder: str, pattern: str = "line_feed*.parquet",
                 files_per_trigger: int | None = None) -> DataFrame:
     use_rocksdb_state(spark)
-    reader = spark.readStream.schema(FEED_SCHEMA).option("pathGlobFilter", pattern)
+    reader = spark.readStream.schema(FEED_SCHEMA)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
+    # The pattern is part of the path: it names files or folders of part files.
+    return reader.parquet(f"{folder.rstrip('/')}/{pattern}")
 
 
 def _first_copy_keeper():

@@ -20,7 +20,7 @@ from pyspark.sql.utils import AnalysisException
 from tillwise.config import shared_dir
 
 # Bump when the layout of stored tables changes, so old state is not reused.
-LAYOUT = "v5"
+LAYOUT = "v6"
 
 
 def stable_root(spark: SparkSession, job: str, source: str) -> str:
