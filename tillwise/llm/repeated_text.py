@@ -27,7 +27,7 @@ from tillwise.llm.suffix_array import common_prefixes, suffix_array
 #: Bytes of an anchor. Longer ones make fewer useless candidates but more pieces.
 ANCHOR = 100
 #: Bytes of pieces that one suffix array covers.
-SHARD_BYTES = 3 << 20
+SHARD_BYTES = 1 << 20
 #: Ends each piece in a shard; never part of UTF-8 text.
 END = b"\xff"
 
