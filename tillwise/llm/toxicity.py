@@ -131,10 +131,13 @@ def _near_misses(words: Counter, telling: list[str], most: int) -> list[str]:
     Without them in both dictionaries, an ordinary word that shares an ending
     with a toxic one would count as toxic.
     """
-    runs = {w[i:i + n] for w in telling for n in (4, 5, 6, 8) for i in range(len(w) - n + 1)}
+    def parts(word: str) -> set[str]:
+        return {word[i:i + n] for n in (4, 5, 6, 8) for i in range(len(word) - n + 1)}
+
+    runs = {run for w in telling for run in parts(w)}
     chosen = []
     for word, _ in words.most_common():
-        found = {r for r in runs if r in word} if len(word) >= 4 else set()
+        found = parts(word) & runs
         if found:
             chosen.append(word)
             runs -= found
