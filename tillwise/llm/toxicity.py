@@ -2,12 +2,13 @@
 
 Two zstandard dictionaries are trained, one on toxic and one on ordinary text.
 A window of text that compresses better with the toxic one speaks for toxicity.
-A logistic curve, calibrated on labelled documents that trained neither
-dictionary, turns a document's strongest windows into a score from 0 to 1.
+A logistic curve, calibrated on labelled documents under dictionaries that they
+did not train, turns a document's strongest windows into a score from 0 to 1.
 """
 
 from __future__ import annotations
 
+import math
 import re
 import zlib
 from collections import Counter
@@ -24,20 +25,12 @@ from tillwise.llm import flat_text as ft
 WINDOW, STEP = 8, 8
 #: Windows of a document that enter its score.
 STRONGEST = 6
-SETTINGS = dict(strategy=zstandard.STRATEGY_LAZY2, window_log=17, hash_log=17, chain_log=17, search_log=6,
+SETTINGS = dict(strategy=zstandard.STRATEGY_LAZY2, window_log=17, hash_log=17, chain_log=17, search_log=6, min_match=6,
                 write_content_size=False, write_dict_id=False)
-#: How much larger a word's share of toxic texts must be than of ordinary ones.
-TELLING = 20
 #: Bytes of usual wording in both dictionaries.
 COMMON = 2000
-MIN_MATCH = 6
 #: Stands before every window; see ``_lengths``.
 OPENING = b"0123456789" * 2 + b"#$%&()*+,-./:;<=>?@[" + b"0987654321"
-#: How much larger a word's share of toxic texts must be than of ordinary ones.
-TELLING = 20
-#: Bytes of usual wording in both dictionaries.
-COMMON = 2000
-MIN_MATCH = 6
 #: Times that each byte is written. A match must then save more to pay off, so whole words stand out from parts.
 WIDE = 2
 
@@ -56,6 +49,31 @@ class Model:
         return 1 / (1 + np.exp(-np.clip(self.weights[0] + x @ self.weights[1:], -40, 40)))
 
 
+def _letters(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Lower-case letters with blanks between words, and the same bytes coded with what is before them.
+
+    The code of a letter depends on its word up to there. So the dictionaries
+    match words from their beginning, not an ending or a middle that looks alike.
+    """
+    table = ft.lower_ascii()
+    table[[b for b in range(128) if not chr(b).isalpha()]] = 32
+    plain, at = table[data], np.arange(len(data))
+    begins = np.where(plain == 32, at, 0)
+    edges = offsets[:-1][offsets[:-1] < len(data)]
+    begins[edges] = edges
+    sums = ft.prefix_sums(plain, np.where(np.arange(256) == 32, np.uint64(0), ft.byte_codes(np.arange(256))))
+    # a word that begins a text has no blank before it, so its hash is that of the letters alone
+    first = np.maximum.accumulate(begins)
+    first += plain[first] == 32 if len(data) else 0
+    code = ft.range_hashes(sums, np.minimum(first, at), at + 1)
+    return plain, np.where(plain == 32, 32, 33 + code % np.uint64(223)).astype(np.uint8)
+
+
+def _coded(text: str) -> bytes:
+    data = np.frombuffer(text.encode(), np.uint8)
+    return _letters(data, np.array([0, len(data)]))[1].tobytes()
+
+
 def _windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Byte start and end of every window, and the windows before each text."""
     starts, ends, bounds = ft.word_ranges(data, offsets, ft.word_table())
@@ -69,27 +87,24 @@ def _windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     return np.maximum(starts[first] - 1, 0), np.minimum(ends[last] + 1, len(data)), window_bounds
 
 
+def _wide(text: bytes) -> bytes:
+    return np.repeat(np.frombuffer(text, np.uint8), WIDE).tobytes()
+
+
 def _lengths(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, dictionary: bytes) -> np.ndarray:
     """Compressed length of each window under a dictionary."""
     if not len(starts):
         return np.zeros(0, np.int64)
-    wide = np.repeat(np.frombuffer(dictionary, np.uint8), WIDE).tobytes()
-    known = zstandard.ZstdCompressionDict(wide, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    settings = zstandard.ZstdCompressionParameters(**SETTINGS, min_match=MIN_MATCH)
-    compressor = zstandard.ZstdCompressor(compression_params=settings, dict_data=known)
+    known = zstandard.ZstdCompressionDict(_wide(dictionary) + OPENING, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    compressor = zstandard.ZstdCompressor(compression_params=zstandard.ZstdCompressionParameters(**SETTINGS), dict_data=known)
     # Each window follows an opening that both dictionaries hold. Without it,
     # zstandard stores short windows as they are and a single match saves nothing.
-    sizes = ends - starts + len(OPENING)
+    opening = np.frombuffer(OPENING, np.uint8)
+    sizes = (ends - starts) * WIDE + len(opening)
     begins = np.cumsum(sizes) - sizes
-    within = np.arange(sizes.sum()) - np.repeat(begins, sizes)
-    source = np.repeat(starts - len(OPENING), sizes) + within
-    packed = np.where(within < len(OPENING), np.frombuffer(OPENING, np.uint8)[np.minimum(within, len(OPENING) - 1)],
-                      data[np.maximum(source, 0)])
+    within = np.arange(sizes.sum()) - np.repeat(begins + len(opening), sizes)
+    packed = np.where(within < 0, opening[np.minimum(within, -1)], data[np.maximum(np.repeat(starts, sizes) + within // WIDE, 0)])
     segments = np.stack([begins, sizes], axis=1).astype("<u8").tobytes()
-    known = zstandard.ZstdCompressionDict(dictionary + OPENING, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    settings = zstandard.ZstdCompressionParameters(**SETTINGS, min_match=MIN_MATCH)
-    compressor = zstandard.ZstdCompressor(compression_params=settings, dict_data=known)
-    data, starts, ends = np.repeat(data, WIDE), starts * WIDE, ends * WIDE
     done = compressor.multi_compress_to_buffer(zstandard.BufferWithSegments(packed.tobytes(), segments), threads=0)
     return np.fromiter(map(len, done), np.int64, len(done))
 
@@ -101,11 +116,10 @@ def _advantage(data, starts, ends, toxic: bytes, ordinary: bytes) -> np.ndarray:
 
 def features(texts: pa.Array, toxic: bytes, ordinary: bytes) -> np.ndarray:
     """Per text: its strongest windows, the mean over all, and the log of their number."""
-    plain, rows = ft.lower_ascii(), []
-    plain[[b for b in range(128) if not chr(b).isalpha()]] = 32
+    rows = []
     for _, _, data, offsets in ft.slices(texts):
-        data = plain[data]
-        starts, ends, bounds = _windows(data, offsets)
+        plain, data = _letters(data, offsets)
+        starts, ends, bounds = _windows(plain, offsets)
         saved = _advantage(data, starts, ends, toxic, ordinary)
         block = np.zeros((len(offsets) - 1, STRONGEST + 2))
         for i in range(len(block)):
@@ -125,55 +139,89 @@ def _usual_wording(samples: list[bytes]) -> bytes:
         return b" ".join(samples)[-COMMON:]
 
 
-def _near_misses(words: Counter, telling: list[str], most: int) -> list[str]:
-    """Ordinary words that hold the same letter runs as toxic ones.
+def _beginnings(words: Counter) -> Counter:
+    """How often each word beginning stands in a text."""
+    found = Counter()
+    for word, n in words.items():
+        for end in range(3, min(len(word), 20) + 1):
+            found[word[:end]] += n
+    return found
+
+
+def _telling_stems(ordinary: list[Counter], toxic: list[Counter]) -> list[str]:
+    """Word beginnings that toxic texts use, or repeat, surely three times as often or more.
 
-    Without them in both dictionaries, an ordinary word that shares an ending
-    with a toxic one would count as toxic.
+    A beginning grows while a longer one stands in nearly the same toxic texts,
+    so ``idio`` gives way to ``idiot``.
     """
-    def parts(word: str) -> set[str]:
-        return {word[i:i + n] for n in (4, 5, 6, 8) for i in range(len(word) - n + 1)}
+    seen = {}
+    for side, texts in (("ordinary", ordinary), ("toxic", toxic)):
+        seen[side, 1], seen[side, 2] = Counter(), Counter()
+        for words in texts:
+            found = _beginnings(words)
+            seen[side, 1].update(found.keys())
+            seen[side, 2].update(stem for stem, n in found.items() if n > 1)
 
-    runs = {run for w in telling for run in parts(w)}
+    def surely_more(stem: str, times: int) -> bool:
+        one, other = seen["toxic", times][stem] + 0.5, seen["ordinary", times][stem] + 0.5
+        ratio = one * (len(ordinary) + 1) / (other * (len(toxic) + 1))
+        return math.log(ratio) - 2.5 * math.sqrt(1 / one + 1 / other) > math.log(3)
+
+    users = seen["toxic", 1]
+    telling = {stem for times in (1, 2) for stem in seen["toxic", times] if surely_more(stem, times)}
+    outgrown = {stem[:-1] for stem in telling if users[stem] > 0.8 * users[stem[:-1]]}
+    return sorted(telling - outgrown, key=lambda stem: (users[stem], stem))
+
+
+def _near_misses(words: Counter, stems: list[str]) -> list[str]:
+    """The most usual ordinary word for each beginning that it shares with a toxic stem.
+
+    With them in both dictionaries, only the whole stem counts as toxic.
+    """
+    wanted = {stem[:end] for stem in stems for end in range(1, len(stem))}
     chosen = []
-    for word, _ in words.most_common():
-        found = parts(word) & runs
-        if found:
+    for word, _ in sorted(words.items(), key=lambda item: (-item[1], item[0])):
+        found = wanted & {word[:end] for end in range(1, min(len(word), 20) + 1)}
+        if found and not word.startswith(tuple(stems)):
             chosen.append(word)
-            runs -= found
-        if not runs or len(chosen) == most:
-            break
+            wanted -= found
     return chosen
 
 
-def train(texts: list[str], toxic: list[int], size: int = 8 << 10) -> Model:
-    """Train on labelled texts: half for the dictionaries, half for the curve.
+def _dictionaries(texts: list[str], words: list[Counter], toxic: np.ndarray, size: int) -> tuple[bytes, bytes]:
+    """The toxic and the ordinary dictionary.
 
     Most words of a toxic text are ordinary. So the toxic dictionary is the
-    ordinary one and the words that toxic texts use far more often: the two
-    differ on toxic wording alone.
+    ordinary one and the word stems that toxic texts use far more often: the
+    two differ on toxic wording alone.
+    """
+    ordinary_words = [w for w, y in zip(words, toxic) if not y]
+    stems = _telling_stems(ordinary_words, [w for w, y in zip(words, toxic) if y])
+    usual = _near_misses(Counter(w for found in ordinary_words for w in found), stems)
+    ordinary = _coded(" ".join(["", *usual, ""])) + _usual_wording([_coded(t) for t, y in zip(texts, toxic) if not y])
+    # In front, as matches are priced by their distance from the end: usual wording then costs the same in both.
+    return _coded(" ".join(["", *stems, ""]))[-size:] + ordinary, ordinary
+
+
+def train(texts: list[str], toxic: list[int], size: int = 8 << 10) -> Model:
+    """Train on labelled texts.
+
+    The curve is fitted on two halves, each scored with dictionaries of the
+    other half, so that no text is judged by its own words. The model's
+    dictionaries come from all texts.
     """
     label = np.asarray(toxic, dtype=bool)
     if not 0 < label.sum() < len(label):
         odds = np.log((label.sum() + 0.5) / (len(label) - label.sum() + 0.5))
         return Model(b" ", b" ", np.zeros(STRONGEST + 2), np.array([odds] + [0.0] * (STRONGEST + 2)))
-    half = np.array([zlib.crc32(t.encode()) % 3 > 0 for t in texts])
-    counts = [Counter(), Counter()]
-    for t, h, y in zip(texts, half, label):
-        if h:
-            counts[int(y)].update(set(re.findall(r"[^\W\d_]+", t.lower())))
-    ordinary_texts, toxic_texts = (max(int((label[half] == y).sum()), 1) for y in (False, True))
-    telling = sorted((w for w, n in counts[1].items()
-                      if (n + 0.5) * ordinary_texts > TELLING * (counts[0][w] + 2) * toxic_texts),
-                     key=lambda w: (counts[1][w], w))
-    samples = [t.lower().encode() for t, h, y in zip(texts, half, label) if h and not y]
-    ordinary = _usual_wording(samples) + " ".join(["", *_near_misses(counts[0], telling, 500), ""]).encode()
-    toxic_dictionary = ordinary + " ".join(["", *telling, ""]).encode()[-size:]
-    x = features(pa.array([t for t, h in zip(texts, half) if not h], pa.large_string()), toxic_dictionary, ordinary)
-    if not len(x):
-        x, half = np.zeros((len(label), STRONGEST + 2)), np.zeros(len(label), bool)
-    centre, weights = _logistic(x, label[~half].astype(float))
-    return Model(toxic_dictionary, ordinary, centre, weights)
+    words = [Counter(re.findall(r"[^\W\d_]+", t.lower())) for t in texts]
+    half = np.array([zlib.crc32(t.encode()) % 2 for t in texts])
+    x = np.zeros((len(texts), STRONGEST + 2))
+    for k in (0, 1):
+        learn, judge = np.flatnonzero(half != k), np.flatnonzero(half == k)
+        pair = _dictionaries([texts[i] for i in learn], [words[i] for i in learn], label[learn], size)
+        x[judge] = features(pa.array([texts[i] for i in judge], pa.large_string()), *pair)
+    return Model(*_dictionaries(texts, words, label, size), *_logistic(x, label.astype(float)))
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2) -> tuple[np.ndarray, np.ndarray]:
@@ -189,17 +237,14 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2) -> tuple[np.nda
 
 
 def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
-        most_per_label: int = 4000) -> Model:
-    """Train on up to ``most_per_label`` labelled documents of each kind.
+        most_labels: int = 4000) -> Model:
+    """Train on up to ``most_labels`` labelled documents.
 
-    They are chosen by a hash of their id, so every run takes the same. Rows
-    without a label or a document are left out.
+    They are chosen by a hash of their id, so every run takes the same and both
+    labels keep their shares. Rows without a label or a document are left out.
     """
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic")).where("toxic in (0, 1)")
-    chosen = None
-    for kind in (0, 1):
-        some = known.where(F.col("toxic") == kind).orderBy(F.xxhash64("id"), "id").limit(most_per_label)
-        chosen = some if chosen is None else chosen.union(some)
+    chosen = known.orderBy(F.xxhash64("id"), "id", "toxic").limit(most_labels)
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     rows = texts.join(F.broadcast(chosen), "id").select("text", "toxic").collect()
     rows.sort()
