@@ -88,16 +88,28 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     # Signatures of one copy of each line.
     copies = lines.join(first.select(F.col("first.id").alias("id"), F.col("first.at").alias("at")), ["id", "at"], "left_semi")
     banded = ft.map_texts(copies.select("key", "line"), "line", _bands, "bands array<long>")
-    near = "partition by band"
-    close = materialize(
+    band = "partition by band"
+    shared = materialize(
         banded.select("row.key", F.explode("bands").alias("band"))
-        .selectExpr("key", f"min(key) over ({near}) as low", f"max(key) over ({near}) as high").where("low < high")
-        .select(F.explode(F.array(F.struct(F.col("low").alias("a"), F.col("key").alias("b")),
-                                  F.struct(F.col("key").alias("a"), F.col("high").alias("b")))).alias("p"))
+        .selectExpr("key", "band", f"min(key) over ({band}) as low", f"max(key) over ({band}) as high").where("low < high"), "bands")
+    texts = materialize(copies.join(shared.select("key").distinct(), "key", "left_semi").select("key", "line"), "texts")
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        return _similar(pairs.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b"), percent)
+
+    # First every line with the two ends of its band, which gathers most groups in linear work.
+    ends = materialize(
+        shared.select(F.explode(F.array(F.struct(F.col("low").alias("a"), F.col("key").alias("b")),
+                                        F.struct(F.col("key").alias("a"), F.col("high").alias("b")))).alias("p"))
         .select("p.*").where("a < b").distinct(), "pairs")
-    wanted = close.select(F.col("a").alias("key")).union(close.select("b")).distinct()
-    texts = materialize(copies.join(wanted, "key", "left_semi").select("key", "line"), "texts")
-    links = _similar(close.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b"), percent)
+    links = materialize(linked(ends), "links")
+    # Then one line of each group with those of the other groups in its band.
+    groups = smallest_linked(links).toDF("key", "group")
+    members = materialize(shared.join(groups, "key", "left").groupBy("band", F.coalesce("group", "key").alias("group"))
+                          .agg(F.min("key").alias("key")), "members")
+    others = (members.select("band", F.col("key").alias("a")).join(members.select("band", F.col("key").alias("b")), "band")
+              .where("a < b").select("a", "b").distinct().join(ends, ["a", "b"], "left_anti"))
+    links = links.union(linked(others))
 
     grouped = first.join(smallest_linked(links).toDF("key", "group"), "key", "left").withColumn("group", F.coalesce("group", "key"))
     kept = grouped.groupBy("group").agg(F.min("first").alias("kept"), F.sum("n").alias("n")).where("n > 1")
