@@ -21,6 +21,8 @@ SHINGLE = 8
 #: Two lines of similarity 0.8 agree in at least one of 12 bands of 5 with a chance of 99 %, of 0.9 with 99.99 %.
 BANDS, ROWS = 12, 5
 BINS = 64
+#: Bytes handled at a time, few enough to stay in a processor cache.
+CACHED = 256 << 10
 
 
 def _signatures(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -48,7 +50,7 @@ def _signatures(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 def _bands(texts: pa.Array) -> list:
     out = []
-    for _, _, data, offsets in ft.slices(texts):
+    for _, _, data, offsets in ft.slices(texts, CACHED):
         signatures = _signatures(data, offsets)[:, :BANDS * ROWS].reshape(-1, BANDS, ROWS)
         factors = np.arange(1, 2 * ROWS, 2, dtype=np.uint64)
         bands = ft.mix((signatures * factors).sum(axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
