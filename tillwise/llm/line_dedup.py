@@ -111,7 +111,8 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                           .agg(F.min("key").alias("key")), "members")
     others = (members.select("band", F.col("key").alias("a")).join(members.select("band", F.col("key").alias("b")), "band")
               .where("a < b").select("a", "b").distinct().join(ends, ["a", "b"], "left_anti"))
-    links = links.union(linked(others))
+    # The groups so far stand for their links, so the second union-find has little left to do.
+    links = groups.where("key <> group").union(linked(others))
 
     grouped = first.join(smallest_linked(links).toDF("key", "group"), "key", "left").withColumn("group", F.coalesce("group", "key"))
     kept = grouped.groupBy("group").agg(F.min("first").alias("kept"), F.sum("n").alias("n")).where("n > 1")
