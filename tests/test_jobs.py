@@ -9,7 +9,7 @@ import pytest
 
 from tillwise.operators import preprocessing as prep
 from tillwise.operators.features import FEATURE_COLUMNS
-from tillwise.plans import model_jobs, segment_jobs
+from tillwise.plans import exploration, landing, model_jobs, segment_jobs
 from tillwise.plans.common import features_input
 
 Z = [f"{f}_z" for f in FEATURE_COLUMNS]
@@ -120,3 +120,22 @@ def test_full_range_histogram_and_plain_split(spark, small):
     plain = model_jobs.classifier_comparison(spark, small, stratify=False).collect()
     n = features_input(spark, small).count()
     assert all(r["n_test"] == math.ceil(0.3 * n) for r in plain)
+
+
+def test_full_range_histogram_matches_numpy(spark, small):
+    values = [r.total_price for r in landing.clean_invoice_lines(spark, small).select("total_price").collect()]
+    bins = exploration.value_histogram_full_range(spark, small).orderBy("bin").collect()
+    low, high = min(values), max(values)
+    expected = [0] * 100
+    for v in values:
+        expected[min(int((v - low) * 100 / (high - low)), 99)] += 1
+    assert [b.line_count for b in bins] == expected
+    assert math.isclose(bins[0].lower, low) and math.isclose(bins[-1].upper, high)
+
+
+def test_plain_split_scores_every_model_on_its_share(spark, small):
+    customers = features_input(spark, small).count()
+    scores = model_jobs.classifier_comparison_plain_split(spark, small).collect()
+    assert sorted(r.model for r in scores) == ["Decision Tree", "KNN", "Naive Bayes"]
+    assert all(r.n_test == -(-3 * customers // 10) for r in scores)
+    assert all(0 <= r[m] <= 1 for r in scores for m in ("accuracy", "precision", "recall", "f1"))

@@ -58,6 +58,11 @@ def value_histogram(spark: SparkSession, data_dir: str, bins: int = 50, trim: bo
     return explore.value_histogram(values, bins=bins)
 
 
+def value_histogram_full_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One hundred bins over all line values, to show the tail that the trimmed histogram leaves out."""
+    return value_histogram(spark, data_dir, bins=100, trim=False)
+
+
 def value_density(spark: SparkSession, data_dir: str, grid: int = 200) -> DataFrame:
     return explore.value_density(_trimmed_values(spark, data_dir), grid=grid)
 

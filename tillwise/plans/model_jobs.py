@@ -125,6 +125,11 @@ def classifier_comparison(spark: SparkSession, data_dir: str, stratify: bool = T
         "model", F.col("n_test").cast("bigint"), "accuracy", "precision", "recall", "f1")
 
 
+def classifier_comparison_plain_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The comparison on a seeded split that ignores the label."""
+    return classifier_comparison(spark, data_dir, stratify=False)
+
+
 def classifier_comparison_without_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The comparison without total_spend, from which the label is derived."""
     features = [f for f in FEATURE_COLUMNS if f != "total_spend"]
