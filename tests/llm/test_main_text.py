@@ -30,5 +30,14 @@ def test_branches_that_repeat_across_a_site_go(spark):
     assert got[99] == "Welcome to us\nStory number 99 of many.\nCall 123"
 
 
+def test_branches_that_repeat_go_from_articles_too(spark):
+    page = ("<body><article><h1>Title {0}</h1><p>Story number {0}.</p><div class=tip><p>Call us now</p><p>or write</p></div>"
+            "<p>The end of {0}.</p></article><footer>{1}</footer></body>")
+    got = _texts(spark, [(i, f"https://site.org/{i}", page.format(i, i)) for i in range(12)]
+                 + [(100 + i, f"https://copies.org/{i}", page.format(7, i)) for i in range(12)])
+    assert all(got[i] == f"Title {i}\nStory number {i}.\nThe end of {i}." for i in range(12))
+    assert all(got[100 + i] == "Title 7\nStory number 7.\nCall us now\nor write\nThe end of 7." for i in range(12))
+
+
 def test_empty_table(spark):
     assert _texts(spark, []) == {}

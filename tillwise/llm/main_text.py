@@ -6,12 +6,13 @@ differs from page to page has high entropy and carries content; one that
 repeats the same few texts is decoration. Branches of low importance go.
 
 Tags and class names that say what they are, such as ``nav`` or ``article``,
-are believed without counting, so a site with a single page works too.
+narrow a page down without counting, so a site with a single page works too.
 """
 
 from __future__ import annotations
 
 import re
+from hashlib import blake2b
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -96,27 +97,41 @@ def page_blocks(html: str) -> list[tuple[str, str, str]]:
     return parser.blocks
 
 
+def _page_tree(blocks: list[tuple[str, str, str]]) -> list[tuple[str, int]]:
+    """(branch, hash of all its text) for the branches of a page that are no asides."""
+    texts: dict[str, list[str]] = {}
+    for branch, role, text in blocks:
+        if role != "aside":
+            texts.setdefault(branch, []).append(text)
+    return [(branch, int.from_bytes(blake2b("\n".join(own).encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True))
+            for branch, own in texts.items()]
+
+
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
                       least_importance: float = 0.3, least_pages: int = 5) -> DataFrame:
     """(page_id, url, text, n_chars) for every page.
 
     Where a page has an ``article`` or ``main`` element, its text is the blocks
-    inside it, otherwise all blocks, in both cases without asides. Of blocks
-    that no tag speaks for, those on branches of low importance go: branches on
-    ``least_pages`` pages of the host or more, whose texts have less than
-    ``least_importance`` of the entropy that all-different texts would have.
+    inside it, otherwise all blocks, in both cases without asides. Blocks on
+    branches of low importance go too: branches on ``least_pages`` different
+    pages of the host or more, whose texts have less than ``least_importance``
+    of the entropy that all-different texts would have. Pages that are equal but
+    for asides count once, so a copied article does not look like decoration.
     White space in a block becomes one space and blocks are joined by a line
     break. Null and empty pages have an empty text.
     """
-    schema = "page_id long, url string, host string, blocks array<struct<branch:string,role:string,text:string>>"
+    schema = ("page_id long, url string, host string, blocks array<struct<branch:string,role:string,text:string>>, "
+              "tree array<struct<branch:string,text:long>>")
     kind = pa.list_(pa.struct([("branch", pa.string()), ("role", pa.string()), ("text", pa.string())]))
+    tree_kind = pa.list_(pa.struct([("branch", pa.string()), ("text", pa.int64())]))
 
     def parse(batches):
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                blocks = [[dict(zip(("branch", "role", "text"), b)) for b in page_blocks(html.as_py())] for html in part.column(3)]
-                yield pa.RecordBatch.from_arrays([*part.columns[:3], pa.array(blocks, kind)], ["page_id", "url", "host", "blocks"])
+                blocks = [page_blocks(html.as_py()) for html in part.column(3)]
+                yield pa.RecordBatch.from_arrays([*part.columns[:3], pa.array(blocks, kind), pa.array(map(_page_tree, blocks), tree_kind)],
+                                                 ["page_id", "url", "host", "blocks", "tree"])
 
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url_col), F.lit("")), r"^[a-zA-Z]+://([^/:?#]+)", 1))
     parsed = materialize(pages.select(F.col(id_col).cast("long").alias("page_id"), F.col(url_col).alias("url"), host.alias("host"),
@@ -125,15 +140,15 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
     has_main = F.exists("blocks", lambda b: b["role"] == "main")
 
     # The site tree: how the texts of a branch spread over a host's pages.
-    texts = (parsed.where(~has_main).select("host", "page_id", F.explode("blocks").alias("b")).where("b.role = ''")
-             .groupBy("host", F.col("b.branch").alias("branch"), F.xxhash64("b.text").alias("text")).agg(F.count("*").alias("n")))
+    texts = (parsed.select("host", "tree").distinct().select("host", F.explode("tree").alias("b"))
+             .groupBy("host", "b.branch", "b.text").agg(F.count("*").alias("n")))
     spread = texts.groupBy("host", "branch").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.log("n")).alias("n_log_n"))
     importance = (F.log("n") - F.col("n_log_n") / F.col("n")) / F.log("n")
     low = (spread.where((F.col("n") >= least_pages) & (importance < least_importance))
            .groupBy(F.col("host").alias("site")).agg(F.collect_set("branch").alias("low")))
 
-    keep = F.filter("blocks", lambda b: F.when(has_main, b["role"] == "main").otherwise(
-        (b["role"] == "") & ~F.coalesce(F.array_contains("low", b["branch"]), F.lit(False))))
+    keep = F.filter("blocks", lambda b: (b["role"] == F.when(has_main, "main").otherwise(""))
+                    & ~F.coalesce(F.array_contains("low", b["branch"]), F.lit(False)))
     text = F.array_join(F.transform(keep, lambda b: b["text"]), "\n")
     return (parsed.join(low, F.col("host") == F.col("site"), "left").select("page_id", "url", text.alias("text"))
             .withColumn("n_chars", F.length("text").cast("long")))
