@@ -1,6 +1,6 @@
 """Main text of small made-up pages."""
 
-from tillwise.llm.main_text import extract_main_text
+from tillwise.llm.main_text import extract_main_text, page_blocks
 
 ARTICLE = ("<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var t='</p>';</script></head><body>"
            "<nav><ul><li><a href='/a'>Home</a></li></ul></nav><!-- x --><div class='ad'>Buy <b>now</b></div>"
@@ -39,5 +39,17 @@ def test_branches_that_repeat_go_from_articles_too(spark):
     assert all(got[100 + i] == "Title 7\nStory number 7.\nCall us now\nor write\nThe end of 7." for i in range(12))
 
 
+def test_class_words_never_hide_the_main_text():
+    page = ("<html class='no-cookies'><body class='has-sidebar'><div class='sidebar-wrap'><p>Before</p>{}</div>"
+            "<div class='sidebar'>Links</div></body></html>")
+    article = "<article class='post category-social'><p>Story</p><div class='share'>Tell</div></article>"
+    comments = "<div id='comments'><p>Two replies</p><article class='comment'>Nice</article><article>Good</article></div>"
+    for html in (page.format(article + comments), page.format(f"<main class='banner'>{article}{comments}</main>")):
+        roles = {text: role for _, role, text in page_blocks(html)}
+        assert roles == {"Before": "", "Story": "main", "Tell": "aside", "Two replies": "aside", "Nice": "aside", "Good": "aside",
+                         "Links": "aside"}
+    assert page_blocks("<body class='has-sidebar'><p>Text</p></body>") == [("body.has-sidebar/p", "", "Text")]
+
+
 def test_empty_table(spark):
     assert _texts(spark, []) == {}

@@ -33,25 +33,54 @@ ASIDE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo banner nav navbar navigation menu breadcrumb "
     "breadcrumbs header footer sidebar widget cookie cookies consent notice popup modal newsletter subscribe share social "
     "related comment comments reply replies pagination".split())
+COMMENT_WORDS = frozenset("comment comments reply replies".split())
 MAIN_TAGS = frozenset({"article", "main"})
 
 
 class _Blocks(HTMLParser):
-    """Collects a page's blocks of text, each with its branch."""
+    """Collects a page's blocks of text, each with its branch.
+
+    What an element says of itself is a list of one word, shared with its blocks,
+    as a main element further on can still take back an aside by class words.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, str]] = []  # tag, label, what the element says of itself
+        self.open: list[tuple[str, str, list[str]]] = []  # tag, label, what the element says of itself
         self.text: list[str] = []
-        self.blocks: list[tuple[str, str, str]] = []
+        self.found: list[tuple[str, list[list[str]], str]] = []
+        self.had_article = False
 
     def _flush(self):
         text = " ".join("".join(self.text).split())
         self.text = []
         if text:
-            says = {x[2] for x in self.open}
-            role = "aside" if "aside" in says else "main" if "main" in says else ""
-            self.blocks.append(("/".join(x[1] for x in self.open if x[0] not in INLINE), role, text))
+            self.found.append(("/".join(x[1] for x in self.open if x[0] not in INLINE), [x[2] for x in self.open if x[2][0]], text))
+
+    def _says(self, tag: str, words: set[str], hidden: bool) -> str:
+        if hidden or tag in HIDDEN:
+            return "hidden"
+        if tag in ASIDE_TAGS:
+            return "aside"
+        by_words = "comments" if words & COMMENT_WORDS else "aside by words" if words & ASIDE_WORDS else ""
+        if tag not in MAIN_TAGS:
+            return "" if tag in ("html", "body") else by_words
+        # After the first article, those marked as comments or inside such an element are comments.
+        comments = tag == "article" and self.had_article
+        if comments and by_words == "comments":
+            return by_words
+        for _, _, says in self.open:
+            if says[0] == "aside by words" or says[0] == "comments" and not comments:
+                says[0] = ""
+        self.had_article |= tag == "article"
+        return "main"
+
+    def blocks(self) -> list[tuple[str, str, str]]:
+        def role(says: list[list[str]]) -> str:
+            words = {x[0] for x in says}
+            return "aside" if words & {"aside", "aside by words", "comments"} else "main" if "main" in words else ""
+
+        return [(branch, role(says), text) for branch, says, text in self.found]
 
     def handle_starttag(self, tag, attrs):
         if tag not in INLINE:
@@ -68,9 +97,8 @@ class _Blocks(HTMLParser):
             return
         names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
         words = set(re.split(r"[^a-z0-9]+", names.lower()))
-        says = ("hidden" if tag in HIDDEN or any(k == "hidden" for k, _ in attrs) else "aside" if tag in ASIDE_TAGS or words & ASIDE_WORDS
-                else "main" if tag in MAIN_TAGS else "")
-        self.open.append((tag, f"{tag}.{names.split()[0]}" if names.strip() else tag, says))
+        says = self._says(tag, words, any(k == "hidden" for k, _ in attrs))
+        self.open.append((tag, f"{tag}.{names.split()[0]}" if names.strip() else tag, [says]))
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -84,7 +112,7 @@ class _Blocks(HTMLParser):
                 return
 
     def handle_data(self, data):
-        if not any(x[2] == "hidden" for x in self.open):
+        if not any(x[2][0] == "hidden" for x in self.open):
             self.text.append(data)
 
 
@@ -94,7 +122,7 @@ def page_blocks(html: str) -> list[tuple[str, str, str]]:
     parser.feed(html)
     parser.close()
     parser._flush()
-    return parser.blocks
+    return parser.blocks()
 
 
 def _page_tree(blocks: list[tuple[str, str, str]]) -> list[tuple[str, int]]:
