@@ -44,5 +44,19 @@ def test_lines_match_brute_force(spark):
     assert got == _expected(rows)
 
 
+def test_chains_of_template_lines_match_brute_force(spark):
+    """Made-up lines that each differ a little from the one before, so that only neighbours are similar."""
+    rng = random.Random(3)
+    word = lambda: "".join(rng.choices("abcdefghijklmnop", k=6))
+    rows = []
+    for chain in range(12):
+        words = [word() for _ in range(40)]
+        for _ in range(60):
+            words[rng.randrange(40)] = word()
+            rows.append((len(rows), " ".join(words)))
+    got = {r["row"].doc_id: r["text"] for r in drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == _expected(rows)
+
+
 def test_empty_table(spark):
     assert drop_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).collect() == []

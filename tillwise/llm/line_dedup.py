@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from tillwise.config import materialize
 from tillwise.llm import flat_text as ft
@@ -23,10 +23,14 @@ BANDS, ROWS = 12, 5
 BINS = 64
 #: Bytes handled at a time, few enough to stay in a processor cache.
 CACHED = 256 << 10
+#: Words of 64 bits in a line's bitmap of shingles.
+BITMAP = 8
+#: Lines of a band on each side of one comparison tile.
+TILE = 1000
 
 
-def _signatures(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """One minimum for each of ``BINS`` classes of shingles, a row for each line."""
+def _shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash and line of every shingle, and the number of shingles of each line."""
     n = len(offsets) - 1
     chars = np.flatnonzero((data & 0xC0) != 0x80)  # where characters begin
     bounds = np.searchsorted(chars, offsets)
@@ -36,7 +40,18 @@ def _signatures(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     first = np.arange(len(line)) - np.repeat(np.cumsum(shingles) - shingles, shingles) + bounds[line]
     past = np.minimum(first + SHINGLE, bounds[line + 1])
     ends = np.where(past < bounds[line + 1], np.append(chars, len(data))[past], offsets[line + 1])
-    hashes = ft.range_hashes(ft.prefix_sums(data, ft.byte_codes(np.arange(256))), chars[first], ends)
+    return ft.range_hashes(ft.prefix_sums(data, ft.byte_codes(np.arange(256))), chars[first], ends), line, shingles
+
+
+def _bitmaps(hashes: np.ndarray, line: np.ndarray, n: int) -> np.ndarray:
+    """A bit for each class of shingles that a line holds."""
+    bits = np.zeros((n, 64 * BITMAP), np.uint8)
+    bits[line, ((hashes >> np.uint64(40)) % np.uint64(64 * BITMAP)).astype(np.int64)] = 1
+    return np.packbits(bits, axis=1).view(np.int64)
+
+
+def _signatures(hashes: np.ndarray, line: np.ndarray, n: int) -> np.ndarray:
+    """One minimum for each of ``BINS`` classes of shingles, a row for each line."""
     minima = np.full(n * BINS, np.iinfo(np.uint64).max)
     np.minimum.at(minima, line * BINS + (hashes % np.uint64(BINS)).astype(np.int64), hashes >> np.uint64(6))
     minima = minima.reshape(n, BINS)
@@ -48,15 +63,54 @@ def _signatures(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return ft.mix(values + (source - np.arange(BINS)).astype(np.uint64))
 
 
-def _bands(texts: pa.Array) -> list:
-    out = []
+def _lists(rows: list[np.ndarray], width: int) -> pa.Array:
+    flat = np.concatenate(rows).ravel() if rows else np.zeros(0, np.int64)
+    return pa.ListArray.from_arrays(pa.array(np.arange(0, len(flat) + 1, width), pa.int32()), pa.array(flat))
+
+
+def _summaries(texts: pa.Array) -> list:
+    """Per line: its bands, its number of shingles and their bitmap."""
+    bands, sizes, bitmaps = [], [np.zeros(0, np.int64)], []
     for _, _, data, offsets in ft.slices(texts, CACHED):
-        signatures = _signatures(data, offsets)[:, :BANDS * ROWS].reshape(-1, BANDS, ROWS)
+        hashes, line, shingles = _shingles(data, offsets)
+        signatures = _signatures(hashes, line, len(shingles))[:, :BANDS * ROWS].reshape(-1, BANDS, ROWS)
         factors = np.arange(1, 2 * ROWS, 2, dtype=np.uint64)
-        bands = ft.mix((signatures * factors).sum(axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
-        out.append(bands.view(np.int64))
-    flat = np.concatenate(out).ravel() if out else np.zeros(0, np.int64)
-    return [pa.ListArray.from_arrays(pa.array(np.arange(0, len(flat) + 1, BANDS), pa.int32()), pa.array(flat))]
+        bands.append(ft.mix((signatures * factors).sum(axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)).view(np.int64))
+        sizes.append(shingles)
+        bitmaps.append(_bitmaps(hashes, line, len(shingles)))
+    return [_lists(bands, BANDS), pa.array(np.concatenate(sizes)), _lists(bitmaps, BITMAP)]
+
+
+def _may_be_similar(size_a: Column, bits_a: Column, size_b: Column, bits_b: Column, percent: int) -> Column:
+    """Whether sizes and bitmaps leave room for enough similarity.
+
+    A bit set in one bitmap only stands for a shingle that the other line lacks.
+    """
+    def lacks(mine, other):
+        return sum((F.bit_count(F.get(mine, F.lit(k)).bitwiseAND(F.bitwise_not(F.get(other, F.lit(k))))) for k in range(BITMAP)), F.lit(0))
+
+    a_only, b_only = lacks(bits_a, bits_b), lacks(bits_b, bits_a)
+    return (100 - percent) * F.least(size_a - a_only, size_b - b_only) >= percent * (a_only + b_only)
+
+
+def _across_groups(members: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of lines that share a band, are in different groups and may be similar.
+
+    ``members`` has band, key, group, size and bits. Lines of a band's largest
+    group are compared with the others only. Both sides of a large band are cut
+    into tiles, so that no task gets all of it.
+    """
+    largest = (members.groupBy("band", "group").agg(F.count("*").alias("n")).groupBy("band")
+               .agg(F.max(F.struct("n", "group")).alias("top"), F.sum("n").alias("total"), F.count("*").alias("groups")).where("groups > 1")
+               .selectExpr("band", "top.group as top", "int(total / {0}) as tiles".format(TILE), "int((total - top.n) / {0}) as cuts".format(TILE)))
+    mixed = materialize(members.join(largest, "band"), "mixed")
+    one = mixed.where("group <> top").selectExpr("*", "pmod(key, cuts + 1) as cut", "explode(sequence(0, tiles)) as tile").alias("one")
+    two = mixed.selectExpr("*", "pmod(key, tiles + 1) as tile", "explode(sequence(0, cuts)) as cut").alias("two")
+    same_tile = [F.col(f"one.{c}") == F.col(f"two.{c}") for c in ("band", "tile", "cut")]
+    return (one.join(two, same_tile[0] & same_tile[1] & same_tile[2] & (F.col("one.group") != F.col("two.group"))
+                     & ((F.col("two.group") == F.col("two.top")) | (F.col("one.key") < F.col("two.key")))
+                     & _may_be_similar(F.col("one.size"), F.col("one.bits"), F.col("two.size"), F.col("two.bits"), percent))
+            .select(F.least("one.key", "two.key").alias("a"), F.greatest("one.key", "two.key").alias("b")).distinct())
 
 
 def _similar(pairs: DataFrame, percent: int) -> DataFrame:
@@ -89,15 +143,19 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     # Signatures of one copy of each line.
     copies = lines.join(first.select(F.col("first.id").alias("id"), F.col("first.at").alias("at")), ["id", "at"], "left_semi")
-    banded = ft.map_texts(copies.select("key", "line"), "line", _bands, "bands array<long>")
+    summaries = materialize(ft.map_texts(copies.select("key", "line"), "line", _summaries, "bands array<long>, size long, bits array<long>")
+                            .select("row.key", "bands", "size", "bits"), "summaries")
     band = "partition by band"
     shared = materialize(
-        banded.select("row.key", F.explode("bands").alias("band"))
+        summaries.select("key", F.explode("bands").alias("band"))
         .selectExpr("key", "band", f"min(key) over ({band}) as low", f"max(key) over ({band}) as high").where("low < high"), "bands")
-    texts = materialize(copies.join(shared.select("key").distinct(), "key", "left_semi").select("key", "line"), "texts")
+    marks = materialize(summaries.join(shared.select("key").distinct(), "key", "left_semi").select("key", "size", "bits"), "marks")
+    texts = materialize(copies.join(marks, "key").select("key", "line", "size", "bits"), "texts")
 
     def linked(pairs: DataFrame) -> DataFrame:
-        return _similar(pairs.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b"), percent)
+        both = pairs.join(texts.toDF("a", "x", "size_a", "bits_a"), "a").join(texts.toDF("b", "y", "size_b", "bits_b"), "b")
+        room = _may_be_similar(F.col("size_a"), F.col("bits_a"), F.col("size_b"), F.col("bits_b"), percent)
+        return _similar(both.where(room), percent)
 
     # First every line with the two ends of its band, which gathers most groups in linear work.
     ends = materialize(
@@ -105,12 +163,11 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                                         F.struct(F.col("key").alias("a"), F.col("high").alias("b")))).alias("p"))
         .select("p.*").where("a < b").distinct(), "pairs")
     links = materialize(linked(ends), "links")
-    # Then one line of each group with those of the other groups in its band.
+    # Then, in bands that still hold several groups, all lines with those of the other groups.
     groups = smallest_linked(links).toDF("key", "group")
-    members = materialize(shared.join(groups, "key", "left").groupBy("band", F.coalesce("group", "key").alias("group"))
-                          .agg(F.min("key").alias("key")), "members")
-    others = (members.select("band", F.col("key").alias("a")).join(members.select("band", F.col("key").alias("b")), "band")
-              .where("a < b").select("a", "b").distinct().join(ends, ["a", "b"], "left_anti"))
+    members = materialize(shared.select("band", "key").join(groups, "key", "left").withColumn("group", F.coalesce("group", "key"))
+                          .join(marks, "key"), "members")
+    others = _across_groups(members, percent).join(ends, ["a", "b"], "left_anti")
     # The groups so far stand for their links, so the second union-find has little left to do.
     links = groups.where("key <> group").union(linked(others))
 
