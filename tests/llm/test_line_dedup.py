@@ -44,19 +44,33 @@ def test_lines_match_brute_force(spark):
     assert got == _expected(rows)
 
 
-def test_chains_of_template_lines_match_brute_force(spark):
-    """Made-up lines that each differ a little from the one before, so that only neighbours are similar."""
+def test_varied_template_lines_match_brute_force(spark):
+    """Made-up lines of a few templates: many links of a group run through lines in the middle of it."""
     rng = random.Random(3)
     word = lambda: "".join(rng.choices("abcdefghijklmnop", k=6))
     rows = []
-    for chain in range(12):
-        words = [word() for _ in range(40)]
-        for _ in range(60):
-            words[rng.randrange(40)] = word()
+    for _ in range(8):
+        words, options = [word() for _ in range(40)], [[word() for _ in range(6)] for _ in range(6)]
+        for _ in range(100):
+            for k, own in enumerate(options):
+                words[6 * k + 3] = rng.choice(own)
             rows.append((len(rows), " ".join(words)))
     got = {r["row"].doc_id: r["text"] for r in drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert got == _expected(rows)
 
 
+def test_short_lines_with_one_change_go(spark):
+    """Made-up lines, each followed by a copy with one character or one word of five letters changed."""
+    rng = random.Random(4)
+    rows = []
+    for k in range(400):
+        line = " ".join("".join(rng.choices("abcdefghijklmnop", k=5)) for _ in range(9 if k % 2 else 16))
+        at = 24 if k % 2 else 48
+        rows += [(2 * k, line), (2 * k + 1, line[:at] + ("x" if k % 2 else "vwxyz") + line[at + (1 if k % 2 else 5):])]
+    got = {r["row"].doc_id: r["text"] for r in drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(got[i] == line for i, line in rows if i % 2 == 0)
+    assert sum(got[i] == "" for i, _ in rows if i % 2) >= 396
+
+
 def test_empty_table(spark):
     assert drop_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).collect() == []

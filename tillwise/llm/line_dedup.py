@@ -16,11 +16,13 @@ from tillwise.config import materialize
 from tillwise.llm import flat_text as ft
 from tillwise.llm.components import smallest_linked
 
-#: Characters of a shingle.
-SHINGLE = 8
+#: Characters of a shingle. A changed character changes as many shingles, so short lines need short ones.
+SHINGLE = 5
 #: Two lines of similarity 0.8 agree in at least one of 12 bands of 5 with a chance of 99 %, of 0.9 with 99.99 %.
 BANDS, ROWS = 12, 5
-BINS = 64
+BINS = BANDS * ROWS
+#: Times that a line's shingles are dealt to the classes before each class still empty takes its own minimum.
+ROUNDS = 4
 #: Bytes handled at a time, few enough to stay in a processor cache.
 CACHED = 256 << 10
 #: Words of 64 bits in a line's bitmap of shingles.
@@ -51,16 +53,27 @@ def _bitmaps(hashes: np.ndarray, line: np.ndarray, n: int) -> np.ndarray:
 
 
 def _signatures(hashes: np.ndarray, line: np.ndarray, n: int) -> np.ndarray:
-    """One minimum for each of ``BINS`` classes of shingles, a row for each line."""
-    minima = np.full(n * BINS, np.iinfo(np.uint64).max)
-    np.minimum.at(minima, line * BINS + (hashes % np.uint64(BINS)).astype(np.int64), hashes >> np.uint64(6))
-    minima = minima.reshape(n, BINS)
-    # an empty class takes the value of the next one that is not
-    twice = np.concatenate([minima, minima], axis=1)
-    filled = np.where(twice != np.iinfo(np.uint64).max, np.arange(2 * BINS), 2 * BINS)
-    source = np.minimum.accumulate(filled[:, ::-1], axis=1)[:, ::-1][:, :BINS]
-    values = np.take_along_axis(twice, np.minimum(source, 2 * BINS - 1), axis=1)
-    return ft.mix(values + (source - np.arange(BINS)).astype(np.uint64))
+    """One minimum for each of ``BINS`` classes of shingles, a row for each line.
+
+    Two lines agree in a class with a chance of their similarity. Short lines
+    leave classes empty; those are filled by dealing the shingles out anew, with
+    values above all earlier ones, so that lines of any length stay comparable.
+    """
+    none = np.iinfo(np.uint64).max
+    minima = np.full((n, BINS), none)
+    flat = minima.reshape(-1)
+    for k in range(ROUNDS):
+        dealt = ft.mix(hashes + np.uint64(k)) if k else hashes
+        np.minimum.at(flat, line * BINS + (dealt % np.uint64(BINS)).astype(np.int64), (dealt >> np.uint64(6)) + (np.uint64(k) << np.uint64(58)))
+        short = (minima == none).any(axis=1)[line]
+        hashes, line = hashes[short], line[short]
+    if len(line):
+        begins = np.flatnonzero(np.diff(line, prepend=-1))
+        rows = line[begins]
+        for c in range(BINS):
+            least = np.minimum.reduceat(ft.mix(hashes + np.uint64(ROUNDS + c)) >> np.uint64(6), begins) + (np.uint64(ROUNDS) << np.uint64(58))
+            minima[rows, c] = np.minimum(minima[rows, c], least)
+    return ft.mix(minima)
 
 
 def _lists(rows: list[np.ndarray], width: int) -> pa.Array:
@@ -73,7 +86,7 @@ def _summaries(texts: pa.Array) -> list:
     bands, sizes, bitmaps = [], [np.zeros(0, np.int64)], []
     for _, _, data, offsets in ft.slices(texts, CACHED):
         hashes, line, shingles = _shingles(data, offsets)
-        signatures = _signatures(hashes, line, len(shingles))[:, :BANDS * ROWS].reshape(-1, BANDS, ROWS)
+        signatures = _signatures(hashes, line, len(shingles)).reshape(-1, BANDS, ROWS)
         factors = np.arange(1, 2 * ROWS, 2, dtype=np.uint64)
         bands.append(ft.mix((signatures * factors).sum(axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)).view(np.int64))
         sizes.append(shingles)
