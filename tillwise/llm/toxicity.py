@@ -1,7 +1,8 @@
 """Toxicity by compression distance.
 
-Two zstandard dictionaries are trained, one on toxic and one on ordinary text.
-A window of text that compresses better with the toxic one speaks for toxicity.
+Two zstandard dictionaries are built from labelled texts: one of ordinary
+wording, and the same with the word stems that toxic texts use far more often.
+A window of text that compresses better with the second speaks for toxicity.
 A logistic curve, calibrated on labelled documents under dictionaries that they
 did not train, turns a document's strongest windows into a score from 0 to 1.
 """
