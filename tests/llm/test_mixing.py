@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
+from tillwise.llm import mixing
 from tillwise.llm.mixing import _hypergeometric, mix, mix_report, split_quotas
 
 
@@ -62,6 +63,13 @@ def test_mix_takes_what_the_report_says(spark):
     assert {r.mix_shard for r in rows} == set(range(5))
 
 
+def test_report_counts_the_rows_of_the_mix(spark, monkeypatch):
+    docs = _docs(spark, 60)
+    before = {r.doc_id: r.taken for r in mix_report(docs).collect()}
+    monkeypatch.setattr(mixing, "mix", lambda *args, **options: mix(*args, **options).where("doc_id % 2 = 0"))
+    assert {r.doc_id: r.taken for r in mix_report(docs).collect()} == {i: 0 if i % 2 else n for i, n in before.items()}
+
+
 def test_quotas_add_up_and_shards_are_even(spark):
     quotas = spark.createDataFrame([(0, 900), (1, 90), (2, 10), (3, 0)], "place int, count long")
     rows = split_quotas(quotas, 7).collect()

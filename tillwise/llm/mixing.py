@@ -19,6 +19,10 @@ from tillwise.llm.columns import let
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+def _words(text_col: str) -> Column:
+    return F.regexp_count(F.coalesce(F.col(text_col).cast("string"), F.lit("")), F.lit(WORD)).cast("long")
+
+
 def source_targets(sizes: DataFrame, weights: tuple[int, ...], share: float, most_repeats: int) -> DataFrame:
     """(source, source_size, target) for every source, nulls as one source.
 
@@ -105,7 +109,7 @@ def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
     """
     sizes = materialize(docs.select(
         F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"),
-        F.regexp_count(F.coalesce(F.col(text_col).cast("string"), F.lit("")), F.lit(WORD)).cast("long").alias("size"),
+        _words(text_col).alias("size"),
         F.pmod(F.xxhash64(F.col(id_col), F.lit(17)), F.lit(blocks)).alias("block")), "sizes")
     targets = materialize(source_targets(sizes, weights, share, most_repeats), "targets")
 
@@ -127,15 +131,17 @@ def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
 
 
 def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-        shards: int = 64, words_per_file: int = 20_000_000, seed: int = 0, **options) -> DataFrame:
+        shards: int = 64, words_per_file: int = 20_000_000, seed: int = 0,
+        plan: tuple[DataFrame, DataFrame, DataFrame] | None = None, **options) -> DataFrame:
     """The mix: ``docs`` with ``mix_shard``, a row for each time a document is taken.
 
     Rows come shuffled within their shard. Large shards are cut by hash into
     parts of about ``words_per_file`` words. Ids must be unique and not null; a
     null or empty text has no words and comes along with its block. The same
-    input gives the same mix.
+    input gives the same mix. ``plan`` is what ``plan_mix`` made of the same
+    documents and options, where that is at hand.
     """
-    sizes, targets, draws = plan_mix(docs, id_col, text_col, source_col, **options)
+    _, targets, draws = plan or plan_mix(docs, id_col, text_col, source_col, **options)
     ranked = draws.selectExpr("*", "dense_rank() over (order by source asc nulls last) - 1 as place").selectExpr(
         "*", f"row_number() over (partition by place order by xxhash64(pass, block, {seed}), pass, block) as rank")
     quotas = ranked.groupBy("place").agg(F.count("*").alias("count"))
@@ -156,12 +162,15 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
     return rows.select(*[F.col(f"row.`{c}`").alias(c) for c in docs.columns if c != "mix_shard"], "mix_shard")
 
 
-def mix_report(docs: DataFrame, **options) -> DataFrame:
-    """Per document: its words, its source's words and target, and the words taken."""
-    sizes, targets, draws = plan_mix(docs, **options)
-    times = draws.groupBy(F.col("source").alias("of"), F.col("block").alias("of_block")).agg(F.count("*").alias("times"))
+def mix_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", **options) -> DataFrame:
+    """Per document: its words, its source's words and target, and its words in the mix.
+
+    The mix is written in full, and its own texts are counted.
+    """
+    plan = plan_mix(docs, id_col, text_col, source_col, **options)
+    mixed = materialize(mix(docs, id_col, text_col, source_col, plan=plan, **options), "mix")
+    sizes, targets, _ = plan
+    taken = mixed.groupBy(F.col(id_col).alias("of")).agg(F.sum(_words(text_col)).alias("taken"))
     per_source = targets.withColumnRenamed("source", "in")
-    return (sizes.join(per_source, F.col("source").eqNullSafe(F.col("in")))
-            .join(times, F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("of_block")), "left")
-            .select(F.col("id").alias("doc_id"), "size", "source_size", "target",
-                    (F.col("size") * F.coalesce("times", F.lit(0))).alias("taken")))
+    return (sizes.join(per_source, F.col("source").eqNullSafe(F.col("in"))).join(taken, F.col("id") == F.col("of"), "left")
+            .select(F.col("id").alias("doc_id"), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")))
