@@ -120,13 +120,11 @@ def customer_segmentation(spark: SparkSession, data_dir: str, k: int = K) -> Dat
     """Segments with their display projection.
 
     Besides the returned table, the job writes the cluster profile and a
-    one-row report with the mean silhouette, estimated from a sample of at
-    most 10,000 customers, each scored against all (exact when there are
-    fewer customers than that).
+    one-row report with the mean silhouette over all customers.
     """
     segments = _segmentation(spark, data_dir, k)
     profile = write_table(cl.cluster_profile(segments), "customer_segmentation", "cluster_profile")
-    score = sil.mean_silhouette(sil.silhouette_sample(segments, Z))
+    score = sil.mean_silhouette(sil.silhouette_exact(segments, Z))
     report = spark.createDataFrame([(k, score, profile.count())],
                                    "k int, mean_silhouette double, n_clusters bigint")
     write_table(report, "customer_segmentation", "silhouette")
