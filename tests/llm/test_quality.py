@@ -3,7 +3,9 @@
 import random
 import re
 
-from tillwise.llm.quality import clean_lines, quality_report
+from pyspark.sql import functions as F
+
+from tillwise.llm.quality import clean_lines, line_passes, quality_report
 
 
 def _expected(text):
@@ -39,5 +41,14 @@ def test_verdict(spark):
     assert got[3][1] == got[4][1] == prose
 
 
+def test_navigation_lines_fail(spark):
+    menus = ["Home » News »", "Next page »", "Home, News, Sport,", "Home; Shop; About us;", "You are here: Home › Shop ›)", "Back to top.",
+             "Skip to content:", "Page 2 of 10.", "Read more…", "1, 2, 3, 4,", "Start · Forum · Hilfe »"]
+    prose = ["He said »yes«.", "« Bonjour »", "nous partirons demain. »", "However, we left early,", "Peter, Paul and Mary sang.",
+             "We turned to the next page.", "Paris, Rome, Bonn.", "Una col·lecció nova,", "and the rest, as they say, is history;"]
+    lines = spark.createDataFrame([(x,) for x in menus + prose], "line string")
+    assert [r.line for r in lines.where(line_passes(F.col("line"))).collect()] == prose
+
+
 def test_empty_table(spark):
     assert quality_report(spark.createDataFrame([], "doc_id long, text string")).collect() == []

@@ -21,6 +21,17 @@ CLOSED = r"""[.!?:;,…。！？"'”’»)\]][\x20\x09-\x0D]*$"""
 BOILERPLATE = (r"all rights reserved|licensed under|terms of (use|service)|privacy policy|cookie policy|"
                r"use cookies|enable javascript|subscribe to our newsletter|click here to")
 
+#: Up to four words without the end of a sentence, then a mark that parts the steps of a path: ``Home » News »``.
+_STEP = r"(?:(?![·•/](?:\s|$))[^\s«»›→|.!?]++\s*+){1,4}+"
+_PATH = rf"^\s*+(?:{_STEP}(?:[»›→|]|(?<=\s)[·•/](?=\s|$))++\s*+)++(?:{_STEP})?+$"
+#: Three or more capitalised items of up to three words, with nothing after the last comma: ``Home, News, Sport,``.
+_ITEMS = r"^\s*+(?:[\p{Lu}\p{N}][^\s,;.!?:]*+(?:\s++[^\s,;.!?:]++){0,2}+\s*+[,;]\s*+){3,}+$"
+_PROMPT = (r"(?i)^\W*+(?:(?:next|previous|prev|older|newer|first|last) (?:page|posts?|articles?|entries|entry)|(?:read|show|view|load) (?:more|all)|"
+           r"(?:back|return|go) to (?:the )?(?:top|home|homepage|main page|index)|skip to (?:the |main )?(?:content|navigation)|"
+           r"(?:main |site )?(?:menu|navigation)|page \d+(?: of \d+)?)\W*+$")
+#: Lines that lead to other pages instead of saying something.
+NAVIGATION = f"{_PATH}|{_ITEMS}|{_PROMPT}"
+
 
 def _words_in_repeats(runs: Column, window: int) -> Column:
     """Words that the runs of ``window`` words cover which stand twice or more."""
@@ -70,7 +81,8 @@ def line_passes(line: Column) -> Column:
     return (line.rlike(CLOSED)
             & (10 * symbols <= words)
             & ~((F.length(letters) >= 20) & (2 * capitals > F.length(letters)))
-            & ~F.lower(line).rlike(BOILERPLATE))
+            & ~F.lower(line).rlike(BOILERPLATE)
+            & ~line.rlike(NAVIGATION))
 
 
 def clean_lines(docs: DataFrame, text_col: str = "text", least_kept: float = 0.5,
