@@ -6,9 +6,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tillwise.config import new_run_dir, table_path
-from tillwise.llm import (decontamination, line_dedup, main_text, mixing, near_duplicates, quality, repeated_text, token_counts,
-                          toxicity)
+from tillwise.config import materialize, new_run_dir, table_path
+from tillwise.llm import (decontamination, exact_dedup, line_dedup, main_text, mixing, near_duplicates, quality, repeated_text,
+                          token_counts, toxicity)
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -76,3 +76,18 @@ def token_totals(spark: SparkSession, data_dir: str, tokenizer: str = "byte_bpe_
     totals = token_counts.TokenTotals(spark, new_run_dir(spark, "token_totals"))
     return token_counts.insert_documents(read_table(spark, data_dir, "documents"),
                                          os.path.join(os.environ["TOKENIZER_DIR"], tokenizer), totals, "documents")
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The document that stays of each group of equal texts.
+
+    The corpus is loaded as it grew: documents with lower ids first, the rest
+    as new data for the index.
+    """
+    rows = materialize(exact_dedup.digests(read_table(spark, data_dir, "documents")), "digests")
+    size = rows.agg(F.count("*").alias("n"), F.avg("id").alias("middle")).first()
+    index = exact_dedup.DigestIndex(spark, new_run_dir(spark, "exact_dedup"), buckets=max(8, size["n"] // 2_000_000))
+    early = F.coalesce(F.col("id") <= F.lit(size["middle"]), F.lit(False))
+    index.add(rows.where(early), "first")
+    index.add(rows.where(~early), "later")
+    return exact_dedup.verdicts(rows, index).withColumnRenamed("id", "doc_id")
