@@ -32,7 +32,7 @@ def test_any_order_of_loads_gives_the_same_verdicts(spark, loads):
     rows = made_up_rows(300)
     shuffled = random.Random(loads).sample(rows, len(rows))
     prints = exact_dedup.digests(spark.createDataFrame(shuffled, SCHEMA))
-    index = exact_dedup.DigestIndex(spark, new_run_dir(spark, "test-digests"), buckets=4)
+    index = exact_dedup.DigestIndex(spark, new_run_dir(spark, "test-digests"))
     for k in range(loads):
         part = spark.createDataFrame(shuffled[k::loads], SCHEMA)
         assert index.add(exact_dedup.digests(part), f"load{k}")
@@ -43,16 +43,24 @@ def test_any_order_of_loads_gives_the_same_verdicts(spark, loads):
 def test_an_index_opened_again_knows_its_texts(spark):
     root = new_run_dir(spark, "test-digests")
     old = spark.createDataFrame([(5, "one text", ""), (6, "other", "")], SCHEMA)
-    exact_dedup.DigestIndex(spark, root, buckets=4).add(exact_dedup.digests(old), "old")
+    exact_dedup.DigestIndex(spark, root, buckets=12).add(exact_dedup.digests(old), "old")
     again = exact_dedup.DigestIndex(spark, root, buckets=16)
-    assert again.buckets == 4
+    assert again.buckets == 12
     new = spark.createDataFrame([(7, "onetext", "a"), (8, "new", "b"), (9, "o t h e r", "c")], SCHEMA)
     again.add(exact_dedup.digests(new), "new")
     assert sorted(tuple(r) for r in exact_dedup.without_copies(new, again).collect()) == [(8, "new", "b"), (9, "o t h e r", "c")]
 
 
+def test_the_index_is_not_shuffled(spark):
+    index = exact_dedup.DigestIndex(spark, new_run_dir(spark, "test-digests"))
+    rows = exact_dedup.digests(spark.createDataFrame(made_up_rows(50), SCHEMA))
+    index.add(rows, "first")
+    plan = index._unknown(rows)._jdf.queryExecution().toString()
+    assert "Bucketed: true" in plan and plan[plan.index("== Physical Plan =="):].count("Exchange") == 1
+
+
 def test_empty_table_and_missing_ids(spark):
-    index = exact_dedup.DigestIndex(spark, new_run_dir(spark, "test-digests"), buckets=4)
+    index = exact_dedup.DigestIndex(spark, new_run_dir(spark, "test-digests"))
     none = exact_dedup.digests(spark.createDataFrame([], SCHEMA))
     index.add(none, "none")
     assert exact_dedup.verdicts(none, index).collect() == []

@@ -40,17 +40,19 @@ class DigestIndex:
 
     A load becomes visible as a whole once it is committed, and a load whose
     name was committed before adds nothing, so a job that lost its machines can
-    be started again. ``buckets`` is the number of buckets of a new index (about
-    one for each two million texts); an existing index keeps its own.
+    be started again. ``buckets`` is the number of buckets of a new index, about one
+    for each two million texts; an existing index keeps its own. Spark shuffles an
+    index with fewer buckets than ``spark.sql.shuffle.partitions``, so a new one
+    gets that many at least.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 1):
         self.spark = spark
         self.root = root.rstrip("/")
         self.log = BatchLog(spark, f"{self.root}/loads")
         self.table = None
         known = self._loads()
-        self.buckets = known[0]["buckets"] if known else buckets
+        self.buckets = known[0]["buckets"] if known else max(buckets, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
     def _loads(self) -> list:
         return self.log.read("load string, buckets int").collect()
@@ -70,6 +72,16 @@ class DigestIndex:
         """Digest and rank of the committed loads."""
         return self.spark.table(self.table).where(F.col("load").isin([r["load"] for r in self._loads()])).select("digest", "rank")
 
+    def _unknown(self, new: DataFrame) -> DataFrame:
+        """One row for each digest of ``new`` that is to be appended.
+
+        Copies within ``new`` combine before they are sent to the buckets; the
+        index is read where it lies.
+        """
+        best = new.groupBy("digest").agg(F.min("rank").alias("rank")).alias("new")
+        known = self._rows().hint("merge").alias("known")
+        return best.join(known, (F.col("new.digest") == F.col("known.digest")) & (F.col("known.rank") <= F.col("new.rank")), "left_anti")
+
     def add(self, new: DataFrame, load: str) -> bool:
         """Append the digests that the index lacks; False if ``load`` was added before.
 
@@ -80,11 +92,8 @@ class DigestIndex:
             self._open(new.schema["id"].dataType.simpleString())
         if self.log.has(load):
             return False
-        best = new.groupBy("digest").agg(F.min("rank").alias("rank")).alias("new")
-        known = self._rows().hint("merge").alias("known")
-        fresh = best.join(known, (F.col("new.digest") == F.col("known.digest")) & (F.col("known.rank") <= F.col("new.rank")), "left_anti")
         attempt = f"{load}-{uuid.uuid4().hex[:8]}"
-        (fresh.repartition(self.buckets, "digest").select("digest", "rank", F.lit(attempt).alias("load"))
+        (self._unknown(new).select("digest", "rank", F.lit(attempt).alias("load"))
          .write.format("parquet").mode("append").partitionBy("load").bucketBy(self.buckets, "digest").sortBy("digest")
          .saveAsTable(self.table))
         return self.log.append(self.spark.createDataFrame([(attempt, self.buckets)], "load string, buckets int"), load)

@@ -86,7 +86,7 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     rows = materialize(exact_dedup.digests(read_table(spark, data_dir, "documents")), "digests")
     size = rows.agg(F.count("*").alias("n"), F.avg("id").alias("middle")).first()
-    index = exact_dedup.DigestIndex(spark, new_run_dir(spark, "exact_dedup"), buckets=max(8, size["n"] // 2_000_000))
+    index = exact_dedup.DigestIndex(spark, new_run_dir(spark, "exact_dedup"), buckets=size["n"] // 2_000_000)
     early = F.coalesce(F.col("id") <= F.lit(size["middle"]), F.lit(False))
     index.add(rows.where(early), "first")
     index.add(rows.where(~early), "later")
