@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tillwise.config import materialize, new_run_dir, table_path
-from tillwise.llm import (decontamination, exact_dedup, line_dedup, main_text, mixing, near_duplicates, quality, repeated_text,
+from tillwise.llm import (decontamination, exact_dedup, lexical_search, line_dedup, main_text, mixing, near_duplicates, quality, repeated_text,
                           token_counts, toxicity)
 
 
@@ -91,3 +91,8 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     index.add(rows.where(early), "first")
     index.add(rows.where(~early), "later")
     return exact_dedup.verdicts(rows, index).withColumnRenamed("id", "doc_id")
+
+
+def benchmark_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match the words of each benchmark item best."""
+    return lexical_search.search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
