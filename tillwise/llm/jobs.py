@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tillwise.config import materialize, new_run_dir, table_path
-from tillwise.llm import (decontamination, exact_dedup, lexical_search, line_dedup, main_text, mixing, near_duplicates, quality, repeated_text,
-                          token_counts, toxicity)
+from tillwise.llm import (decontamination, exact_dedup, lexical_search, line_dedup, main_text, mixing, near_duplicates, quality,
+                          repeated_text, token_alignment, token_counts, toxicity)
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -96,3 +96,13 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 documents that match the words of each benchmark item best."""
     return lexical_search.search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def token_alignment_counts(spark: SparkSession, data_dir: str, tokenizer: str = "byte_bpe_50k.json",
+                           other: str = "piece_bpe_32k.model") -> DataFrame:
+    """How the tokens of two tokenizers align in each document.
+
+    The vocabulary files lie in the folder that TOKENIZER_DIR names.
+    """
+    paths = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in (tokenizer, other)]
+    return token_alignment.alignment_report(read_table(spark, data_dir, "documents"), *paths)
