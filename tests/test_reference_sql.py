@@ -8,7 +8,7 @@ import pytest
 
 from compare import assert_same_rows
 from tillwise.plans import (basket_jobs, customers, exploration, ingest_jobs, landing, model_jobs,
-                            stream_jobs)
+                            stock_jobs, stream_jobs)
 from tillwise.plans.reference_sql import BY_JOB
 
 JOBS = {
@@ -55,9 +55,14 @@ JOBS = {
     "stream_monthly_sales": stream_jobs.stream_monthly_sales,
     "stream_customer_totals": stream_jobs.stream_customer_totals,
     "stream_top_products": stream_jobs.stream_top_products,
+    "stock_item_sales": stock_jobs.stock_item_sales,
+    "demand_forecast": stock_jobs.demand_forecast,
+    "strict_load": landing.strict_load,
+    "cohort_retention": customers.cohort_retention,
+    "high_spender_forecast": model_jobs.high_spender_forecast,
 }
 
-TABLES = ["invoice_lines", "line_feed", "csv_drops"]
+TABLES = ["invoice_lines", "line_feed", "csv_drops", "stock_items"]
 
 
 def _duckdb(folder):

@@ -13,7 +13,7 @@ import math
 from decimal import Decimal
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 RULE_SCHEMA = ("antecedent array<string>, consequent array<string>, "
@@ -100,18 +100,15 @@ def frequent_itemsets(basket_df: DataFrame, min_support: float = 0.05,
                     (F.col("freq") / F.lit(float(n))).alias("support")))
 
 
-def association_rules(itemsets: DataFrame, n_baskets: int, min_lift: float = 1.0,
-                      max_len: int | None = None) -> DataFrame:
+def rule_counts(itemsets: DataFrame, n_baskets: int, min_lift: float = 1.0) -> DataFrame:
     """Every split of a frequent itemset (2+ items) into antecedent A and
-    consequent C, kept when lift >= min_lift.
+    consequent C with lift >= min_lift, and the basket counts of A with C
+    (f_ac), of A (f_a) and of C (f_c).
 
-    A set of m items has 2^m - 2 splits; ``max_len`` caps the set size when
-    that is too many. Counts of A and C are joined from the itemsets, which
-    hold every subset of a frequent set.
+    A set of m items has 2^m - 2 splits. Counts of A and C are joined from the
+    itemsets, which hold every subset of a frequent set.
     """
     sets = itemsets.where(F.size("items") >= 2)
-    if max_len is not None:
-        sets = sets.where(F.size("items") <= max_len)
     masks = F.sequence(F.lit(1), F.pow(F.lit(2), F.size("items")).cast("int") - 2)
     split = sets.select("items", "freq", F.explode(masks).alias("mask"))
 
@@ -125,15 +122,21 @@ def association_rules(itemsets: DataFrame, n_baskets: int, min_lift: float = 1.0
     c = counts.withColumnRenamed("k", "consequent").withColumnRenamed("f", "f_c")
     rules = split.join(a, "antecedent").join(c, "consequent")
     n = F.lit(n_baskets).cast("decimal(38,0)")
-    f_ac = F.col("f_ac").cast("decimal(38,0)")
-    lhs = n * f_ac
+    lhs = n * F.col("f_ac").cast("decimal(38,0)")
     rhs = F.col("f_a").cast("decimal(38,0)") * F.col("f_c").cast("decimal(38,0)")
     lift_ok = lhs >= rhs if min_lift == 1.0 else lhs >= rhs * F.lit(Decimal(str(min_lift)))
-    return rules.where(lift_ok).select(
-        "antecedent", "consequent",
-        (F.col("f_ac") / F.lit(float(n_baskets))).alias("support"),
-        (F.col("f_ac") / F.col("f_a")).alias("confidence"),
-        (F.lit(float(n_baskets)) * F.col("f_ac") / (F.col("f_a") * F.col("f_c").cast("double"))).alias("lift"))
+    return rules.where(lift_ok).select("antecedent", "consequent", "f_ac", "f_a", "f_c")
+
+
+def association_rules(itemsets: DataFrame, n_baskets: int, min_lift: float = 1.0) -> DataFrame:
+    """Support, confidence and lift of every rule with lift >= min_lift."""
+    return rule_counts(itemsets, n_baskets, min_lift).select("antecedent", "consequent", *rule_metrics(F.lit(n_baskets)))
+
+
+def rule_metrics(n_baskets: Column) -> list[Column]:
+    n = n_baskets.cast("double")
+    return [(F.col("f_ac") / n).alias("support"), (F.col("f_ac") / F.col("f_a")).alias("confidence"),
+            (n * F.col("f_ac") / (F.col("f_a") * F.col("f_c").cast("double"))).alias("lift")]
 
 
 def _joined(c: str):

@@ -12,7 +12,7 @@ import math
 
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.operators.neighbours import knn_predict
@@ -63,19 +63,21 @@ def naive_bayes_model(train: DataFrame, features: list[str], label: str) -> Data
         f"{label} int, feature string, prior double, mean double, variance double")
 
 
-def naive_bayes_predict(test: DataFrame, params: list[dict]) -> DataFrame:
-    """Class maximising log prior + sum of Gaussian log densities; an exact
-    tie goes to class 0. The parameters are a handful of literals."""
+def _class_scores(params: list[dict]) -> dict[int, Column]:
+    """Log prior plus the sum of Gaussian log densities, for each class. The
+    parameters are a handful of literals."""
     scores = {}
     for p in params:
-        c = p["class"]
-        var = p["variance"]
-        if var <= 0:
-            var = 1e-300
+        var = p["variance"] if p["variance"] > 0 else 1e-300
         term = (F.lit(-0.5 * math.log(2 * math.pi * var))
                 - (F.col(p["feature"]) - F.lit(p["mean"])) ** 2 / F.lit(2.0 * var))
-        base = scores.get(c, F.lit(math.log(p["prior"])))
-        scores[c] = base + term
+        scores[p["class"]] = scores.get(p["class"], F.lit(math.log(p["prior"]))) + term
+    return scores
+
+
+def naive_bayes_predict(test: DataFrame, params: list[dict]) -> DataFrame:
+    """The class with the highest score; an exact tie goes to class 0."""
+    scores = _class_scores(params)
     classes = sorted(scores)
     best = F.lit(classes[0])
     best_score = scores[classes[0]]
@@ -85,6 +87,13 @@ def naive_bayes_predict(test: DataFrame, params: list[dict]) -> DataFrame:
     return test.select("customer_id", best.cast("int").alias("predicted"))
 
 
+def naive_bayes_probability(rows: DataFrame, params: list[dict]) -> DataFrame:
+    """Probability of class 1. Only the difference of the two scores enters the
+    exponential, so very unlikely rows still get a number from 0 to 1."""
+    scores = _class_scores(params)
+    return rows.select("customer_id", (1.0 / (1.0 + F.exp(scores[0] - scores[1]))).alias("probability"))
+
+
 def knn(train: DataFrame, test: DataFrame, features: list[str], label: str, k: int = 5) -> DataFrame:
     return knn_predict(train, test, features, label, k)
 

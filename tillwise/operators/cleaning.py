@@ -98,6 +98,17 @@ def require_valid_dates(tx: DataFrame) -> None:
             f"invoice_date does not parse as M/d/yyyy H:mm: {bad[0]['invoice_date']!r}")
 
 
+def undated_lines(tx: DataFrame) -> DataFrame:
+    """Every line that would survive cleaning but for its sale time, with its file."""
+    return keep_positive_lines(drop_missing_customer(tx)).where(parse_sale_time("invoice_date").isNull())
+
+
+def drop_files(tx: DataFrame, refused: DataFrame) -> DataFrame:
+    """Lines whose source_file has no row in ``refused``."""
+    names = refused.select(F.col("source_file").alias("_file")).distinct()
+    return tx.join(names, F.col("source_file").eqNullSafe(F.col("_file")), "left_anti")
+
+
 def clean_lines(tx: DataFrame, dedupe: bool = True) -> DataFrame:
     """Clean lines with the exact decimal ``line_value`` kept for sums.
 

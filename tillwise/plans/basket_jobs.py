@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillwise.config import materialize
 
 from tillwise.operators import baskets as bk
+from tillwise.operators import recommendations
 from tillwise.operators.cleaning import CLEAN_COLUMNS, filter_country
 from tillwise.plans.common import clean_input
 
@@ -138,10 +139,23 @@ def basket_rules_all_countries(spark: SparkSession, data_dir: str, n: int = TOP_
     return out
 
 
+def _all_lines(spark: SparkSession, data_dir: str, min_support: float):
+    """Baskets of every clean invoice with all products, their number and itemsets."""
+    b = bk.baskets(clean_input(spark, data_dir)).transform(materialize)
+    n_baskets = b.count()
+    return b, n_baskets, bk.frequent_itemsets(b, min_support, n_baskets).transform(materialize)
+
+
 def basket_rules_all_lines(spark: SparkSession, data_dir: str,
                            min_support: float = MIN_SUPPORT) -> DataFrame:
     """Itemsets and rules over every clean invoice, all products."""
-    b = bk.baskets(clean_input(spark, data_dir)).transform(materialize)
-    n_baskets = b.count()
-    sets = bk.frequent_itemsets(b, min_support, n_baskets).transform(materialize)
+    _, n_baskets, sets = _all_lines(spark, data_dir, min_support)
     return bk.association_rules(sets, n_baskets)
+
+
+def basket_recommendations(spark: SparkSession, data_dir: str,
+                           min_support: float = MIN_SUPPORT) -> DataFrame:
+    """What each basket lacks that its contents call for, for bundles and checkout offers."""
+    b, n_baskets, sets = _all_lines(spark, data_dir, min_support)
+    rules = recommendations.rules_by_rarest_item(bk.rule_counts(sets, n_baskets), sets).transform(materialize)
+    return recommendations.recommend(b, rules, n_baskets)

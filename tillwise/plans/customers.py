@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from tillwise.config import materialize
 
+from tillwise.operators import cohorts
 from tillwise.operators import features as feat
 from tillwise.operators import sketches
 from tillwise.operators.cleaning import clean_lines
@@ -50,3 +51,8 @@ def class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_median_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.approx_median_spend(feat.customer_spend(clean_input(spark, data_dir)))
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeat customers and their sales, by month of first purchase."""
+    return cohorts.cohort_retention(clean_input(spark, data_dir))

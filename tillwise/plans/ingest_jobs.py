@@ -6,13 +6,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.config import materialize, table_path
+from tillwise.config import materialize, new_run_dir, table_path
 from tillwise.functions import line_value
-from tillwise.operators.cleaning import (clean_lines, drop_missing_customer, keep_positive_lines,
-                                         parse_invoice_date)
+from tillwise.operators.cleaning import (clean_invoice_lines, clean_lines, drop_missing_customer,
+                                         keep_positive_lines, parse_invoice_date)
 from tillwise.operators.features import customer_features, label_high_spender
 from tillwise.plans.common import landed_lines
 from tillwise.sources.csv_drops import LINE_COLUMNS, parse_files
+from tillwise.sources.csv_files import read_exports
 from tillwise.sources.landed import SOURCE_COLUMNS
 from tillwise.sources.line_feed import classify, first_copies, quarantine_report, typed_messages
 from tillwise.streaming.tables import BatchLog, stable_root
@@ -56,6 +57,21 @@ def ingest_csv_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.read_part("lines", CSV_LINES).select(*LINE_COLUMNS)
 
 
+def load_csv_folder(spark: SparkSession, folder: str, table_dir: str | None = None) -> DataFrame:
+    """The clean lines of all CSV exports in a folder, whatever their column order.
+
+    Next to them, ``table_dir`` (a fresh folder by default) receives the verdict
+    on every file, with the missing column or "empty" for refused ones, and the
+    broken lines of the accepted files.
+    """
+    table_dir = table_dir or new_run_dir(spark, "load_csv_folder")
+    exports = read_exports(spark, folder, line_end="\r\n")
+    exports.files.write.parquet(f"{table_dir}/files")
+    exports.broken.write.parquet(f"{table_dir}/broken_lines")
+    clean_invoice_lines(exports.lines).write.parquet(f"{table_dir}/clean_lines")
+    return spark.read.parquet(f"{table_dir}/clean_lines")
+
+
 def feed_quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine_report(spark.read.parquet(table_path(data_dir, "line_feed")))
 

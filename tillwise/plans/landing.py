@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwise.config import new_run_dir
 from tillwise.operators import cleaning, explore, quality
 from tillwise.operators.cleaning import CLEAN_COLUMNS
 from tillwise.operators.features import customer_features
@@ -37,13 +38,23 @@ def drop_duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_invoice_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines a strict load would refuse; ``strict_load`` fails on them."""
+    """Lines that a strict load refuses their files for."""
     return cleaning.validate_invoice_dates(landed_lines(spark, data_dir))
 
 
-def strict_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the lines, failing when any otherwise-clean line is undated."""
-    return cleaning.clean_invoice_lines(landed_lines(spark, data_dir), on_bad_date="raise")
+def strict_load(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Clean lines of the export files whose sale times all parse.
+
+    One line that would be clean but for its sale time refuses its whole file.
+    ``table_dir`` (a fresh folder by default) receives those lines by file in
+    ``refused_lines``, and the result in ``clean_lines``.
+    """
+    table_dir = table_dir or new_run_dir(spark, "strict_load")
+    tx = landed_lines(spark, data_dir)
+    cleaning.undated_lines(tx).write.parquet(f"{table_dir}/refused_lines")
+    refused = spark.read.parquet(f"{table_dir}/refused_lines")
+    cleaning.clean_invoice_lines(cleaning.drop_files(tx, refused)).write.parquet(f"{table_dir}/clean_lines")
+    return spark.read.parquet(f"{table_dir}/clean_lines")
 
 
 def filter_country(spark: SparkSession, data_dir: str, country: str = "Germany",

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from tillwise.config import materialize
 
 from tillwise.operators import classification as clf
+from tillwise.operators import forecast
 from tillwise.operators import preprocessing as prep
 from tillwise.operators.features import FEATURE_COLUMNS, require_trainable
-from tillwise.plans.common import features_input
+from tillwise.plans.common import clean_input, features_input
 
 LABEL = "high_spender"
 SEED = 1
@@ -164,3 +165,8 @@ def naive_bayes_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaussian naive Bayes parameters on all customers' scaled features."""
     scaled = prep.scale_features(features_input(spark, data_dir), FEATURE_COLUMNS).transform(materialize)
     return clf.naive_bayes_model(scaled, [f"{f}_z" for f in FEATURE_COLUMNS], LABEL)
+
+
+def high_spender_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recent customers with the probability of high spending in the next three months."""
+    return forecast.high_spender_forecast(clean_input(spark, data_dir))

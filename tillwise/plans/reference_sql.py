@@ -345,6 +345,92 @@ SELECT CAST(row_number() OVER (ORDER BY sum(quantity) DESC, description) AS INTE
 FROM feed_clean WHERE description IS NOT NULL
 GROUP BY description ORDER BY rank LIMIT 10"""
 
+# Clean lines with their stock item: by code where one product has it, else by
+# code and a description equal but for case and spaces.
+_TIED = f"""
+{_CLEAN}, listed AS (
+  SELECT item_id, stock_code, description,
+         lower(trim(regexp_replace(description, ' +', ' ', 'g'))) AS name FROM stock_items
+), item AS (
+  SELECT stock_code, name, min(item_id) AS item_id, arg_min(description, item_id) AS item_description
+  FROM listed GROUP BY ALL
+), tied AS (
+  SELECT c.*, i.item_id, i.item_description FROM clean c JOIN item i
+    ON c.stock_code = i.stock_code
+   AND ((SELECT count(*) FROM item o WHERE o.stock_code = i.stock_code) = 1
+        OR i.name = lower(trim(regexp_replace(c.description, ' +', ' ', 'g'))))
+)"""
+
+STOCK_ITEM_SALES = f"""
+WITH {_TIED}
+SELECT item_id, stock_code, item_description AS description, CAST(sum(quantity) AS BIGINT) AS total_quantity,
+       CAST(sum(line_value) AS DOUBLE) AS sales, count(*) AS line_count
+FROM tied GROUP BY ALL"""
+
+ITEM_DEMAND_FORECAST = f"""
+WITH {_TIED},
+aged AS (
+  SELECT *, date_diff('month', invoice_month, (SELECT max(invoice_month) FROM tied)) AS age,
+         (SELECT max(invoice_month) FROM tied) AS last FROM tied
+), growth AS (
+  SELECT coalesce(CAST(sum(quantity) FILTER (WHERE age < 12) AS DOUBLE)
+                  / sum(quantity) FILTER (WHERE age BETWEEN 12 AND 23), 1) AS g FROM aged
+)
+SELECT item_id, item_description AS description, CAST(last + to_months(k) AS DATE) AS month,
+       CAST(coalesce(sum(quantity) FILTER (WHERE age = 12 - k), 0) AS BIGINT) AS last_year_quantity,
+       coalesce(sum(quantity) FILTER (WHERE age = 12 - k), 0) * any_value(g) AS forecast_quantity
+FROM aged, growth, (SELECT CAST(unnest([1, 2, 3]) AS INTEGER) AS k)
+WHERE age < 12 GROUP BY item_id, item_description, last, k"""
+
+CLEAN_LINES_OF_DATED_FILES = CLEAN_INVOICE_LINES.replace("FROM invoice_lines", f"""FROM (
+  SELECT * FROM invoice_lines WHERE source_file NOT IN (
+    SELECT source_file FROM invoice_lines
+    WHERE customer_id IS NOT NULL AND quantity > 0 AND unit_price > 0 AND ({_SALE_TIME}) IS NULL)) f""")
+
+COHORT_RETENTION = f"""
+WITH {_CLEAN},
+born AS (SELECT customer_id, min(invoice_month) AS cohort FROM clean GROUP BY 1),
+size AS (SELECT cohort, count(*) AS cohort_size FROM born GROUP BY 1)
+SELECT cohort, CAST(date_diff('month', cohort, invoice_month) AS INTEGER) AS months_since, cohort_size,
+       count(DISTINCT customer_id) AS n_active, count(DISTINCT customer_id) / cohort_size AS retention,
+       CAST(sum(line_value) AS DOUBLE) AS sales
+FROM clean JOIN born USING (customer_id) JOIN size USING (cohort) GROUP BY cohort, cohort_size, invoice_month"""
+
+_BEHAVIOUR = """
+  SELECT customer_id, ln(CAST(sum(line_value) AS DOUBLE)) AS spend, ln(count(DISTINCT invoice_no)) AS freq,
+         ln(CAST(sum(quantity) AS DOUBLE) / count(*)) AS qty
+  FROM aged WHERE age BETWEEN {} AND {} GROUP BY customer_id"""
+
+HIGH_SPENDER_PROBABILITIES = f"""
+WITH {_CLEAN},
+aged AS (
+  SELECT *, date_diff('month', invoice_month, (SELECT max(invoice_month) FROM clean)) AS age FROM clean
+), past AS ({_BEHAVIOUR.format(3, 14)}), recent AS ({_BEHAVIOUR.format(0, 11)}),
+outcome AS (
+  SELECT p.*, coalesce(CAST(sum(line_value) AS DOUBLE), 0) AS later
+  FROM past p LEFT JOIN (SELECT customer_id, line_value FROM aged WHERE age < 3) a USING (customer_id) GROUP BY ALL
+), labelled AS (
+  SELECT *, CAST(later > (SELECT median(later) FROM outcome) AS INTEGER) AS label FROM outcome
+), long AS (
+  SELECT customer_id, label, x.f AS f, x.v AS v FROM (
+    SELECT customer_id, label, unnest([{{'f': 1, 'v': spend}}, {{'f': 2, 'v': freq}}, {{'f': 3, 'v': qty}}]) AS x FROM labelled)
+), scale AS (
+  SELECT f, avg(v) AS m, CASE WHEN stddev_pop(v) > 0 THEN stddev_pop(v) ELSE 1 END AS s FROM long GROUP BY f
+), z AS (SELECT label, f, (v - m) / s AS z FROM long JOIN scale USING (f)
+), noise AS (SELECT 1e-9 * max(v) AS e FROM (SELECT var_pop(z) AS v FROM z GROUP BY f)
+), model AS (
+  SELECT label, f, avg(z) AS m, var_pop(z) + any_value(e) AS v, count(*) / (SELECT count(*) FROM labelled) AS prior
+  FROM z, noise GROUP BY label, f
+), scored AS (
+  SELECT customer_id, label, ln(any_value(prior)) + sum(-0.5 * ln(2 * pi() * model.v) - (( r.x.v - scale.m) / scale.s - model.m) ** 2
+                                                        / (2 * model.v)) AS score
+  FROM (SELECT customer_id, unnest([{{'f': 1, 'v': spend}}, {{'f': 2, 'v': freq}}, {{'f': 3, 'v': qty}}]) AS x FROM recent) r
+  JOIN scale ON scale.f = r.x.f JOIN model ON model.f = r.x.f GROUP BY customer_id, label
+), p AS (
+  SELECT customer_id, 1 / (1 + exp(least(700, sum(CASE label WHEN 0 THEN score ELSE -score END)))) AS probability FROM scored GROUP BY 1
+)
+SELECT customer_id, probability, CAST(probability > 0.5 AS INTEGER) AS predicted FROM p"""
+
 # Job name -> the statement of what it returns.
 BY_JOB = {
     "drop_missing_customer": DROP_MISSING_CUSTOMER,
@@ -390,4 +476,9 @@ BY_JOB = {
     "stream_monthly_sales": FEED_MONTHLY_SALES,
     "stream_customer_totals": FEED_CUSTOMER_TOTALS,
     "stream_top_products": FEED_TOP_PRODUCTS,
+    "stock_item_sales": STOCK_ITEM_SALES,
+    "demand_forecast": ITEM_DEMAND_FORECAST,
+    "strict_load": CLEAN_LINES_OF_DATED_FILES,
+    "cohort_retention": COHORT_RETENTION,
+    "high_spender_forecast": HIGH_SPENDER_PROBABILITIES,
 }

@@ -1,10 +1,7 @@
 """CSV export files stored as rows of (path, content).
 
-Each file's bytes are decoded as ISO-8859-1 and cut into lines at CR LF.
-The first non-empty line is the header; columns are found by name, in any
-order. Files that are empty or lack a required column are rejected whole;
-lines that break the quoting rule or have the wrong field count are
-quarantined with their path, line number and text.
+Each file's bytes are decoded as ISO-8859-1 and cut into lines at CR LF. The
+header is taken in the file's own row, so its lines need no join to find it.
 """
 
 from __future__ import annotations
@@ -12,65 +9,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.csv_record import record_is_well_formed, split_record
-from tillwise.sources.landed import CSV_HEADER_NAMES
-from tillwise.sources.records import typed_line
+from tillwise.sources.export_records import judge_header, parse_records
 
 LINE_COLUMNS = ["invoice_no", "stock_code", "description", "quantity", "invoice_date",
                 "unit_price", "customer_id", "country", "path", "line_no"]
 
 
-def file_lines(drops: DataFrame) -> DataFrame:
-    """``path, line_no, line`` for every non-empty line; line_no counts all
-    lines of the file from 1."""
-    text = F.decode(F.col("content"), "ISO-8859-1")
-    return (drops.select("path", F.posexplode(F.split(text, "\r\n")).alias("i", "line"))
-            .where(F.col("line") != "")
-            .select("path", (F.col("i") + 1).cast("int").alias("line_no"), "line"))
-
-
-def file_headers(drops: DataFrame, lines: DataFrame) -> DataFrame:
-    """One row per file: status, missing names, header fields and line."""
-    first = lines.groupBy("path").agg(F.min_by(F.struct("line_no", "line"), "line_no").alias("h"))
-    files = drops.select("path").join(first, "path", "left")
-    names = split_record(F.col("h.line"))
-    required = F.array(*[F.lit(n) for n in CSV_HEADER_NAMES])
-    missing = F.array_except(required, F.col("names"))
-    files = files.select("path", F.col("h.line_no").alias("header_no"),
-                         F.when(F.col("h.line").isNotNull(), names).alias("names"))
-    files = files.withColumn("missing_names", F.when(F.col("names").isNotNull(), missing))
-    status = (F.when(F.col("names").isNull(), "empty")
-              .when(F.size("missing_names") > 0, "missing_column")
-              .otherwise("accepted"))
-    return files.select(
-        "path", status.alias("status"),
-        F.when(F.size("missing_names") > 0, F.array_join("missing_names", ",")).alias("missing"),
-        "header_no", "names")
-
-
 def parse_files(drops: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(typed lines, quarantined lines, per-file report) of the files."""
-    lines = file_lines(drops)
-    headers = file_headers(drops, lines)
-    accepted = headers.where(F.col("status") == "accepted").select("path", "header_no", "names")
-    records = (lines.join(accepted, "path")
-               .where(F.col("line_no") > F.col("header_no")))
-    fields = split_record(F.col("line"))
-    records = records.withColumn("fields", F.when(record_is_well_formed(F.col("line")), fields))
-    broken = F.col("fields").isNull() | (F.size("fields") != F.size("names"))
-    records = records.withColumn("broken", broken)
-
-    def field(name: str):
-        return F.element_at(F.col("fields"), F.array_position(F.col("names"), F.lit(name)).cast("int"))
-
-    typed = records.where(~F.col("broken")).select(*typed_line(field), "path", "line_no")
-    quarantine = records.where(F.col("broken")).select("path", "line_no", F.col("line").alias("text"))
-    counts = records.groupBy("path").agg(F.count_if(~F.col("broken")).alias("n_records"),
-                                         F.count_if(F.col("broken")).alias("n_broken"))
-    report = (headers.join(counts, "path", "left")
-              .select("path", "status", "missing",
-                      F.when(F.col("status") == "accepted", F.coalesce("n_records", F.lit(0)))
-                      .otherwise(0).cast("bigint").alias("n_records"),
-                      F.when(F.col("status") == "accepted", F.coalesce("n_broken", F.lit(0)))
-                      .otherwise(0).cast("bigint").alias("n_broken")))
-    return typed, quarantine, report
+    cut = drops.select("path", F.split(F.decode(F.col("content"), "ISO-8859-1"), "\r\n").alias("lines"))
+    first = F.array_position(F.transform("lines", lambda line: line != ""), True).cast("int")
+    cut = cut.select("path", "lines", first.alias("header_no"))
+    header = F.when(F.col("header_no") > 0, F.try_element_at("lines", F.col("header_no")))
+    files = cut.select("path", "lines", "header_no", *judge_header(header))
+    records = (files.where(F.col("status") == "accepted")
+               .select("path", "header_no", "names", F.posexplode("lines").alias("i", "line"))
+               .select("path", (F.col("i") + 1).cast("int").alias("line_no"), "line", "names", "header_no")
+               .where((F.col("line") != "") & (F.col("line_no") > F.col("header_no"))))
+    parsed = parse_records(files.select("path", "status", "missing"), records)
+    return parsed.lines, parsed.broken, parsed.files
