@@ -6,6 +6,7 @@ from fractions import Fraction
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tillwise.operators import baskets as bk
 from tillwise.operators import recommendations as rec
@@ -48,7 +49,7 @@ def test_matches_brute_force(spark, seed):
     baskets = made_up_baskets(120, seed)
     frame = spark.createDataFrame(baskets, "invoice_no string, items array<string>")
     sets = bk.frequent_itemsets(frame, 0.05, len(baskets)).cache()
-    rules = rec.rules_by_rarest_item(bk.rule_counts(sets, len(baskets)), sets)
+    rules = rec.rules_by_rarest_item(bk.rule_counts(sets, F.lit(len(baskets))), sets)
     got = sorted(map(tuple, rec.recommend(frame, rules, len(baskets)).collect()))
     want = brute_force(baskets, 6)
     assert [r[:3] + r[5:] for r in got] == [r[:3] + r[5:] for r in want] and want

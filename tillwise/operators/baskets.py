@@ -100,41 +100,41 @@ def frequent_itemsets(basket_df: DataFrame, min_support: float = 0.05,
                     (F.col("freq") / F.lit(float(n))).alias("support")))
 
 
-def rule_counts(itemsets: DataFrame, n_baskets: int, min_lift: float = 1.0) -> DataFrame:
+def rule_counts(itemsets: DataFrame, n_baskets: Column, min_lift: float = 1.0, by: list[str] | None = None) -> DataFrame:
     """Every split of a frequent itemset (2+ items) into antecedent A and
-    consequent C with lift >= min_lift, and the basket counts of A with C
-    (f_ac), of A (f_a) and of C (f_c).
+    consequent C with lift >= min_lift, the basket counts of A with C (f_ac),
+    of A (f_a) and of C (f_c), and n_baskets.
 
     A set of m items has 2^m - 2 splits. Counts of A and C are joined from the
-    itemsets, which hold every subset of a frequent set.
+    itemsets, which hold every subset of a frequent set. With ``by``, itemsets of
+    different groups are kept apart; n_baskets may then be a column of theirs.
     """
-    sets = itemsets.where(F.size("items") >= 2)
+    by = by or []
     masks = F.sequence(F.lit(1), F.pow(F.lit(2), F.size("items")).cast("int") - 2)
-    split = sets.select("items", "freq", F.explode(masks).alias("mask"))
+    split = itemsets.where(F.size("items") >= 2).select(
+        *by, "items", "freq", n_baskets.cast("bigint").alias("n_baskets"), F.explode(masks).alias("mask"))
 
     def pick(bit: int):
         return F.expr(f"filter(items, (x, i) -> ((mask >> i) & 1) = {bit})")
 
-    split = split.select(pick(1).alias("antecedent"), pick(0).alias("consequent"),
-                         F.col("freq").alias("f_ac"))
-    counts = itemsets.select(F.col("items").alias("k"), F.col("freq").alias("f"))
-    a = counts.withColumnRenamed("k", "antecedent").withColumnRenamed("f", "f_a")
-    c = counts.withColumnRenamed("k", "consequent").withColumnRenamed("f", "f_c")
-    rules = split.join(a, "antecedent").join(c, "consequent")
-    n = F.lit(n_baskets).cast("decimal(38,0)")
-    lhs = n * F.col("f_ac").cast("decimal(38,0)")
+    split = split.select(*by, pick(1).alias("antecedent"), pick(0).alias("consequent"),
+                         F.col("freq").alias("f_ac"), "n_baskets")
+    a = itemsets.select(*by, F.col("items").alias("antecedent"), F.col("freq").alias("f_a"))
+    c = itemsets.select(*by, F.col("items").alias("consequent"), F.col("freq").alias("f_c"))
+    rules = split.join(a, [*by, "antecedent"]).join(c, [*by, "consequent"])
+    lhs = F.col("n_baskets").cast("decimal(38,0)") * F.col("f_ac").cast("decimal(38,0)")
     rhs = F.col("f_a").cast("decimal(38,0)") * F.col("f_c").cast("decimal(38,0)")
     lift_ok = lhs >= rhs if min_lift == 1.0 else lhs >= rhs * F.lit(Decimal(str(min_lift)))
-    return rules.where(lift_ok).select("antecedent", "consequent", "f_ac", "f_a", "f_c")
+    return rules.where(lift_ok).select(*by, "antecedent", "consequent", "f_ac", "f_a", "f_c", "n_baskets")
 
 
 def association_rules(itemsets: DataFrame, n_baskets: int, min_lift: float = 1.0) -> DataFrame:
     """Support, confidence and lift of every rule with lift >= min_lift."""
-    return rule_counts(itemsets, n_baskets, min_lift).select("antecedent", "consequent", *rule_metrics(F.lit(n_baskets)))
+    return rule_counts(itemsets, F.lit(n_baskets), min_lift).select("antecedent", "consequent", *rule_metrics())
 
 
-def rule_metrics(n_baskets: Column) -> list[Column]:
-    n = n_baskets.cast("double")
+def rule_metrics() -> list[Column]:
+    n = F.col("n_baskets").cast("double")
     return [(F.col("f_ac") / n).alias("support"), (F.col("f_ac") / F.col("f_a")).alias("confidence"),
             (n * F.col("f_ac") / (F.col("f_a") * F.col("f_c").cast("double"))).alias("lift")]
 

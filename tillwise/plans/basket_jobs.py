@@ -3,14 +3,12 @@ rules, the same for every country, and over all lines."""
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tillwise.config import materialize
 
 from tillwise.operators import baskets as bk
-from tillwise.operators import recommendations
+from tillwise.operators import itemset_bitmaps, recommendations
 from tillwise.operators.cleaning import CLEAN_COLUMNS, filter_country
 from tillwise.plans.common import clean_input
 
@@ -106,37 +104,16 @@ def basket_rules_all_countries(spark: SparkSession, data_dir: str, n: int = TOP_
                                min_support: float = MIN_SUPPORT) -> DataFrame:
     """The basket analysis for every country, all passing rules.
 
-    Top items and baskets are computed for all countries in one pass, with
-    a window per country; only FP-growth runs per country, over that
-    country's baskets. The loop runs over the distinct country spellings,
-    a list bounded by the country range, not by the data size.
+    Top items, baskets, itemsets and rules are computed for all countries in the
+    same jobs, however many countries or spellings there are.
     """
-    clean = clean_input(spark, data_dir).where(F.col("country").isNotNull())
+    clean = clean_input(spark, data_dir).where(F.col("country").isNotNull()).transform(materialize)
     top = bk.top_items_per_group(clean, "country", n).select("country", "description")
     kept = clean.join(top, ["country", "description"], "left_semi")
-    all_baskets = bk.baskets(kept, ["country", "invoice_no"]).transform(materialize)
-    sizes = sorted(all_baskets.groupBy("country").count().collect(), key=lambda r: r["country"])
-
-    def country_rules(row):
-        country_baskets = all_baskets.where(F.col("country") == F.lit(row["country"]))
-        sets = bk.frequent_itemsets(country_baskets, min_support, row["count"]).transform(materialize)
-        rules = bk.association_rules(sets, row["count"])
-        return rules.select(F.lit(row["country"]).alias("country"), "antecedent", "consequent",
-                            F.lit(row["count"]).cast("bigint").alias("n_baskets"),
-                            "support", "confidence", "lift")
-
-    # Countries are mined independently; a few threads let Spark run their
-    # FP-growth jobs side by side.
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        parts = list(pool.map(country_rules, sizes))
-    if not parts:
-        return spark.createDataFrame(
-            [], "country string, antecedent array<string>, consequent array<string>, "
-                "n_baskets bigint, support double, confidence double, lift double")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    baskets = bk.baskets(kept, ["country", "invoice_no"]).transform(materialize)
+    sets = itemset_bitmaps.frequent_itemsets(baskets, "country", "invoice_no", min_support).transform(materialize)
+    return bk.rule_counts(sets, F.col("n_baskets"), by=["country"]).select(
+        "country", "antecedent", "consequent", "n_baskets", *bk.rule_metrics())
 
 
 def _all_lines(spark: SparkSession, data_dir: str, min_support: float):
@@ -157,5 +134,5 @@ def basket_recommendations(spark: SparkSession, data_dir: str,
                            min_support: float = MIN_SUPPORT) -> DataFrame:
     """What each basket lacks that its contents call for, for bundles and checkout offers."""
     b, n_baskets, sets = _all_lines(spark, data_dir, min_support)
-    rules = recommendations.rules_by_rarest_item(bk.rule_counts(sets, n_baskets), sets).transform(materialize)
+    rules = recommendations.rules_by_rarest_item(bk.rule_counts(sets, F.lit(n_baskets)), sets).transform(materialize)
     return recommendations.recommend(b, rules, n_baskets)
