@@ -79,8 +79,8 @@ def test_knn_fixture(spark):
     assert pred == {10: 0, 11: 1}
 
 
-@pytest.mark.parametrize("seed", [3, 4])
-def test_knn_matches_brute_force_with_ties_and_outliers(spark, seed):
+@pytest.mark.parametrize("seed, crowd", [(3, 100_000), (4, 100_000), (5, 20)])
+def test_knn_matches_brute_force_with_ties_and_outliers(spark, seed, crowd):
     rng = random.Random(seed)
     pts = []
     for i in range(400):
@@ -95,7 +95,7 @@ def test_knn_matches_brute_force_with_ties_and_outliers(spark, seed):
     test = [(i, p) for i, p, _ in pts if not i % 4]
     tdf = spark.createDataFrame([(i, *p, y) for i, p, y in train], "customer_id long, a double, b double, c double, y int")
     qdf = spark.createDataFrame([(i, *p) for i, p in test], "customer_id long, a double, b double, c double")
-    got = {r["customer_id"]: r["predicted"] for r in knn_predict(tdf, qdf, ["a", "b", "c"], "y", 5).collect()}
+    got = {r["customer_id"]: r["predicted"] for r in knn_predict(tdf, qdf, ["a", "b", "c"], "y", 5, crowd=crowd).collect()}
     assert got == _brute_knn(train, test, 5)
 
 

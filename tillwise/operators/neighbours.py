@@ -17,6 +17,10 @@ every pending query at its own level; the training side is repeated only
 for the few levels in use. The top level's cells span the whole data, so
 the rounds end.
 
+A cell with very many training points is split by training id: each part is
+joined with the queries on its own, and the k nearest of a query are taken per
+part before they are merged.
+
 Two reductions keep dense spots cheap and change no answer: training
 points at one location keep only their k lowest ids (ties in distance go
 to the lower id, so the others can never be chosen), and test points at
@@ -45,12 +49,25 @@ def _start_cell_size(quartiles: list, n: int, per_cell: int) -> float:
     return (volume * per_cell / central) ** (1.0 / len(quartiles))
 
 
+def _split_crowded(points: DataFrame, probes: DataFrame, cell: list[str], key: str, limit: int) -> tuple[DataFrame, DataFrame]:
+    """Add ``_part``: the training points of a cell are dealt over parts of about
+    ``limit``, and the cell's probes go to all of them. There is at most one
+    crowded cell for each ``limit`` points, so their list is broadcast."""
+    crowded = (points.groupBy(*cell).agg(F.ceil(F.count("*") / F.lit(limit)).cast("int").alias("_parts"))
+               .where(F.col("_parts") > 1).transform(materialize))
+    parts = F.coalesce(F.col("_parts"), F.lit(1))
+    points = points.join(F.broadcast(crowded), cell, "left").withColumn("_part", F.pmod(F.xxhash64(key), parts).cast("int"))
+    probes = probes.join(F.broadcast(crowded), cell, "left").withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return points.drop("_parts"), probes.drop("_parts")
+
+
 def knn_predict(train: DataFrame, test: DataFrame, features: list[str], label: str,
-                k: int = 5, key: str = "customer_id", per_cell: int = 8) -> DataFrame:
+                k: int = 5, key: str = "customer_id", per_cell: int = 8, crowd: int = 100_000) -> DataFrame:
     """Majority label of the k nearest training rows for each test row.
 
     Returns ``key, predicted``: 1 when more than half of the neighbours are
-    labelled 1, else 0 (so with k = 5, when at least 3 are).
+    labelled 1, else 0 (so with k = 5, when at least 3 are). ``crowd`` is the
+    number of training points in a cell beyond which it is split.
     """
     d = len(features)
     t_cols = [f"t{i}" for i in range(d)]
@@ -102,8 +119,14 @@ def knn_predict(train: DataFrame, test: DataFrame, features: list[str], label: s
             *q_cols, "_level",
             *[(F.floor(F.col(q) / width_of).cast("long") + F.col(f"_o.o{i}")).alias(f"c{i}")
               for i, q in enumerate(q_cols)])
-        cand = (probes.join(cells_t, ["_level"] + [f"c{i}" for i in range(d)])
-                .select(*q_cols, "_level", key, "_label", dist2.alias("_d2")))
+        cell = ["_level"] + [f"c{i}" for i in range(d)]
+        if n_tr > crowd:  # below that, no cell can be crowded
+            cells_t, probes = _split_crowded(cells_t, probes, cell, key, crowd)
+            cand = probes.join(cells_t, [*cell, "_part"]).select(*q_cols, "_level", "_part", key, "_label", dist2.alias("_d2"))
+            in_part = Window.partitionBy(*q_cols, "_part").orderBy("_d2", key)
+            cand = cand.withColumn("_r", F.row_number().over(in_part)).where(F.col("_r") <= k)
+        else:
+            cand = probes.join(cells_t, cell).select(*q_cols, "_level", key, "_label", dist2.alias("_d2"))
         nearest = cand.withColumn("_r", F.row_number().over(by_query)).where(F.col("_r") <= k)
         summary = (pending.join(
             nearest.groupBy(*q_cols).agg(F.count("*").alias("_n"), F.max("_d2").alias("_far"),

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwise.streaming.feed import (broken_messages, clean_messages, feed_stream, run_to_end,
-                                     unique_messages)
+from tillwise.streaming.feed import (TYPED_SCHEMA, broken_messages, clean_messages, feed_stream,
+                                     first_copies, run_to_end)
 from tillwise.streaming.tables import UpsertTable, stable_root
 
 LINE_COLUMNS = ["invoice_no", "stock_code", "description", "quantity", "invoice_date",
@@ -23,16 +23,17 @@ def ingest_line_feed(spark: SparkSession, data_dir: str, files_per_trigger: int
     """Typed invoice lines of the feed, each message once; broken messages
     go to a quarantine table with their offsets.
 
-    Both outputs are file sinks, which commit each micro-batch exactly once
-    through the checkpoint.
+    The quarantine is a file sink and the lines are an upsert table; both commit
+    each micro-batch exactly once.
     """
     root = stable_root(spark, "ingest_line_feed", data_dir)
     stream = feed_stream(spark, data_dir, files_per_trigger=files_per_trigger)
     run_to_end(broken_messages(stream).writeStream.format("parquet")
                .option("path", f"{root}/quarantine").option("checkpointLocation", f"{root}/_ck_quarantine"))
-    run_to_end(unique_messages(stream).writeStream.format("parquet")
-               .option("path", f"{root}/lines").option("checkpointLocation", f"{root}/_ck_lines"))
-    return spark.read.parquet(f"{root}/lines").select(*LINE_COLUMNS)
+    table = UpsertTable(spark, f"{root}/lines", ["msg_key", "msg_value"])
+    run_to_end(first_copies(stream).writeStream.outputMode("update").foreachBatch(_upserting(table))
+               .option("checkpointLocation", f"{root}/_ck_lines"))
+    return table.current(f"msg_key string, msg_value string, line struct<{TYPED_SCHEMA}>").select("line.*").select(*LINE_COLUMNS)
 
 
 def _upserting(table: UpsertTable):

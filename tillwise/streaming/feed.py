@@ -10,15 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tillwise.functions import line_value, parse_sale_time
 from tillwise.sources.landed import SOURCE_COLUMNS
 from tillwise.sources.line_feed import FEED_SCHEMA, classify, typed_messages
 
-TYPED_SCHEMA = ("invoice_no string, stock_code string, description string, quantity bigint, "
-                "invoice_date string, unit_price decimal(10,2), customer_id bigint, "
-                "country string, msg_offset bigint, msg_time timestamp_ntz")
+TYPED_SCHEMA = ("invoice_no: string, stock_code: string, description: string, quantity: bigint, "
+                "invoice_date: string, unit_price: decimal(10,2), customer_id: bigint, "
+                "country: string, msg_offset: bigint, msg_time: timestamp_ntz")
 
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -44,34 +43,13 @@ def feed_stream(spark: SparkSession, folder: str, pattern: str = "line_feed*.par
     return reader.parquet(f"{folder.rstrip('/')}/{pattern}")
 
 
-def _first_copy_keeper():
-    """The state function for ``unique_messages``, built as a closure so
-    it ships to the Python workers by value."""
-
-    def keep_first(key, batches, state):
-        # Emit the lowest-offset copy of a message the first time its
-        # (key, value) is seen; later copies only find the state set.
-        best = None
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            row = pdf.loc[[pdf["msg_offset"].idxmin()]]
-            if best is None or int(row["msg_offset"].iloc[0]) < int(best["msg_offset"].iloc[0]):
-                best = row
-        if state.exists or best is None:
-            return
-        state.update((int(best["msg_offset"].iloc[0]),))
-        yield best.drop(columns=["msg_key", "msg_value", "feed_partition"])
-
-    return keep_first
-
-
-def unique_messages(stream: DataFrame) -> DataFrame:
-    """Typed lines of well-formed messages, each (key, value) once, carrying
-    the offset and time of its first copy."""
+def first_copies(stream: DataFrame) -> DataFrame:
+    """Well-formed messages by key and value, each with the typed line, offset and
+    time of its first copy. For update mode: a retried message comes again with
+    the same row, so the table behind it is upserted by key and value."""
     typed = typed_messages(classify(stream))
-    return typed.groupBy("msg_key", "msg_value").applyInPandasWithState(
-        _first_copy_keeper(), TYPED_SCHEMA, "first_offset long", "append", GroupStateTimeout.NoTimeout)
+    line = F.struct(*[c for c in typed.columns if c not in ("msg_key", "msg_value", "feed_partition")])
+    return typed.groupBy("msg_key", "msg_value").agg(F.min_by(line, "msg_offset").alias("line"))
 
 
 def broken_messages(stream: DataFrame) -> DataFrame:

@@ -13,14 +13,14 @@ from __future__ import annotations
 import hashlib
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from tillwise.config import shared_dir
 
 # Bump when the layout of stored tables changes, so old state is not reused.
-LAYOUT = "v6"
+LAYOUT = "v7"
 
 
 def stable_root(spark: SparkSession, job: str, source: str) -> str:
@@ -82,19 +82,12 @@ class BatchLog:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*[f"{f}/{name}" for f in folders])
 
-    def read(self, schema: str, with_batch: bool = False) -> DataFrame:
-        commits = self.committed()
-        if not commits:
-            out = self.spark.createDataFrame([], schema)
-            return out.withColumn("_batch", F.lit(None).cast("string")) if with_batch else out
-        parts = []
-        for batch, folder in commits.items():
-            part = self.spark.read.parquet(folder)
-            parts.append(part.withColumn("_batch", F.lit(batch)) if with_batch else part)
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+    def read(self, schema: str) -> DataFrame:
+        """The rows of all committed batches, read in one call."""
+        folders = sorted(self.committed().values())
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*folders)
 
 
 class UpsertTable(BatchLog):
@@ -109,10 +102,12 @@ class UpsertTable(BatchLog):
         self.keys = keys
 
     def upsert(self, df: DataFrame, epoch: int) -> bool:
-        return self.append(df, f"{epoch:012d}")
+        batch = f"{epoch:012d}"
+        return self.append(df.withColumn("_batch", F.lit(batch)), batch)
 
     def current(self, schema: str) -> DataFrame:
-        rows = self.read(schema, with_batch=True)
-        newest = Window.partitionBy(*self.keys).orderBy(F.desc("_batch"))
-        return (rows.withColumn("_r", F.row_number().over(newest))
-                .where(F.col("_r") == 1).drop("_r", "_batch"))
+        """The newest row of every key. Older ones drop out before the shuffle."""
+        rows = self.read(f"{schema}, _batch string")
+        values = [c for c in rows.columns if c not in (*self.keys, "_batch")]
+        newest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "_batch").alias("_row"))
+        return newest.select(*[F.col(c) if c in self.keys else F.col(f"_row.{c}").alias(c) for c in rows.columns if c != "_batch"])
