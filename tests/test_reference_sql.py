@@ -55,6 +55,9 @@ JOBS = {
     "stream_monthly_sales": stream_jobs.stream_monthly_sales,
     "stream_customer_totals": stream_jobs.stream_customer_totals,
     "stream_top_products": stream_jobs.stream_top_products,
+    "high_spender_weekdays": customers.high_spender_weekdays,
+    "order_values_by_country": customers.order_values_by_country,
+    "next_purchases": stock_jobs.next_purchases,
     "stock_item_sales": stock_jobs.stock_item_sales,
     "demand_forecast": stock_jobs.demand_forecast,
     "strict_load": landing.strict_load,

@@ -94,24 +94,18 @@ def _bins(lo: float, hi: float, bins: int) -> tuple[float, float, float]:
 def value_histogram(values: DataFrame, column: str = "total_price", bins: int = 50) -> DataFrame:
     """Equal-width bins from min to max; the last bin holds the maximum.
 
-    Bin b covers [lo + (b-1)w, lo + bw). The bin index is computed with a
-    division and then corrected against the same edge values that are
-    reported, so rounding never puts a value in a neighbouring bin. Empty
-    bins come from a right join with the ``bins`` bin numbers.
+    Bin b covers [lo + (b-1)w, lo + bw). Values are compared with the edges as
+    decimals of six places, which holds amounts of money exactly, so rounding
+    never puts a value in a neighbouring bin. Empty bins come from a left join
+    of the ``bins`` bin numbers.
     """
     spark = values.sparkSession
     n, lo, hi, _ = _range(values, column)
     if not n:
         return spark.createDataFrame([], "bin int, lower double, upper double, line_count bigint")
     lo, hi, w = _bins(float(lo), float(hi), bins)
-    v = F.col(column).cast("double")
-    guess = F.least(F.greatest(F.floor((v - F.lit(lo)) / F.lit(w)).cast("int") + 1, F.lit(1)),
-                    F.lit(bins))
-    lower = F.lit(lo) + (guess - 1) * F.lit(w)
-    upper = F.lit(lo) + guess * F.lit(w)
-    b = (F.when((v < lower) & (guess > 1), guess - 1)
-         .when((v >= upper) & (guess < bins), guess + 1)
-         .otherwise(guess))
+    v, first, last = (c.cast("decimal(26,6)") for c in (F.col(column), F.lit(lo), F.lit(hi)))
+    b = F.least(F.call_function("div", (v - first) * F.lit(bins), last - first) + 1, F.lit(bins)).cast("int")
     counts = values.where(v.isNotNull()).groupBy(b.alias("bin")).agg(F.count("*").alias("line_count"))
     grid = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
     out = grid.join(counts, "bin", "left").select(

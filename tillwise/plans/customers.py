@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from tillwise.config import materialize
 
-from tillwise.operators import cohorts
+from tillwise.operators import cohorts, orders
 from tillwise.operators import features as feat
 from tillwise.operators import sketches
 from tillwise.operators.cleaning import clean_lines
@@ -56,3 +56,14 @@ def approx_median_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeat customers and their sales, by month of first purchase."""
     return cohorts.cohort_retention(clean_input(spark, data_dir))
+
+
+def high_spender_weekdays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On which weekdays high spenders and other customers buy."""
+    lines = clean_input(spark, data_dir).transform(materialize)
+    return orders.weekday_sales(lines, feat.customer_features(lines))
+
+
+def order_values_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often customers of each country order, and for how much."""
+    return orders.order_values_by_country(clean_input(spark, data_dir).transform(materialize))

@@ -4,9 +4,10 @@ full clean, and the load report."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillwise.config import new_run_dir
-from tillwise.operators import cleaning, explore, quality
+from tillwise.config import materialize, new_run_dir
+from tillwise.operators import cleaning, explore, quality, returns
 from tillwise.operators.cleaning import CLEAN_COLUMNS
 from tillwise.operators.features import customer_features
 from tillwise.plans.common import landed_lines, write_table
@@ -57,6 +58,27 @@ def strict_load(spark: SparkSession, data_dir: str, table_dir: str | None = None
     return spark.read.parquet(f"{table_dir}/clean_lines")
 
 
+def net_invoice_lines(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Clean lines with the units that were returned later, and the value that is left.
+
+    ``table_dir`` (a fresh folder by default) receives the result in
+    ``net_lines`` and the number of returned units without a sale in
+    ``unmatched_returns``.
+    """
+    table_dir = table_dir or new_run_dir(spark, "net_invoice_lines")
+    tx = landed_lines(spark, data_dir)
+    sales = materialize(cleaning.clean_invoice_lines(tx).withColumn("line_id", F.monotonically_increasing_id()), "sales")
+    cancelled = materialize(returns.cancelled_units(sales, returns.returned_lines(tx)), "cancelled")
+    (cancelled.where("line_id is null").agg(F.coalesce(F.sum("returned_quantity"), F.lit(0)).alias("units"))
+     .write.parquet(f"{table_dir}/unmatched_returns"))
+    returned = F.coalesce("returned_quantity", F.lit(0))
+    kept = (F.col("quantity") - returned).cast("decimal(20,0)") * F.col("unit_price")
+    (sales.join(cancelled, "line_id", "left")
+     .select(*CLEAN_COLUMNS, returned.alias("returned_quantity"), kept.cast("double").alias("net_total"))
+     .write.parquet(f"{table_dir}/net_lines"))
+    return spark.read.parquet(f"{table_dir}/net_lines")
+
+
 def filter_country(spark: SparkSession, data_dir: str, country: str = "Germany",
                    exclude: bool = False) -> DataFrame:
     return cleaning.filter_country(landed_lines(spark, data_dir), country, exclude)

@@ -431,6 +431,43 @@ outcome AS (
 )
 SELECT customer_id, probability, CAST(probability > 0.5 AS INTEGER) AS predicted FROM p"""
 
+SALES_BY_WEEKDAY = f"""
+WITH {_CLEAN}, label AS ({_FEATURES}),
+days AS (
+  SELECT high_spender, CAST(isodow(invoice_date) AS INTEGER) AS weekday, count(DISTINCT invoice_no) AS n_invoices,
+         CAST(sum(line_value) AS DOUBLE) AS sales
+  FROM clean JOIN label USING (customer_id) GROUP BY 1, 2
+)
+SELECT *, n_invoices / sum(n_invoices) OVER (PARTITION BY high_spender) AS invoice_share FROM days"""
+
+ORDER_VALUES_BY_COUNTRY = f"""
+WITH {_CLEAN}, place AS (
+  SELECT invoice_no, country FROM clean WHERE country IS NOT NULL GROUP BY invoice_no, country
+  QUALIFY row_number() OVER (PARTITION BY invoice_no ORDER BY count(*) DESC, country) = 1
+), one AS (
+  SELECT invoice_no, p.country, CAST(sum(line_value) AS DOUBLE) AS value, list(DISTINCT customer_id) AS buyers
+  FROM clean LEFT JOIN place p USING (invoice_no) GROUP BY ALL
+)
+SELECT country, len(list_distinct(flatten(list(buyers)))) AS n_customers, count(*) AS n_orders,
+       count(*) / len(list_distinct(flatten(list(buyers)))) AS orders_per_customer, avg(value) AS mean_value,
+       quantile_cont(value, 0.25) AS q25, median(value) AS median_value, quantile_cont(value, 0.75) AS q75
+FROM one GROUP BY country"""
+
+ITEMS_BOUGHT_LATER = f"""
+WITH {_TIED},
+bought AS (SELECT DISTINCT customer_id, item_id, item_description AS d, CAST(invoice_date AS DATE) AS day FROM tied),
+first AS (SELECT customer_id, item_id, d, min(day) AS day FROM bought GROUP BY ALL),
+buyers AS (SELECT item_id, count(*) AS n FROM first GROUP BY 1),
+follows AS (
+  SELECT f.customer_id, f.item_id, f.d, b.item_id AS next_item_id, b.d AS next_d, min(b.day) - f.day AS days
+  FROM first f JOIN bought b ON b.customer_id = f.customer_id AND b.day > f.day
+  GROUP BY f.customer_id, f.item_id, f.d, b.item_id, b.d, f.day
+), total AS (SELECT count(DISTINCT customer_id) AS n FROM tied)
+SELECT item_id, d AS description, next_item_id, next_d AS next_description, count(*) AS n_customers,
+       count(*) / (SELECT n FROM total) AS support, count(*) / any_value(buyers.n) AS confidence, median(days) AS median_days
+FROM follows JOIN buyers USING (item_id) GROUP BY item_id, d, next_item_id, next_d
+HAVING count(*) * 20 >= (SELECT n FROM total)"""
+
 # Job name -> the statement of what it returns.
 BY_JOB = {
     "drop_missing_customer": DROP_MISSING_CUSTOMER,
@@ -476,6 +513,9 @@ BY_JOB = {
     "stream_monthly_sales": FEED_MONTHLY_SALES,
     "stream_customer_totals": FEED_CUSTOMER_TOTALS,
     "stream_top_products": FEED_TOP_PRODUCTS,
+    "high_spender_weekdays": SALES_BY_WEEKDAY,
+    "order_values_by_country": ORDER_VALUES_BY_COUNTRY,
+    "next_purchases": ITEMS_BOUGHT_LATER,
     "stock_item_sales": STOCK_ITEM_SALES,
     "demand_forecast": ITEM_DEMAND_FORECAST,
     "strict_load": CLEAN_LINES_OF_DATED_FILES,

@@ -9,16 +9,18 @@ silhouettes agree with the segmentation.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwise.config import materialize
 from tillwise.operators import clustering as cl
 from tillwise.operators import silhouette as sil
-from tillwise.operators.features import FEATURE_COLUMNS
+from tillwise.operators.features import FEATURE_COLUMNS, customer_aggregates
 from tillwise.operators.preprocessing import scale_features as _scale
-from tillwise.plans.common import features_input, write_table
+from tillwise.plans.common import clean_input, features_input, write_table
 
 Z = [f"{f}_z" for f in FEATURE_COLUMNS]
 K = 3
@@ -44,6 +46,36 @@ def kmeans_segments(spark: SparkSession, data_dir: str, k: int = K) -> DataFrame
     return labelled.select("customer_id", "cluster")
 
 
+def kmeans_segments_by_k(spark: SparkSession, data_dir: str, ks=range(2, 11)) -> DataFrame:
+    """The segments for every k a user may pick. A k above the number of
+    distinct customers has no rows."""
+    scaled = _scaled(spark, data_dir)
+    distinct = scaled.select(*Z).distinct().count()
+
+    def segments(k):
+        return cl.segment(scaled, Z, k, SEED)[0].select(F.lit(k).alias("k"), "customer_id", "cluster")
+
+    parts = _each_k([k for k in ks if k <= distinct], segments)
+    none = spark.createDataFrame([], "k int, customer_id bigint, cluster int")
+    return reduce(DataFrame.unionByName, parts, none)
+
+
+def segment_history(spark: SparkSession, data_dir: str, k: int = K) -> DataFrame:
+    """Each customer's segment in every quarter with a purchase.
+
+    All quarters are scaled and clustered together, so a segment means the same
+    throughout. The clusters are null when fewer than ``k`` points differ.
+    """
+    quarter = F.trunc(F.to_date("invoice_date"), "quarter")
+    lines = clean_input(spark, data_dir).withColumn("customer_id", F.struct("customer_id", quarter.alias("quarter")))
+    points = _scale(customer_aggregates(lines).transform(materialize), FEATURE_COLUMNS).withColumnRenamed("customer_id", "point")
+    if points.select(*Z).distinct().count() < k:
+        labelled = points.withColumn("cluster", F.lit(None).cast("int"))
+    else:
+        labelled, _ = cl.segment(points, Z, k, SEED, key="point")
+    return cl.neighbouring_quarters(labelled.select("point.customer_id", "point.quarter", *FEATURE_COLUMNS, "cluster"))
+
+
 def elbow_curve(spark: SparkSession, data_dir: str, ks=range(1, 11)) -> DataFrame:
     """Inertia for each k with at least k customers; k = 1 is the total sum
     of squares (MLlib rejects k = 1)."""
@@ -147,7 +179,6 @@ def business_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top three export markets, top product, number of segments and the
     most accurate classifier, from one run of each analysis."""
     from tillwise.operators.insights import business_insights as facts
-    from tillwise.plans.common import clean_input
     from tillwise.plans.model_jobs import classifier_comparison
     segments = _segmentation(spark, data_dir)
     scores = classifier_comparison(spark, data_dir)

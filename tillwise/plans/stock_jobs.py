@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.config import new_run_dir, table_path
+from tillwise.config import materialize, new_run_dir, table_path
+from tillwise.operators import orders
 from tillwise.operators import stock_items as stock
 from tillwise.operators.cleaning import CLEAN_COLUMNS
 from tillwise.plans.common import clean_input
@@ -29,3 +30,9 @@ def stock_item_sales(spark: SparkSession, data_dir: str, table_dir: str | None =
 def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Demand of each stock item in the next three months, for stock planning."""
     return stock.demand_forecast(_tied_lines(spark, data_dir))
+
+
+def next_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that customers come back for, to time follow-up offers."""
+    tied = _tied_lines(spark, data_dir).select("customer_id", "invoice_date", "item_id", "item_description")
+    return orders.next_purchases(materialize(tied))
