@@ -1,5 +1,7 @@
 """Main text of small made-up pages."""
 
+import time
+
 from tillwise.llm.main_text import extract_main_text, page_blocks
 
 ARTICLE = ("<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var t='</p>';</script></head><body>"
@@ -48,7 +50,26 @@ def test_class_words_never_hide_the_main_text():
         roles = {text: role for _, role, text in page_blocks(html)}
         assert roles == {"Before": "", "Story": "main", "Tell": "aside", "Two replies": "aside", "Nice": "aside", "Good": "aside",
                          "Links": "aside"}
-    assert page_blocks("<body class='has-sidebar'><p>Text</p></body>") == [("body.has-sidebar/p", "", "Text")]
+    assert [b[1:] for b in page_blocks("<body class='has-sidebar'><p>Text</p></body>")] == [("", "Text")]
+
+
+def test_headings_that_every_page_has_stay(spark):
+    page = ("<article><h1>Dish {0}</h1><h2>Ingredients</h2><ul><li>{0} eggs</li></ul><h2>Method</h2><p>Stir {0} times.</p>"
+            "<div class=tip><h2>Hungry?</h2><p>See our shop</p></div></article>")
+    got = _texts(spark, [(i, f"https://cook.org/{i}", page.format(i)) for i in range(12)])
+    assert all(got[i] == f"Dish {i}\nIngredients\n{i} eggs\nMethod\nStir {i} times." for i in range(12))
+
+
+def test_a_form_around_the_page_hides_no_article():
+    html = "<form><p>Search</p><article><p>Story</p><form><label>Your mail</label></form><p>End</p></article></form>"
+    assert [text for _, role, text in page_blocks(html) if role == "main"] == ["Story", "End"]
+
+
+def test_a_deeply_nested_page_takes_linear_time():
+    n = 90_000
+    start = time.process_time()
+    blocks = page_blocks("<div>x" * n + "</i>" * n + "</div>" * n)
+    assert len(blocks) == n and time.process_time() - start < 20
 
 
 def test_empty_table(spark):

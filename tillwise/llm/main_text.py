@@ -1,9 +1,11 @@
 """Main text of web pages by a style tree for each site.
 
 The pages of a host are laid over one another: a node of the site's tree stands
-for all elements with the same path of tags and classes. A node whose text
+for all containers with the same path of tags and classes. A node whose text
 differs from page to page has high entropy and carries content; one that
-repeats the same few texts is decoration. Branches of low importance go.
+repeats the same few texts is decoration. Branches of low importance go. A
+heading or paragraph belongs to the container it stands in, so one that repeats
+between changing ones stays.
 
 Tags and class names that say what they are, such as ``nav`` or ``article``,
 narrow a page down without counting, so a site with a single page works too.
@@ -12,8 +14,10 @@ narrow a page down without counting, so a site with a single page works too.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from hashlib import blake2b
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
@@ -22,9 +26,11 @@ from tillwise.config import materialize
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Never part of a page's text.
-HIDDEN = frozenset("head script style noscript template svg iframe object canvas select textarea button form".split())
+HIDDEN = frozenset("head script style noscript template svg iframe object canvas select textarea button".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span "
                    "strike strong sub sup time tt u var br wbr img".split())
+#: Blocks of text that are judged with the container around them.
+TEXT_LEVEL = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd td th tr pre blockquote figcaption caption hr".split())
 #: An opening tag ends these open elements, as browsers do.
 ENDS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
         "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -37,6 +43,15 @@ COMMENT_WORDS = frozenset("comment comments reply replies".split())
 MAIN_TAGS = frozenset({"article", "main"})
 
 
+class _Element(NamedTuple):
+    tag: str
+    #: Digest of the path of containers down to here.
+    branch: str
+    #: What the element and those around it say of themselves.
+    says: list[list[str]]
+    hidden: bool
+
+
 class _Blocks(HTMLParser):
     """Collects a page's blocks of text, each with its branch.
 
@@ -46,7 +61,8 @@ class _Blocks(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, list[str]]] = []  # tag, label, what the element says of itself
+        self.open: list[_Element] = [_Element("", "", [], False)]
+        self.n_open = Counter()
         self.text: list[str] = []
         self.found: list[tuple[str, list[list[str]], str]] = []
         self.had_article = False
@@ -55,21 +71,25 @@ class _Blocks(HTMLParser):
         text = " ".join("".join(self.text).split())
         self.text = []
         if text:
-            self.found.append(("/".join(x[1] for x in self.open if x[0] not in INLINE), [x[2] for x in self.open if x[2][0]], text))
+            self.found.append((self.open[-1].branch, self.open[-1].says, text))
+
+    def _close(self, k: int):
+        self.n_open.subtract(x.tag for x in self.open[k:])
+        del self.open[k:]
 
     def _says(self, tag: str, words: set[str], hidden: bool) -> str:
         if hidden or tag in HIDDEN:
             return "hidden"
         if tag in ASIDE_TAGS:
             return "aside"
-        by_words = "comments" if words & COMMENT_WORDS else "aside by words" if words & ASIDE_WORDS else ""
+        by_words = "comments" if words & COMMENT_WORDS else "aside by words" if words & ASIDE_WORDS or tag == "form" else ""
         if tag not in MAIN_TAGS:
             return "" if tag in ("html", "body") else by_words
         # After the first article, those marked as comments or inside such an element are comments.
         comments = tag == "article" and self.had_article
         if comments and by_words == "comments":
             return by_words
-        for _, _, says in self.open:
+        for says in self.open[-1].says:
             if says[0] == "aside by words" or says[0] == "comments" and not comments:
                 says[0] = ""
         self.had_article |= tag == "article"
@@ -85,11 +105,11 @@ class _Blocks(HTMLParser):
     def handle_starttag(self, tag, attrs):
         if tag not in INLINE:
             self._flush()
-            for k in range(len(self.open) - 1, -1, -1):
-                if self.open[k][0] in ENDS.get(tag, ()):
-                    del self.open[k:]
+            for k in range(len(self.open) - 1, 0, -1):
+                if self.open[k].tag in ENDS.get(tag, ()):
+                    self._close(k)
                     break
-                if self.open[k][0] not in INLINE and self.open[k][0] not in ("p", "td", "th", "li", "dd", "dt"):
+                if self.open[k].tag not in INLINE and self.open[k].tag not in ("p", "td", "th", "li", "dd", "dt"):
                     break
         elif tag == "br":
             self.text.append(" ")
@@ -98,21 +118,26 @@ class _Blocks(HTMLParser):
         names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
         words = set(re.split(r"[^a-z0-9]+", names.lower()))
         says = self._says(tag, words, any(k == "hidden" for k, _ in attrs))
-        self.open.append((tag, f"{tag}.{names.split()[0]}" if names.strip() else tag, [says]))
+        outer = self.open[-1]
+        branch = outer.branch
+        if tag not in INLINE and tag not in TEXT_LEVEL:
+            label = f"{branch} {tag}.{names.split()[0]}" if names.strip() else f"{branch} {tag}"
+            branch = blake2b(label.encode("utf-8", "replace"), digest_size=8).hexdigest()
+        self.open.append(_Element(tag, branch, [*outer.says, [says]] if says else outer.says, outer.hidden or says == "hidden"))
+        self.n_open[tag] += 1
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag):
-        for k in range(len(self.open) - 1, -1, -1):
-            if self.open[k][0] == tag:
-                if tag not in INLINE:
-                    self._flush()
-                del self.open[k:]
-                return
+        if not self.n_open[tag]:
+            return
+        if tag not in INLINE:
+            self._flush()
+        self._close(next(k for k in range(len(self.open) - 1, 0, -1) if self.open[k].tag == tag))
 
     def handle_data(self, data):
-        if not any(x[2][0] == "hidden" for x in self.open):
+        if not self.open[-1].hidden:
             self.text.append(data)
 
 
@@ -146,7 +171,8 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
     of the entropy that all-different texts would have. Pages that are equal but
     for asides count once, so a copied article does not look like decoration.
     White space in a block becomes one space and blocks are joined by a line
-    break. Null and empty pages have an empty text.
+    break. Null and empty pages have an empty text. Pages are parsed whole; time
+    and memory grow with their length, also when elements are nested deeply.
     """
     schema = ("page_id long, url string, host string, blocks array<struct<branch:string,role:string,text:string>>, "
               "tree array<struct<branch:string,text:long>>")
