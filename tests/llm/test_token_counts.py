@@ -1,11 +1,13 @@
 """Token totals against counts worked out by hand."""
 
 import base64
+import os
 
 import pytest
+import tiktoken
 
 from tillwise.config import new_run_dir
-from tillwise.llm.token_counts import TokenTotals, count_tokens, insert_documents
+from tillwise.llm.token_counts import PATTERN, TokenTotals, count_tokens, insert_documents, text_tokens
 
 COLUMNS = "kind string, source string, lang string, tokenizer string, tokens long, old_tokens long"
 
@@ -43,3 +45,14 @@ def test_documents(spark, ranks):
     totals = insert_documents(docs, ranks, TokenTotals(spark, new_run_dir(spark, "totals")), "1")
     assert {tuple(r) for r in totals.collect()} == {
         ("s", "en", "tiny.tiktoken", 2, 3), (None, None, "tiny.tiktoken", 1, 0), ("t", "en", "tiny.tiktoken", 1, 2)}
+
+
+def test_long_white_space_counts_like_any_other():
+    folder = os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    for space in (" " * 20_000, " \n" * 7_000 + "\t", "　" * 12_000 + " "):
+        for text in (space, "a" + space, space + "b c", "a." + space + "b" + space + "\x1f c"):
+            assert text_tokens(encoding, text) == len(encoding.encode_ordinary(text))
+    assert text_tokens(encoding, "a" + " " * 1_000_000 + "b") > 1

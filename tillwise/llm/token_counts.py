@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -19,15 +20,33 @@ from tillwise.streaming.tables import BatchLog
 
 #: How the byte-level vocabularies split text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space that the tokenizer's pattern cannot take at once.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 TOTALS = "source string, lang string, tokenizer string, documents long, tokens long"
 
 
+def text_tokens(encoding, text: str) -> int:
+    """Number of tokens of a text of any length.
+
+    The pattern makes one piece of a run of white space, without its last
+    character where a word follows. Long runs are cut out and encoded as that
+    piece, which gives the same tokens.
+    """
+    n = at = 0
+    for run in LONG_SPACE.finditer(text) if len(text) >= 10_000 else ():
+        end = run.end() if run.end() == len(text) else run.end() - 1
+        n += len(encoding.encode_ordinary(text[at:run.start()])) + len(encoding._encode_single_piece(text[run.start():end]))
+        at = end
+    return n + len(encoding.encode_ordinary(text[at:]))
+
+
 def count_tokens(docs: DataFrame, ranks_path: str, text_col: str = "text") -> DataFrame:
     """``row`` (the input row as a struct) and ``tokens`` for every document.
 
     ``ranks_path`` is a vocabulary file of base64 tokens and ranks on the
     machine that submits the job; tasks receive its content. Null and empty
-    texts have no tokens. Special tokens in a text count as ordinary text.
+    texts have no tokens. Special tokens in a text count as ordinary text. Texts
+    are encoded whole; memory grows with the longest.
     """
     with open(ranks_path, "rb") as lines:
         vocabulary = lines.read()
@@ -39,7 +58,7 @@ def count_tokens(docs: DataFrame, ranks_path: str, text_col: str = "text") -> Da
         if not encodings:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
             encodings.append(tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}))
-        return [pa.array([len(encodings[0].encode_ordinary(t.as_py())) for t in texts], pa.int64())]
+        return [pa.array([text_tokens(encodings[0], t.as_py()) for t in texts], pa.int64())]
 
     return ft.map_texts(docs, text_col, compute, "tokens long")
 
