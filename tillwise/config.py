@@ -46,5 +46,5 @@ def materialize(df, name: str = "stage"):
     """
     spark = df.sparkSession
     path = f"{new_run_dir(spark, 'stages')}-{name}"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return spark.read.parquet(path)
