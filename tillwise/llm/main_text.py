@@ -200,6 +200,7 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
     importance = (F.log("n") - F.col("n_log_n") / F.col("n")) / F.log("n")
     low = (spread.where((F.col("n") >= least_pages) & (importance < least_importance))
            .groupBy(F.col("host").alias("site")).agg(F.collect_set("branch").alias("low")))
+    low = materialize(low, "low-branches")  # stored, so its size is known and a small one goes to the pages instead of the reverse
 
     keep = F.filter("blocks", lambda b: (b["role"] == F.when(has_main, "main").otherwise(""))
                     & ~F.coalesce(F.array_contains("low", b["branch"]), F.lit(False)))
