@@ -29,41 +29,46 @@ def returned_lines(tx: DataFrame) -> DataFrame:
     return parse_invoice_date(lines).dropDuplicates(SOURCE_COLUMNS)
 
 
-def cancel(events: Iterator[tuple]) -> Iterator[tuple]:
-    """(sale, units) for every cancellation; units that nothing covers have no sale.
-
-    ``events`` are (customer, product, sale, quantity) in order; returns have
-    negative quantities and no sale.
-    """
-    key, open_sales = None, []
-    for customer, product, sale, quantity in events:
-        if (customer, product) != key:
-            key, open_sales = (customer, product), []
-        if quantity > 0:
-            open_sales.append([sale, quantity])
-            continue
-        left = -quantity
-        while left and open_sales:
-            units = min(left, open_sales[-1][1])
-            yield open_sales[-1][0], units
-            left -= units
-            open_sales[-1][1] -= units
-            if not open_sales[-1][1]:
-                open_sales.pop()
-        if left:
-            yield None, left
-
-
-def _cancel_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    events = (event for batch in batches for event in zip(*(column.to_pylist() for column in batch.columns)))
-    rows = []
-    for row in cancel(events):
-        rows.append(row)
-        if len(rows) == 10_000:
+def _canceller():
+    """The function for ``mapInArrow``, built as a closure so it ships to the
+    Python workers by value."""
+
+    def cancel(events: Iterator[tuple]) -> Iterator[tuple]:
+        """(sale, units) for every cancellation; units that nothing covers have no sale.
+
+        ``events`` are (customer, product, sale, quantity) in order; returns have
+        negative quantities and no sale.
+        """
+        key, open_sales = None, []
+        for customer, product, sale, quantity in events:
+            if (customer, product) != key:
+                key, open_sales = (customer, product), []
+            if quantity > 0:
+                open_sales.append([sale, quantity])
+                continue
+            left = -quantity
+            while left and open_sales:
+                units = min(left, open_sales[-1][1])
+                yield open_sales[-1][0], units
+                left -= units
+                open_sales[-1][1] -= units
+                if not open_sales[-1][1]:
+                    open_sales.pop()
+            if left:
+                yield None, left
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        events = (event for batch in batches for event in zip(*(column.to_pylist() for column in batch.columns)))
+        rows = []
+        for row in cancel(events):
+            rows.append(row)
+            if len(rows) == 10_000:
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], ["line_id", "units"])
+                rows = []
+        if rows:
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], ["line_id", "units"])
-            rows = []
-    if rows:
-        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], ["line_id", "units"])
+
+    return run
 
 
 def cancelled_units(sales: DataFrame, returns: DataFrame) -> DataFrame:
@@ -74,5 +79,5 @@ def cancelled_units(sales: DataFrame, returns: DataFrame) -> DataFrame:
     events = affected.unionByName(returns.select(*columns, F.lit(None).cast("bigint").alias("line_id")))
     # A return comes after the sales of its own minute.
     ordered = events.repartition(*PRODUCT).sortWithinPartitions(*PRODUCT, "invoice_date", F.col("line_id").isNull(), *TIES)
-    return (ordered.select(*PRODUCT, "line_id", "quantity").mapInArrow(_cancel_batches, "line_id bigint, units bigint")
+    return (ordered.select(*PRODUCT, "line_id", "quantity").mapInArrow(_canceller(), "line_id bigint, units bigint")
             .groupBy("line_id").agg(F.sum("units").alias("returned_quantity")))
