@@ -15,15 +15,17 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from tillwise.config import materialize
 from tillwise.llm import flat_text as ft
 from tillwise.llm.components import smallest_linked
 
-#: Words of 64 bits in a document's two bitmaps: a narrow one for the many
-#: comparisons inside tiles, and a wide one for the pairs that it leaves open.
-NARROW, WIDE = 8, 64
+#: Words of 64 bits in the narrow bitmap of a document, for the many comparisons inside tiles.
+NARROW = 8
+#: Shingles that a task counts at a time when it looks for frequent ones.
+COUNTED = 4_000_000
 
 
 def shingle_sets(batches, words: int, frequent: np.ndarray):
@@ -58,7 +60,7 @@ def frequent_shingles(texts: DataFrame, words: int, share: float) -> np.ndarray:
     none = np.zeros(0, np.uint64)
 
     def count(batches):
-        kept, n = [], 0
+        kept, n, size = [], 0, 0
 
         def counted():
             values, counts = np.unique(np.concatenate(kept), return_counts=True)
@@ -68,10 +70,10 @@ def frequent_shingles(texts: DataFrame, words: int, share: float) -> np.ndarray:
 
         for _, _, shingles in shingle_sets(batches, words, none):
             kept.append(shingles)
-            n += 1
-            if n == 2000:
+            n, size = n + 1, size + len(shingles)
+            if size >= COUNTED:
                 yield counted()
-                kept, n = [], 0
+                kept, n, size = [], 0, 0
         if kept:
             yield counted()
 
@@ -81,6 +83,11 @@ def frequent_shingles(texts: DataFrame, words: int, share: float) -> np.ndarray:
     return np.sort(rows["shingle"].to_numpy(dtype=np.int64).view(np.uint64))
 
 
+def _wide_bits(n: int) -> int:
+    """Bits of the bitmap for pairs that the narrow one leaves open: a power of two, four per shingle at least."""
+    return max(64, 1 << (4 * n - 1).bit_length())
+
+
 def _summaries(texts: DataFrame, words: int, percent: int, frequent: np.ndarray) -> DataFrame:
     """Per document: set size, two set hashes, two bitmaps, and the shingles that make its tiles."""
     def summarise(batches):
@@ -100,7 +107,7 @@ def _summaries(texts: DataFrame, words: int, percent: int, frequent: np.ndarray)
         for batch, i, shingles in shingle_sets(batches, words, frequent):
             n = len(shingles)
             spread = ft.mix(shingles)
-            for name, size in (("narrow", NARROW * 64), ("wide", WIDE * 64)):
+            for name, size in (("narrow", NARROW * 64), ("wide", _wide_bits(n))):
                 bits = np.zeros(size, dtype=np.uint8)
                 bits[(spread % np.uint64(size)).astype(np.int64)] = 1
                 rows[name].append(np.packbits(bits))
@@ -154,13 +161,22 @@ def _bitmaps_allow(n_a, bits_a, n_b, bits_b, percent: int):
 
 
 def _open_by_wide_bitmaps(batches, percent: int):
-    """The same bound on the wide bitmaps, for a stream of pair batches."""
+    """The same bound on the wide bitmaps, for a stream of pair batches.
+
+    Of two bitmaps of different widths, the wider one is folded to the other's.
+    """
     for batch in batches:
         n_a, n_b = (batch.column(k).to_numpy() for k in (2, 3))
-        a, b = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint64).reshape(-1, WIDE) for k in (4, 5))
-        most = np.minimum(n_a - np.bitwise_count(a & ~b).sum(axis=1, dtype=np.int64),
-                          n_b - np.bitwise_count(b & ~a).sum(axis=1, dtype=np.int64))
-        yield batch.select([0, 1]).filter(pa.array((100 + percent) * most >= percent * (n_a + n_b)))
+        widths = np.stack([pc.binary_length(batch.column(k)).to_numpy() for k in (4, 5)], axis=1) // 8
+        keep = np.zeros(batch.num_rows, dtype=bool)
+        for pair in np.unique(widths, axis=0):
+            rows = np.flatnonzero((widths == pair).all(axis=1))
+            a, b = (np.bitwise_or.reduce(np.frombuffer(b"".join(batch.column(k).take(pa.array(rows)).to_pylist()), np.uint64)
+                                         .reshape(len(rows), -1, pair.min()), axis=1) for k in (4, 5))
+            most = np.minimum(n_a[rows] - np.bitwise_count(a & ~b).sum(axis=1, dtype=np.int64),
+                              n_b[rows] - np.bitwise_count(b & ~a).sum(axis=1, dtype=np.int64))
+            keep[rows] = (100 + percent) * most >= percent * (n_a[rows] + n_b[rows])
+        yield batch.select([0, 1]).filter(pa.array(keep))
 
 
 def _linked(pairs: DataFrame, summaries: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -194,7 +210,7 @@ def _linked(pairs: DataFrame, summaries: DataFrame, texts: DataFrame, words: int
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                          words: int = 5, percent: int = 80, frequent_share: float = 0.002) -> DataFrame:
+                          words: int = 5, percent: int = 80, frequent_share: float = 0.0002) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every document.
 
     Words are runs of anything but ASCII white space, with A-Z in lower case. A
