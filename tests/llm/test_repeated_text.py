@@ -44,5 +44,17 @@ def test_report_matches_brute_force(spark, length, shard):
     assert {r[0]: tuple(r[1:]) for r in got.collect()} == _expected(rows, length)
 
 
+def test_one_phrase_in_many_surroundings(spark):
+    """Made-up texts around one phrase: its group outgrows a shard many times."""
+    rng = random.Random(3)
+    text = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    phrase = text(380)
+    rows = [text(rng.randint(0, 300)) + phrase + text(rng.randint(0, 300)) for _ in range(1500)]
+    rows += [rows[7][:-3], "x" + rows[8]]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    got = repeated_text.repeat_report(docs, shard_bytes=20_000)
+    assert {r[0]: tuple(r[1:]) for r in got.collect()} == _expected(list(enumerate(rows)), 400)
+
+
 def test_empty_table(spark):
     assert repeated_text.repeat_report(spark.createDataFrame([], "doc_id long, text string")).collect() == []

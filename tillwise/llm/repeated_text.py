@@ -8,7 +8,10 @@ not fit anywhere, so the text is cut into pieces that put equal strings into
 the same shard: each window of ``length`` bytes picks the part of ``ANCHOR``
 bytes with the smallest hash as its anchor. Equal windows pick equal anchors,
 so a shard that holds all text around one anchor sees all their repeats. Only
-anchors that stand at two places or more are followed up.
+anchors that stand at two places or more are followed up. Where the text around
+one anchor is too much for a shard, its windows are halved by where the anchor
+stands in them. All windows of a half share a longer core than the anchor, and
+equal windows share it too, so the half falls apart into a group for each core.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ import hashlib
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from tillwise.config import materialize
 from tillwise.llm import flat_text as ft
@@ -77,6 +80,11 @@ def _anchor_rows(batches, length: int):
                                              ["anchor", "id", "at"])
 
 
+def _digest(data: bytes, *context: int) -> int:
+    key = b"".join(x.to_bytes(8, "little", signed=True) for x in context)
+    return int.from_bytes(hashlib.blake2b(data, digest_size=8, key=key).digest(), "little", signed=True)
+
+
 def _pieces(batches, length: int):
     """The text around each wanted anchor, as far as a window with it can reach.
 
@@ -93,8 +101,7 @@ def _pieces(batches, length: int):
                     start = max(at - reach, 0)
                     starts.setdefault((at - start, data[start:at + length]), []).append(start)
                 for (before, piece), own in starts.items():
-                    digest = hashlib.blake2b(piece, digest_size=8, key=before.to_bytes(8, "little")).digest()
-                    for name, value in zip(rows, (found["anchor"], int.from_bytes(digest, "little", signed=True), key, own, piece)):
+                    for name, value in zip(rows, (found["anchor"], _digest(piece, before), key, own, before, piece)):
                         rows[name].append(value)
                     size += len(piece)
             if size > SHARD_BYTES:
@@ -104,7 +111,33 @@ def _pieces(batches, length: int):
 
 
 _PIECES = pa.schema([("anchor", pa.int64()), ("piece", pa.int64()), ("id", pa.int64()), ("starts", pa.list_(pa.int64())),
-                     ("bytes", pa.binary())])
+                     ("before", pa.int64()), ("bytes", pa.binary())])
+_PLACE = pa.struct([("id", pa.int64()), ("start", pa.int64())])
+_HALVES = pa.schema([(name, pa.int64()) for name in ("core", "part", "anchor", "piece", "shift", "before", "low", "high")]
+                    + [("first", _PLACE), ("last", _PLACE), ("bytes", pa.binary())])
+
+
+def _halves(batches, length: int):
+    """Each piece cut in two: the windows that start early and those that start late.
+
+    ``low`` and ``high`` bound the starts of a group's windows, counted from the
+    anchor. ``core`` names the bytes that all windows of the half share, and
+    ``shift`` says where the half begins in the first, uncut piece.
+    """
+    for batch in batches:
+        rows = []
+        for row in batch.to_pylist():
+            data, before, middle = row["bytes"], row["before"], (row["low"] + row["high"]) // 2
+            for low, high in ((row["low"], middle), (middle + 1, row["high"])):
+                start, end = max(low, -before), min(high, len(data) - before - length)
+                if start > end:
+                    continue
+                cut, half = before + start, data[before + start:before + end + length]
+                places = {k: {"id": row[k]["id"], "start": row[k]["start"] + cut} for k in ("first", "last")}
+                rows.append(row | places | {
+                    "core": _digest(data[before + high:before + low + length], row["core"], low), "part": _digest(half, -start),
+                    "shift": row["shift"] + cut, "before": -start, "low": low, "high": high, "bytes": half})
+        yield pa.RecordBatch.from_pylist(rows, schema=_HALVES)
 
 
 def _repeats_in_shard(shard: pa.Table, length: int) -> pa.RecordBatch:
@@ -173,12 +206,62 @@ def _shards(batches, length: int, shard_bytes: int):
         yield _repeats_in_shard(pa.concat_tables(kept), length)
 
 
+def _distinct(pieces: DataFrame, group: str, piece: str, *more: str) -> DataFrame:
+    """One row for equal pieces of a group, with the first and the last of their places."""
+    return pieces.groupBy(group, piece).agg(F.min("first").alias("first"), F.max("last").alias("last"),
+                                            *[F.first(c).alias(c) for c in ("bytes", *more)])
+
+
+def _group_sizes(pieces: DataFrame, group: str, piece: str) -> DataFrame:
+    """Per group with text from two places or more: the bytes of its distinct pieces."""
+    one = pieces.groupBy(group, piece).agg(F.min("first").alias("first"), F.max("last").alias("last"),
+                                           F.max(F.octet_length("bytes")).alias("size"))
+    return materialize(one.groupBy(group).agg(F.sum("size").alias("size"), F.min("first").alias("first"), F.max("last").alias("last"))
+                       .where("first <> last").select(group, "size"), "sizes")
+
+
+def _repeats(distinct: DataFrame, length: int, shard_bytes: int) -> DataFrame:
+    """(anchor, piece, spans) of the pieces with repeated windows."""
+    return (distinct.repartition("anchor").sortWithinPartitions("anchor")
+            .mapInArrow(lambda batches: _shards(batches, length, shard_bytes), "anchor long, piece long, spans array<long>")
+            .where(F.size("spans") > 0))
+
+
+def _moved(spans: str, by) -> Column:
+    return F.transform(spans, lambda x: x + by)
+
+
+def _repeats_in_large_groups(distinct: DataFrame, length: int, shard_bytes: int) -> DataFrame:
+    """The same for anchors with more text than a shard holds.
+
+    Groups that stay too large are halved again. It ends when a group has one
+    window, since all its pieces are equal then.
+    """
+    rows = distinct.select(F.col("anchor").alias("core"), F.col("piece").alias("part"), "anchor", "piece", F.lit(0).cast("long").alias("shift"),
+                           "before", F.lit(min(ANCHOR, length) - length).cast("long").alias("low"), F.lit(0).cast("long").alias("high"),
+                           "first", "last", "bytes")
+    schema, found = rows.schema, None
+    while True:
+        halves = materialize(rows.mapInArrow(lambda batches: _halves(batches, length), schema), "halves")
+        sizes = _group_sizes(halves, "core", "part")
+        small = halves.join(sizes.where(F.col("size") <= shard_bytes), "core", "left_semi")
+        repeats = _repeats(_distinct(small, "core", "part").withColumnsRenamed({"core": "anchor", "part": "piece"}), length, shard_bytes)
+        here = (small.select("core", "part", "anchor", "piece", "shift").join(repeats.toDF("core", "part", "spans"), ["core", "part"])
+                .select("anchor", "piece", _moved("spans", F.col("shift")).alias("spans")))
+        found = here if found is None else found.union(here)
+        large = sizes.where(F.col("size") > shard_bytes)
+        if large.isEmpty():
+            return found
+        rows = halves.join(large, "core", "left_semi").select(schema.names)
+
+
 def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 400,
                    shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """(id, spans): the repeated byte ranges of each document that has any.
 
     ``spans`` holds start, end, start, end, ... in no order, and ranges may
-    overlap. Ids must be unique and not null.
+    overlap. Ids must be unique and not null. ``shard_bytes`` bounds the text of
+    a suffix array and must be ``length`` at least.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")).where(
         F.octet_length("text") >= length)
@@ -187,15 +270,18 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     wanted = shared.groupBy("id").agg(F.collect_list(F.struct("anchor", "at")).alias("anchors"))
     pieces = materialize(texts.join(wanted, "id").select("id", "text", "anchors")
                          .mapInArrow(lambda batches: _pieces(batches, length),
-                                     "anchor long, piece long, id long, starts array<long>, bytes binary"), "pieces")
-    first, last = (F.struct("id", pick("starts").alias("start")) for pick in (F.array_min, F.array_max))
-    distinct = pieces.groupBy("anchor", "piece").agg(F.min(first).alias("first"), F.max(last).alias("last"),
-                                                     F.first("bytes").alias("bytes"))
-    found = (distinct.repartition("anchor").sortWithinPartitions("anchor")
-             .mapInArrow(lambda batches: _shards(batches, length, shard_bytes), "anchor long, piece long, spans array<long>")
-             .where(F.size("spans") > 0))
+                                     "anchor long, piece long, id long, starts array<long>, before long, bytes binary"), "pieces")
+    placed = pieces.select("anchor", "piece", "before", "bytes",
+                           *[F.struct("id", pick("starts").alias("start")).alias(name)
+                             for name, pick in (("first", F.array_min), ("last", F.array_max))])
+    sizes = _group_sizes(placed, "anchor", "piece")
+    small, large = (sizes.where(f"size {sign} {shard_bytes}") for sign in ("<=", ">"))
+    found = _repeats(_distinct(placed.join(small, "anchor", "left_semi"), "anchor", "piece"), length, shard_bytes)
+    if not large.isEmpty():
+        found = found.union(_repeats_in_large_groups(
+            _distinct(placed.join(large, "anchor", "left_semi"), "anchor", "piece", "before"), length, shard_bytes))
     return (pieces.select("anchor", "piece", "id", "starts").join(found, ["anchor", "piece"])
-            .select("id", F.flatten(F.transform("starts", lambda start: F.transform("spans", lambda x: x + start))).alias("spans"))
+            .select("id", F.flatten(F.transform("starts", lambda start: _moved("spans", start))).alias("spans"))
             .groupBy("id").agg(F.flatten(F.collect_list("spans")).alias("spans")))
 
 
