@@ -8,6 +8,7 @@ from tillwise.config import materialize, new_run_dir, table_path
 from tillwise.operators import orders
 from tillwise.operators import stock_items as stock
 from tillwise.operators.cleaning import CLEAN_COLUMNS
+from tillwise.operators.personal_offers import personal_offers
 from tillwise.plans.common import clean_input
 
 
@@ -36,3 +37,8 @@ def next_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products that customers come back for, to time follow-up offers."""
     tied = _tied_lines(spark, data_dir).select("customer_id", "invoice_date", "item_id", "item_description")
     return orders.next_purchases(materialize(tied))
+
+
+def customer_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten products that each customer never bought but similar customers did, for personal offers."""
+    return personal_offers(_tied_lines(spark, data_dir).select("customer_id", "item_id", "item_description"))
