@@ -5,12 +5,13 @@ import math
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tillwise.operators import classification as clf
 from tillwise.operators import preprocessing as prep
-from tillwise.operators.neighbours import knn_predict
+from tillwise.operators.neighbours import _nearest_in_cells, knn_predict
 
 
 def test_scaler_fixture(spark):
@@ -99,6 +100,16 @@ def test_knn_matches_brute_force_with_ties_and_outliers(spark, seed, crowd):
     assert got == _brute_knn(train, test, 5)
 
 
+def test_a_crowded_cell_gives_only_the_nearest_points():
+    rng = np.random.default_rng(1)
+    points = pd.DataFrame({"customer_id": range(3000), "_label": 1, "t0": rng.random(3000), "_level": 0, "c0": 0})
+    probes = pd.DataFrame({"q0": rng.random(700), "_level": 0, "c0": 0})
+    found = _nearest_in_cells(points, probes, ["_level", "c0"], ["t0"], ["q0"], 5)
+    assert len(found) == 5 * 700
+    one = found[found["q0"] == probes["q0"][0]]
+    assert set(one["customer_id"]) == set((points["t0"] - probes["q0"][0]).abs().nsmallest(5).index)
+
+
 def test_metrics_fixture(spark):
     pred = spark.createDataFrame([("M", a, p) for a, p in [(1, 1), (1, 0), (0, 0), (0, 0), (0, 0)]],
                                  "model string, actual int, predicted int")

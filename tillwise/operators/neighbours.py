@@ -17,9 +17,10 @@ every pending query at its own level; the training side is repeated only
 for the few levels in use. The top level's cells span the whole data, so
 the rounds end.
 
-A cell with very many training points is split by training id: each part is
-joined with the queries on its own, and the k nearest of a query are taken per
-part before they are merged.
+Cells are dealt over tasks by their number of points and queries. A task
+compares them cell by cell with NumPy and returns the k nearest of each query,
+so the pairs never become rows. A cell with very many training points is split
+by training id, and each part is compared with the queries on its own.
 
 Two reductions keep dense spots cheap and change no answer: training
 points at one location keep only their k lowest ids (ties in distance go
@@ -32,11 +33,16 @@ from __future__ import annotations
 import itertools
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.config import materialize
 
+#: Points and queries that a task gets, and distances that it holds at a time.
+TASK_ROWS, DISTANCES = 200_000, 1_000_000
+
 
 def _start_cell_size(quartiles: list, n: int, per_cell: int) -> float:
     """A cell size giving about ``per_cell`` points per cell in the box
@@ -61,6 +67,27 @@ def _split_crowded(points: DataFrame, probes: DataFrame, cell: list[str], key: s
     return points.drop("_parts"), probes.drop("_parts")
 
 
+def _nearest_in_cells(points: pd.DataFrame, probes: pd.DataFrame, cell: list[str], t_cols: list[str], q_cols: list[str],
+                      k: int) -> pd.DataFrame:
+    """Each probe with the ``k`` nearest points of its cell, and those as near as the last of them."""
+    places = points.groupby(cell).indices
+    t, q = points[t_cols].to_numpy("float64"), probes[q_cols].to_numpy("float64")
+    found = [(np.zeros(0, "int64"), np.zeros(0, "int64"), np.zeros(0))]
+    for at, rows in probes.groupby(cell).indices.items():
+        own = places.get(at)
+        if own is None:
+            continue
+        step = max(1, DISTANCES // len(own))
+        for part in (rows[first:first + step] for first in range(0, len(rows), step)):
+            d2 = sum((q[part, i, None] - t[None, own, i]) ** 2 for i in range(len(t_cols)))
+            last = min(k, len(own)) - 1
+            a, b = np.nonzero(~(d2 > np.partition(d2, last, axis=1)[:, last, None]))
+            found.append((part[a], own[b], d2[a, b]))
+    probe, point, d2 = (np.concatenate(x) for x in zip(*found))
+    return pd.concat([probes[q_cols].iloc[probe].reset_index(drop=True),
+                      points.drop(columns=[*cell, *t_cols]).iloc[point].reset_index(drop=True)], axis=1).assign(_d2=d2)
+
+
 def knn_predict(train: DataFrame, test: DataFrame, features: list[str], label: str,
                 k: int = 5, key: str = "customer_id", per_cell: int = 8, crowd: int = 100_000) -> DataFrame:
     """Majority label of the k nearest training rows for each test row.
@@ -103,13 +130,14 @@ def knn_predict(train: DataFrame, test: DataFrame, features: list[str], label: s
     offsets = F.array(*[F.struct(*[F.lit(o[i]).alias(f"o{i}") for i in range(d)])
                         for o in itertools.product((-1, 0, 1), repeat=d)])
     width_of = F.element_at(F.array(*[F.lit(w) for w in widths]), F.col("_level") + 1)
-    dist2 = sum(((F.col(q) - F.col(t)) ** 2 for q, t in zip(q_cols, t_cols)), F.lit(0.0))
+    found_type = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in [*locations.schema, tr.schema[key], tr.schema["_label"]]) + ", _d2 double"
     by_query = Window.partitionBy(*q_cols).orderBy("_d2", key)
 
     pending = locations.withColumn("_level", F.lit(0))
     answered = []
     while True:
-        levels = sorted(r["_level"] for r in pending.select("_level").distinct().collect())
+        waiting = {r["_level"]: r["count"] for r in pending.groupBy("_level").count().collect()}
+        levels = sorted(waiting)
         if not levels:
             break
         cells_t = tr.select("*", F.explode(F.array(*[F.lit(v) for v in levels])).alias("_level"))
@@ -122,11 +150,13 @@ def knn_predict(train: DataFrame, test: DataFrame, features: list[str], label: s
         cell = ["_level"] + [f"c{i}" for i in range(d)]
         if n_tr > crowd:  # below that, no cell can be crowded
             cells_t, probes = _split_crowded(cells_t, probes, cell, key, crowd)
-            cand = probes.join(cells_t, [*cell, "_part"]).select(*q_cols, "_level", "_part", key, "_label", dist2.alias("_d2"))
-            in_part = Window.partitionBy(*q_cols, "_part").orderBy("_d2", key)
-            cand = cand.withColumn("_r", F.row_number().over(in_part)).where(F.col("_r") <= k)
-        else:
-            cand = probes.join(cells_t, cell).select(*q_cols, "_level", key, "_label", dist2.alias("_d2"))
+            cell = [*cell, "_part"]
+        tasks = math.ceil((n_tr * len(levels) + 3 ** d * sum(waiting.values())) / TASK_ROWS)
+        task = F.pmod(F.xxhash64(*cell), F.lit(tasks)).alias("_task")
+        sides = [x.dropna(subset=cell).select(*columns, *cell, task).repartition(tasks, "_task").groupBy("_task")
+                 for x, columns in ((cells_t, [key, "_label", *t_cols]), (probes, q_cols))]
+        cand = sides[0].cogroup(sides[1]).applyInPandas(
+            lambda x, y: _nearest_in_cells(x.drop(columns="_task"), y, cell, t_cols, q_cols, k), found_type)
         nearest = cand.withColumn("_r", F.row_number().over(by_query)).where(F.col("_r") <= k)
         summary = (pending.join(
             nearest.groupBy(*q_cols).agg(F.count("*").alias("_n"), F.max("_d2").alias("_far"),
