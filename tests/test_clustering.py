@@ -63,6 +63,16 @@ def test_silhouette_matches_numpy_with_singletons_and_small_blocks(spark):
         assert abs(r["s"] - want[r["customer_id"]]) < 1e-9
 
 
+def test_clusterings_scored_together_match_numpy(spark):
+    rng = random.Random(6)
+    xs = [(rng.gauss(i % 3 * 4, 1), rng.gauss(0, 1)) for i in range(1300)]
+    labels = [(i % 3, i % 2 + 5) for i in range(1300)]
+    pts = spark.createDataFrame([(i, *c, *p) for i, (c, p) in enumerate(zip(labels, xs))], "customer_id long, k3 int, k2 int, a double, b double")
+    want = [_numpy_silhouette(xs, np.array(c)).mean() for c in zip(*labels)]
+    for side in (16_384, 50):
+        assert np.allclose(sil.mean_silhouettes(pts, ["a", "b"], ["k3", "k2"], side=side), want, atol=1e-9)
+
+
 def test_kmeans_converges_numbers_by_spend_and_keeps_clusters(spark):
     rng = random.Random(11)
     rows = []
