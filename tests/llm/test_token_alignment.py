@@ -64,6 +64,13 @@ def test_report_matches_brute_force(spark, files, monkeypatch):
     assert ta.alignment_report(docs.limit(0), *files).collect() == []
 
 
+def test_links_and_totals_meet_one_slice_at_a_time(spark, files, capsys):
+    docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string")
+    ta.alignment_report(docs, *files).explain()
+    plan = capsys.readouterr().out
+    assert "FlatMapCoGroupsInArrow" in plan and "collect_list" not in plan
+
+
 def test_aligned_rows_hold_the_input_and_both_token_lists(spark, files):
     docs = spark.createDataFrame([(i, t, "x", "y") for i, t in enumerate(TEXTS)], SCHEMA)
     for row in ta.align_tokens(docs, *files).collect():
