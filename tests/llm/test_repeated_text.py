@@ -4,6 +4,7 @@ import hashlib
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from tillwise.llm import repeated_text
@@ -56,5 +57,14 @@ def test_one_phrase_in_many_surroundings(spark):
     assert {r[0]: tuple(r[1:]) for r in got.collect()} == _expected(list(enumerate(rows)), 400)
 
 
+def test_each_window_belongs_to_one_anchor():
+    texts = [(t or "").encode() for _, t in _rows(120)]
+    offsets = np.cumsum([0, *map(len, texts)])
+    at, _, first, last = repeated_text._anchors(np.frombuffer(b"".join(texts), np.uint8), offsets, 120)
+    windows = np.concatenate([np.arange(a, b + 1) for a, b in zip(first, last)])
+    assert windows.tolist() == [start + k for start, t in zip(offsets, texts) for k in range(len(t) - 119)]
+    assert ((first <= at) & (at <= first + 20) & (last <= at)).all()
+
+
 def test_empty_table(spark):
     assert repeated_text.repeat_report(spark.createDataFrame([], "doc_id long, text string")).collect() == []
