@@ -4,7 +4,9 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from tillwise.llm import near_duplicates
 from tillwise.llm.near_duplicates import keep_one_of_each_group, near_duplicate_groups
 
 
@@ -70,3 +72,9 @@ def test_one_document_of_each_group_stays_with_all_columns(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicate_groups(docs).collect() == []
+
+
+def test_late_shared_shingles_leave_no_room_for_a_link(spark):
+    places = spark.createDataFrame([(0, 0), (11, 0), (11, 11), (12, 0), (0, 12)], "a int, b int")
+    room = near_duplicates._places_allow(F.lit(100), F.col("a"), F.lit(100), F.col("b"), 80)
+    assert [r[0] for r in places.select(room).collect()] == [True, True, True, False, False]
