@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tillwise.operators.explore import value_histogram
-from tillwise.plans import landing, model_jobs, segment_jobs
+from tillwise.plans import common, landing, model_jobs, segment_jobs
 
 
 @pytest.fixture(scope="module")
@@ -43,6 +43,17 @@ def test_melted_scores_and_best_model_follow_the_comparison(spark, small):
                      **{("top_market", i + 1): x for i, x in enumerate(top(markets, 3))}, ("top_product", 1): top(products, 1)[0]}
 
 
+def test_insights_clean_the_lines_once(spark, tmp_path, monkeypatch):
+    rows = [(f"{c}{i}", "A", f"item {i}", c + i, "1/2/2023 7:02", Decimal(c * c), c, "France") for c in range(1, 41) for i in range(3)]
+    spark.createDataFrame(rows, "invoice_no string, stock_code string, description string, quantity long, invoice_date string, "
+                                "unit_price decimal(10,2), customer_id long, country string").write.parquet(f"{tmp_path}/invoice_lines.parquet")
+    cleaned, clean_lines = [], common.clean_lines
+    monkeypatch.setattr(common, "clean_lines", lambda lines: cleaned.append(1) or clean_lines(lines))
+    facts = {r["topic"]: (r["subject"], r["value"]) for r in segment_jobs.business_insights(spark, str(tmp_path)).collect()}
+    assert facts["top_market"] == ("France", 120.0) and facts["top_product"] == ("item 2", 900.0)
+    assert len(cleaned) == 1
+
+
 def test_members_of_a_segment(spark, small):
     everyone = segment_jobs.customer_segmentation(spark, small).collect()
     got = segment_jobs.cluster_members(spark, small, 1).collect()

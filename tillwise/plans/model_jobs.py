@@ -24,10 +24,11 @@ SEED = 1
 TEST_SIZE = 0.3
 
 
-def _prepared(spark: SparkSession, data_dir: str, features: list[str], stratify: bool = True):
+def _prepared(spark: SparkSession, data_dir: str, features: list[str], stratify: bool = True,
+              customers: DataFrame | None = None):
     """Features split (stratified unless ``stratify`` is off) and scaled with
-    training statistics."""
-    cf = features_input(spark, data_dir)
+    training statistics. ``customers`` may be passed when already computed."""
+    cf = features_input(spark, data_dir) if customers is None else customers
     counts = require_trainable(cf, LABEL)
     if stratify:
         split = prep.stratified_split(cf, LABEL, TEST_SIZE, SEED, counts=counts)
@@ -82,9 +83,9 @@ def knn_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _test_predictions(spark: SparkSession, data_dir: str, features: list[str],
-                      stratify: bool = True) -> DataFrame:
+                      stratify: bool = True, customers: DataFrame | None = None) -> DataFrame:
     """Test rows of all three models: model, customer_id, actual, predicted."""
-    scaled, z = _prepared(spark, data_dir, features, stratify)
+    scaled, z = _prepared(spark, data_dir, features, stratify, customers)
     actual = scaled.where(F.col("split") == "test").select(
         "customer_id", F.col(LABEL).cast("int").alias("actual"))
     models = (("Decision Tree", _tree), ("Naive Bayes", _bayes), ("KNN", _knn))
@@ -109,8 +110,8 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return clf.confusion_matrix(_test_predictions(spark, data_dir, FEATURE_COLUMNS))
 
 
-def _scores(spark, data_dir, features, stratify=True):
-    pred = _test_predictions(spark, data_dir, features, stratify)
+def _scores(spark, data_dir, features, stratify=True, customers=None):
+    pred = _test_predictions(spark, data_dir, features, stratify, customers)
     return clf.classification_metrics(clf.confusion_matrix(pred))
 
 
@@ -118,11 +119,13 @@ def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scores(spark, data_dir, FEATURE_COLUMNS).drop("n_test")
 
 
-def classifier_comparison(spark: SparkSession, data_dir: str, stratify: bool = True) -> DataFrame:
+def classifier_comparison(spark: SparkSession, data_dir: str, stratify: bool = True,
+                          customers: DataFrame | None = None) -> DataFrame:
     """Split, scale, fit the three models and score each on the test set.
 
-    ``stratify=False`` uses the plain seeded split instead."""
-    return _scores(spark, data_dir, FEATURE_COLUMNS, stratify).select(
+    ``stratify=False`` uses the plain seeded split instead. ``customers`` are
+    the customer features of ``data_dir``, when already computed."""
+    return _scores(spark, data_dir, FEATURE_COLUMNS, stratify, customers).select(
         "model", F.col("n_test").cast("bigint"), "accuracy", "precision", "recall", "f1")
 
 

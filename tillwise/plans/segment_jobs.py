@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tillwise.config import materialize
 from tillwise.operators import clustering as cl
 from tillwise.operators import silhouette as sil
-from tillwise.operators.features import FEATURE_COLUMNS, customer_aggregates
+from tillwise.operators.features import FEATURE_COLUMNS, customer_aggregates, customer_features
 from tillwise.operators.preprocessing import scale_features as _scale
 from tillwise.plans.common import clean_input, features_input, write_table
 
@@ -29,12 +29,14 @@ SEED = 42
 FITS_AT_ONCE = 3
 
 
-def _scaled(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _scale(features_input(spark, data_dir), FEATURE_COLUMNS).transform(materialize)
+def _scaled(spark: SparkSession, data_dir: str, customers: DataFrame | None = None) -> DataFrame:
+    """Scaled features. ``customers`` may be passed when already computed."""
+    features = features_input(spark, data_dir) if customers is None else customers
+    return _scale(features, FEATURE_COLUMNS).transform(materialize)
 
 
-def _segments(spark: SparkSession, data_dir: str, k: int = K):
-    scaled = _scaled(spark, data_dir)
+def _segments(spark: SparkSession, data_dir: str, k: int = K, customers: DataFrame | None = None):
+    scaled = _scaled(spark, data_dir, customers)
     labelled, centres = cl.segment(scaled, Z, k, SEED)
     return scaled, labelled, centres
 
@@ -146,8 +148,8 @@ def pca_explained_variance(spark: SparkSession, data_dir: str) -> DataFrame:
               "loading_frequency double, loading_avg_quantity double")
 
 
-def _segmentation(spark: SparkSession, data_dir: str, k: int = K) -> DataFrame:
-    _, labelled, _ = _segments(spark, data_dir, k)
+def _segmentation(spark: SparkSession, data_dir: str, k: int = K, customers: DataFrame | None = None) -> DataFrame:
+    _, labelled, _ = _segments(spark, data_dir, k, customers)
     _, vectors = cl.pca_components(labelled, Z)
     return (cl.project(labelled, Z, vectors, 2)
             .select("customer_id", *FEATURE_COLUMNS, "cluster", "pca1", "pca2", *Z)
@@ -183,9 +185,14 @@ def cluster_members(spark: SparkSession, data_dir: str, cluster: int = 0) -> Dat
 
 def business_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top three export markets, top product, number of segments and the
-    most accurate classifier, from one run of each analysis."""
+    most accurate classifier, from one run of each analysis.
+
+    The lines are cleaned once, and all analyses read the stored result."""
     from tillwise.operators.insights import business_insights as facts
     from tillwise.plans.model_jobs import classifier_comparison
-    segments = _segmentation(spark, data_dir)
-    scores = classifier_comparison(spark, data_dir)
-    return facts(clean_input(spark, data_dir), segments, scores)
+    clean = clean_input(spark, data_dir).select(
+        "customer_id", "invoice_no", "country", "description", "quantity", "line_value").transform(materialize)
+    customers = customer_features(clean)
+    segments = _segmentation(spark, data_dir, customers=customers)
+    scores = classifier_comparison(spark, data_dir, customers=customers)
+    return facts(clean, segments, scores)
