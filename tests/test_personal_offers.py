@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from tillwise.operators import personal_offers as offers
@@ -33,6 +34,13 @@ def test_offers_match_plain_loops(spark, monkeypatch, customers, rows):
     assert {(r.customer_id, r.rank, r.item_id, r.score) for r in offers.personal_offers(tied).collect()} == _expected(sales)
 
 
+def test_rows_with_few_and_many_ones_add_up_alike():
+    rng = np.random.default_rng(3)
+    ones = (rng.random((40, 50)) < np.linspace(0, 1, 40)[:, None]).astype(float)
+    values = rng.integers(0, 1_000_000, (50, 7)).astype(float)
+    assert (offers._times(ones, values) == ones @ values).all()
+
+
 def test_no_sales(spark):
     assert offers.personal_offers(spark.createDataFrame([], "customer_id long, item_id long, item_description string")).collect() == []
 

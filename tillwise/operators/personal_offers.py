@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 from tillwise.config import materialize
 
 #: Customers of a block, and of one matrix inside a task.
-CUSTOMERS, ROWS = 20_000, 1_000
+CUSTOMERS, ROWS = 50_000, 1_000
 #: Cells of the largest matrix that a task holds.
 CELLS = 8_000_000
+#: A row with fewer ones than a share of 1 in ``SPARSE`` is added up, not multiplied.
+SPARSE = 10
 
 
 def _matrices(customers: np.ndarray, items: np.ndarray, known: np.ndarray):
@@ -34,6 +36,20 @@ def _matrices(customers: np.ndarray, items: np.ndarray, known: np.ndarray):
         yield who[first:first + ROWS], bought
 
 
+def _times(ones: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """``ones @ values`` for a matrix of zeros and ones.
+
+    Most customers buy few of the items, and most items have few buyers, so such
+    rows only add up the values that they pick.
+    """
+    product = np.empty((len(ones), values.shape[1]))
+    full = np.count_nonzero(ones, axis=1) * SPARSE > ones.shape[1]
+    product[full] = ones[full] @ values
+    for row in np.flatnonzero(~full):
+        product[row] = values[np.flatnonzero(ones[row])].sum(axis=0)
+    return product
+
+
 def _bought_together(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
     """Customers who bought both, for each item of one block with each of another."""
     known = np.unique(rows["item_id"])
@@ -41,7 +57,7 @@ def _bought_together(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
     left, right = (np.flatnonzero(block == k) for k in key[:2])
     both = np.zeros((len(left), len(right)))
     for _, bought in _matrices(rows["customer_id"].to_numpy(), rows["item_id"].to_numpy(), known):
-        both += bought[:, left].T @ bought[:, right]
+        both += _times(np.ascontiguousarray(bought[:, left].T), bought[:, right])
     a, b = np.nonzero(both)
     found = pd.DataFrame({"a": known[left[a]], "b": known[right[b]], "n": both[a, b].astype(np.int64)})
     return found[found["a"] < found["b"]] if key[0] == key[1] else found
@@ -66,10 +82,14 @@ def _best(bought: pd.DataFrame, alike: pd.DataFrame, top: int) -> pd.DataFrame:
     likeness = np.zeros((len(known), len(offered)))
     likeness[np.searchsorted(known, alike["a"]), np.searchsorted(offered, alike["b"])] = alike["likeness"]
     has, at = np.isin(offered, known), np.searchsorted(known, offered)
+    if not len(offered):
+        bought = bought[:0]
     for who, matrix in _matrices(bought["customer_id"].to_numpy(), bought["item_id"].to_numpy(), known):
-        scores = matrix @ likeness  # whole numbers far below 2 ** 53, so exact
+        scores = _times(matrix, likeness)  # whole numbers far below 2 ** 53, so exact
         scores[:, has] *= 1 - matrix[:, at[has]]
-        best = np.argsort(-scores, axis=1, kind="stable")[:, :top]
+        # Equal scores go to the lower item. The best need no order among themselves here.
+        places = np.arange(len(offered)) - scores * len(offered)
+        best = np.argpartition(places, min(top, len(offered)) - 1, axis=1)[:, :top]
         values = np.take_along_axis(scores, best, axis=1)
         row, rank = np.nonzero(values > 0)
         for name, part in zip(found, (who[row], offered[best[row, rank]], values[row, rank].astype(np.int64))):
