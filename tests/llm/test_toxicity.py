@@ -1,6 +1,9 @@
 """Held-out accuracy of the toxicity score on made-up labelled texts."""
 
 import random
+import tracemalloc
+
+import pyarrow as pa
 
 from tillwise.llm import toxicity
 
@@ -43,3 +46,14 @@ def test_labels_of_one_kind_and_empty_tables(spark):
     assert toxicity.score(docs.limit(0), toxicity.fit(docs.limit(0), labels.limit(0))).collect() == []
     both = spark.createDataFrame([(1, 0), (2, 1)], "doc_id long, toxic int")
     assert len(toxicity.score(docs, toxicity.fit(docs, both)).collect()) == 2
+
+
+def test_scoring_memory_stays_small():
+    texts = pa.array([t for _, t, _ in _texts(2500, 2)])
+    assert texts.nbytes > 1 << 20
+    toxicity.features(texts[:10], b" toxic", b" ordinary")
+    tracemalloc.start()
+    toxicity.features(texts, b" toxic", b" ordinary")
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 20 * texts.nbytes
