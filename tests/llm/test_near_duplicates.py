@@ -78,3 +78,22 @@ def test_late_shared_shingles_leave_no_room_for_a_link(spark):
     places = spark.createDataFrame([(0, 0), (11, 0), (11, 11), (12, 0), (0, 12)], "a int, b int")
     room = near_duplicates._places_allow(F.lit(100), F.col("a"), F.lit(100), F.col("b"), 80)
     assert [r[0] for r in places.select(room).collect()] == [True, True, True, False, False]
+
+
+def test_long_texts_that_share_a_passage_are_told_apart_early(spark, monkeypatch):
+    """Made-up long texts: each shares a passage with the next, and one has an edited copy."""
+    rng = random.Random(8)
+    passages = [[f"p{rng.randrange(10 ** 6)}" for _ in range(200)] for _ in range(11)]
+    texts = [[f"w{rng.randrange(10 ** 6)}" for _ in range(1500)] + passages[i] + passages[i + 1] for i in range(10)]
+    texts.append(texts[3][:700] + ["edited"] * 5 + texts[3][700:])
+    rows = list(enumerate(map(" ".join, texts)))
+    compared, linked = [], near_duplicates._linked
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return linked(pairs, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_linked", counted)
+    groups = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in groups.collect()} == _expected(rows)
+    assert compared[1] <= 1
