@@ -3,8 +3,7 @@
 The load drops guest lines, drops returns and free lines, merges repeated
 lines, parses the sale time, and adds line value and month. Each step is a
 plain filter or projection except the merge, which is one shuffle on the
-eight business columns with map-side combining, so a line copied many times
-costs one row per map task.
+eight business columns.
 """
 
 from __future__ import annotations
@@ -119,7 +118,8 @@ def clean_lines(tx: DataFrame, dedupe: bool = True) -> DataFrame:
     lines = keep_positive_lines(drop_missing_customer(lines))
     lines = parse_invoice_date(lines, "drop")
     if dedupe:
-        lines = lines.dropDuplicates(SOURCE_COLUMNS)
+        # Shuffled first: a task that reads a large file would otherwise hold all its different lines.
+        lines = lines.repartition(*SOURCE_COLUMNS).dropDuplicates(SOURCE_COLUMNS)
     return (lines
             .withColumn("line_value", line_value())
             .withColumn("total_price", F.col("line_value").cast("double"))
