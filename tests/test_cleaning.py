@@ -2,6 +2,9 @@
 
 import contextlib
 import io
+from decimal import Decimal
+
+from pyspark.sql import functions as F
 
 from tillwise.operators.cleaning import clean_lines
 
@@ -19,3 +22,12 @@ def test_lines_are_shuffled_before_they_are_merged(spark):
         clean_lines(lines).explain()
     # The plan lists the last step first, so what stands below the shuffle runs in the reading task.
     assert "Aggregate" in plan.getvalue() and "Aggregate" not in plan.getvalue().split("Exchange")[-1]
+
+
+def test_small_shuffled_parts_are_not_joined_before_lines_are_merged(spark):
+    lines = spark.createDataFrame(
+        [(str(i), *LINE[1:5], Decimal("2.55"), i, "France") for i in range(2000)],
+        "invoice_no string, stock_code string, description string, quantity int, invoice_date string, "
+        "unit_price decimal(10,2), customer_id bigint, country string")
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert clean_lines(lines).select(F.spark_partition_id()).distinct().count() == tasks > 1

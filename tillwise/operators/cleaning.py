@@ -119,7 +119,10 @@ def clean_lines(tx: DataFrame, dedupe: bool = True) -> DataFrame:
     lines = parse_invoice_date(lines, "drop")
     if dedupe:
         # Shuffled first: a task that reads a large file would otherwise hold all its different lines.
-        lines = lines.repartition(*SOURCE_COLUMNS).dropDuplicates(SOURCE_COLUMNS)
+        # The number is given because Spark joins partitions that are small when compressed, and merging
+        # takes about ten times their compressed size in memory.
+        tasks = int(tx.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        lines = lines.repartition(tasks, *SOURCE_COLUMNS).dropDuplicates(SOURCE_COLUMNS)
     return (lines
             .withColumn("line_value", line_value())
             .withColumn("total_price", F.col("line_value").cast("double"))
