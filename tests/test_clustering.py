@@ -73,6 +73,20 @@ def test_clusterings_scored_together_match_numpy(spark):
         assert np.allclose(sil.mean_silhouettes(pts, ["a", "b"], ["k3", "k2"], side=side), want, atol=1e-9)
 
 
+def test_one_pass_over_the_distances_serves_both_sides():
+    draw = np.random.default_rng(3)
+    x, y = draw.lognormal(0, 2, (700, 3)), draw.lognormal(0, 2, (900, 3))
+    # Equal points and very near ones far from the origin, where a matrix product has no digits left.
+    x[:40] += 1e4
+    y[:20], y[20:40] = x[:20], x[20:40] + 1e-6
+    x[-200:] = y[-200:] = 1.0
+    of_x, of_y = np.eye(2)[np.arange(700) % 2], np.eye(700)[np.arange(900) % 700]
+    d = np.sqrt(((x[:, None] - y[None]) ** 2).sum(axis=2))
+    to_y, to_x = sil._sums_both_ways(x, y, of_x, of_y)
+    assert np.allclose(to_y, d @ of_y, rtol=1e-9, atol=1e-12)
+    assert np.allclose(to_x, d.T @ of_x, rtol=1e-9, atol=1e-12)
+
+
 def test_kmeans_converges_numbers_by_spend_and_keeps_clusters(spark):
     rng = random.Random(11)
     rows = []
